@@ -1,0 +1,21 @@
+"""Join helpers with a checked broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped whole to every task. The airport
+# list is a few thousand rows; anything far beyond this bound is joined by a
+# shuffle instead.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def checked_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint ``dim`` for broadcast only after counting it; larger sides join by shuffle.
+
+    The count runs one small job over the (already projected) dimension.
+    """
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(dim)
+    return dim

@@ -1,0 +1,18 @@
+from aeroframe.plans.destination_report import destination_report
+from aeroframe.sql import reference_sql
+from oracle import assert_same, duck
+
+
+def test_report_matches_reference_sql(spark, small_folder):
+    got = destination_report(spark, small_folder).collect()
+    assert_same(got, duck(small_folder, reference_sql("aeroframe.plans", "destination_report")))
+
+
+def test_report_matches_reference_sql_on_odd_rows(spark, odd_folder):
+    got = destination_report(spark, odd_folder).collect()
+    assert_same(got, duck(odd_folder, reference_sql("aeroframe.plans", "destination_report")))
+
+
+def test_report_is_sorted_by_passengers(spark, small_folder):
+    counts = [r.passenger_count for r in destination_report(spark, small_folder).collect()]
+    assert counts == sorted(counts, reverse=True)
