@@ -16,12 +16,17 @@ MIN_AGE = 0.0
 MAX_AGE = 120.0
 
 
-def parse_age(text: Column | str) -> Column:
-    """Age text as a double: surrounding white space ignored, NULL when it is not a number."""
+def parse_number(text: Column | str) -> Column:
+    """Decimal number text as a double: surrounding white space ignored, NULL when it is not a number."""
     text = strip_space(F.col(text) if isinstance(text, str) else text)
     return F.when(text.rlike(NUMBER_SHAPE), text.try_cast("double"))
 
 
+def parse_age(text: Column | str) -> Column:
+    """Age text as a double: surrounding white space ignored, NULL when it is not a number."""
+    return parse_number(text)
+
+
 def out_of_range(age: Column | str, low: float = MIN_AGE, high: float = MAX_AGE) -> Column:
     """True when the age is below ``low`` or above ``high``; NULL ages are never out of range."""
     age = F.col(age) if isinstance(age, str) else age

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aeroframe import schemas
 
@@ -28,23 +29,30 @@ def parse_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | None
     """
     keep = list(keep or [])
     parsed = F.from_json(F.col(line_col), schemas.BOOKING_EVENT_WITH_CORRUPT, JSON_OPTIONS)
-    return lines.select(*keep, parsed.alias("_parsed")).select(
+    return lines.select(*keep, F.col(line_col), parsed.alias("_parsed")).select(
         *keep,
         F.col("_parsed.timestamp").alias("timestamp"),
         F.col("_parsed.event").alias("event"),
-        _corrupt(F.col("_parsed")).alias("is_corrupt"),
+        (~_is_object(F.col(line_col), F.col("_parsed"))).alias("is_corrupt"),
     )
 
 
-def _corrupt(parsed: Column) -> Column:
-    return parsed.isNull() | parsed.getField(schemas.CORRUPT_COLUMN).isNotNull()
+# Any JSON object parses into this schema-free shape; other text does not.
+_ANY_OBJECT = T.MapType(T.StringType(), T.StringType())
+
+
+def _is_object(line: Column, parsed: Column) -> Column:
+    # A value of an unexpected type (a word where a list belongs) also fills
+    # the corrupt-record column, while the rest of the object is kept. Only
+    # for such flagged lines is the text checked again, schema-free.
+    clean = parsed.isNotNull() & parsed.getField(schemas.CORRUPT_COLUMN).isNull()
+    return F.when(clean, F.lit(True)).otherwise(F.from_json(line, _ANY_OBJECT, JSON_OPTIONS).isNotNull())
 
 
 def is_json_object(line: Column | str) -> Column:
     """True when the text is a single JSON object."""
     line = F.col(line) if isinstance(line, str) else line
-    parsed = F.from_json(line, schemas.BOOKING_EVENT_WITH_CORRUPT, JSON_OPTIONS)
-    return ~_corrupt(parsed)
+    return F.from_json(line, _ANY_OBJECT, JSON_OPTIONS).isNotNull()
 
 
 def feed_envelopes(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
