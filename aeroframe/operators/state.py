@@ -37,7 +37,7 @@ def numbered_envelopes(events: DataFrame, keep: list[str] | None = None) -> Data
     return rows.where(F.col("locator").isNotNull() & F.col("envelope").isNotNull())
 
 
-def _list_size(col: Column) -> Column:
+def list_size(col: Column) -> Column:
     return F.greatest(F.coalesce(F.size(col), F.lit(0)), F.lit(0))
 
 
@@ -59,8 +59,8 @@ def record_state(envelopes: DataFrame) -> DataFrame:
     if with_source:
         source_aggs = [F.max(F.col("from_feed")).alias("from_feed"), F.max(~F.col("from_feed")).alias("from_events")]
     per_envelope = envelopes.groupBy("locator", "envelope").agg(
-        F.max(_list_size(F.col("tr.passengersList"))).alias("passengers"),
-        F.max(_list_size(F.col("tr.productsList"))).alias("flights"),
+        F.max(list_size(F.col("tr.passengersList"))).alias("passengers"),
+        F.max(list_size(F.col("tr.productsList"))).alias("flights"),
         F.max(F.coalesce(confirmed_count(F.col("tr.productsList")), F.lit(0))).alias("confirmed_flights"),
         F.min("event_time").alias("first_event_time"),
         F.max("event_time").alias("last_event_time"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,6 +49,23 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     return checkpoint_root(spark, fallback)
 
 
+def work_root(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and intermediate tables of this session.
+
+    ``spark.checkpoint.dir`` when the session names one. A local session
+    without it gets a fresh temporary folder; a cluster session must name one.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        ensure_checkpoint_dir(spark)
+        return root
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+    root = tempfile.mkdtemp(prefix="aeroframe-")
+    spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
+    return root
+
+
 def job_folder(root: str, name: str) -> str:
     """A fresh sub-folder name under ``root`` for one run of one job."""
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
