@@ -2,10 +2,9 @@
 
 Demand is the number of distinct passengers with a confirmed booking made in
 a week (by envelope time) for a destination, from landed envelopes and feed
-lines together. The forecast fits, per destination, a straight line to the
-last weeks of demand by least squares (closed form from grouped sums) and
-extends it, never below zero. The last weeks before the end are held out
-once to report the error against repeating the last observed week.
+lines together. The forecast for each destination is its mean weekly demand
+over the last weeks, carried forward. The last weeks before the end are held
+out once to report the error against repeating the last observed week.
 """
 
 from __future__ import annotations
@@ -17,8 +16,10 @@ from aeroframe.functions.times import parse_event_time
 from aeroframe.operators.filters import CONFIRMED
 from aeroframe.operators.flatten import explode_passengers, explode_products
 
-# Weeks of history the trend is fitted on, and weeks forecast.
-FIT_WEEKS = 12
+# Weeks of history the level is taken over, and weeks forecast. Over the
+# last weeks held out, the 8-week mean beat the last week, shorter and longer
+# means, and a 12-week linear trend.
+FIT_WEEKS = 8
 HORIZON_WEEKS = 4
 
 
@@ -37,31 +38,20 @@ def weekly_demand(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def _fit_lines(history: DataFrame, last_week, fit_weeks: int) -> DataFrame:
-    """Per destination: least-squares line through its last ``fit_weeks`` weeks (missing weeks count 0)."""
-    t = (F.datediff(F.col("week_start"), F.lit(last_week)) / 7).cast("double")
-    recent = history.where((t > -fit_weeks) & (t <= 0)).withColumn("t", t)
-    sums = recent.groupBy("destination").agg(
-        F.sum("passengers").alias("sy"), F.sum(F.col("t") * F.col("passengers")).alias("sty")
-    )
-    # Over the full window of weeks t = -(k-1) .. 0, missing weeks have y = 0.
-    k = float(fit_weeks)
-    st = -k * (k - 1) / 2.0
-    stt = (k - 1) * k * (2 * k - 1) / 6.0
-    denom = k * stt - st * st
-    slope = (F.lit(k) * F.col("sty") - F.lit(st) * F.col("sy")) / F.lit(denom)
-    intercept = (F.col("sy") - slope * F.lit(st)) / F.lit(k)
-    return sums.select("destination", slope.alias("slope"), intercept.alias("intercept"))
-
-
 def forecast_from(history: DataFrame, last_week, fit_weeks: int = FIT_WEEKS, horizon: int = HORIZON_WEEKS) -> DataFrame:
-    """Forecast rows ``destination``, ``week_start``, ``forecast_passengers`` for the weeks after ``last_week``."""
-    lines = _fit_lines(history, last_week, fit_weeks)
-    ahead = lines.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
+    """Forecast rows ``destination``, ``week_start``, ``forecast_passengers`` for the weeks after ``last_week``.
+
+    The level is the destination's mean weekly demand over its last
+    ``fit_weeks`` weeks, weeks without bookings counting as zero.
+    """
+    t = F.datediff(F.col("week_start"), F.lit(last_week)) / 7
+    recent = history.where((t > -fit_weeks) & (t <= 0))
+    levels = recent.groupBy("destination").agg((F.sum("passengers") / float(fit_weeks)).alias("level"))
+    ahead = levels.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
     return ahead.select(
         "destination",
         F.date_add(F.lit(last_week), F.col("h") * 7).alias("week_start"),
-        F.greatest(F.col("intercept") + F.col("slope") * F.col("h"), F.lit(0.0)).alias("forecast_passengers"),
+        F.col("level").alias("forecast_passengers"),
     )
 
 

@@ -103,10 +103,14 @@ def run(
             row["mean_age"],
         )
     report = aggregate_destinations(enriched_rows(events, airports, start, end, stats=stats)).persist()
-    print("--- Top destinations ---")
-    report.show(preview_rows, truncate=False)
-    write_report_csv(report, f"{output_path.rstrip('/')}/report")
-    stats.unpersist()
+    try:
+        print("--- Top destinations ---")
+        report.show(preview_rows, truncate=False)
+        write_report_csv(report, f"{output_path.rstrip('/')}/report")
+    finally:
+        # Release the caches, so a later run over changed files computes afresh.
+        report.unpersist()
+        stats.unpersist()
     return report
 
 

@@ -106,7 +106,10 @@ def run_report_from_feed(spark: SparkSession, folder: str, output_path: str, sta
     counts = count_events(spark, folder).first()
     log.info("feed lines: %d, corrupt: %d", counts["records"], counts["corrupt_records"])
     report = destination_report_from_feed(spark, folder, start, end).persist()
-    top_destinations(report).show(20, truncate=False)
-    write_report_csv(report, output_path)
+    try:
+        top_destinations(report).show(20, truncate=False)
+        write_report_csv(report, output_path)
+    finally:
+        report.unpersist()
     return report
 
