@@ -3,26 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aeroframe import schemas
+from aeroframe.sources.lines import parse_lines
 
 
 def read_bookings_json(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """JSON-lines booking envelopes with a fixed schema.
 
-    Malformed lines are kept, with their text in ``_corrupt_record`` and every
-    other column NULL, so they can be counted and set aside.
+    Each line is read as text and parsed with the envelope schema. A line that
+    is not a single JSON object is kept with NULL ``timestamp`` and ``event``
+    and its text in ``_corrupt_record``, so it can be counted and set aside.
+    Reading text first also lets a query use the corrupt-record column alone.
     """
-    reader = (
-        spark.read.schema(schemas.BOOKING_EVENT_WITH_CORRUPT)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", schemas.CORRUPT_COLUMN)
-        .option("allowSingleQuotes", "false")
-        .option("allowNonNumericNumbers", "false")
-    )
+    reader = spark.read
     for key, value in options.items():
         reader = reader.option(key, value)
-    return reader.json(path)
+    lines = reader.text(path)
+    parsed = parse_lines(lines, line_col="value", keep=["value"])
+    return parsed.select(
+        F.when(~F.col("is_corrupt"), F.col("timestamp")).alias("timestamp"),
+        F.when(~F.col("is_corrupt"), F.col("event")).alias("event"),
+        F.when(F.col("is_corrupt"), F.col("value")).alias(schemas.CORRUPT_COLUMN),
+    )
 
 
 def read_airports_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
