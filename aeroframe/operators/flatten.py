@@ -46,18 +46,41 @@ def _typed(source: str, kind: str) -> Column:
 
 
 def flatten_fields(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Select the 22 flat columns from exploded rows, typing times and age."""
+    """Select the 22 flat columns from rows with ``timestamp``, ``tr``, ``product`` and ``passenger``, typing times and age."""
     keep = list(keep or [])
     return rows.select(*keep, *[_typed(src, kind).alias(name) for name, src, kind in schemas.FLAT_LAYOUT])
 
 
+def _level(source: str) -> str:
+    if source == "timestamp" or source.startswith("tr."):
+        return "envelope"
+    return source.split(".", 1)[0]
+
+
+def _columns_of(level: str) -> list[Column]:
+    return [_typed(src, kind).alias(name) for name, src, kind in schemas.FLAT_LAYOUT if _level(src) == level]
+
+
 def flatten_bookings(events: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """The flat booking table of nested envelopes.
 
-    ``keep`` names extra columns of ``events`` (such as ``line_id``) to carry
-    into every flat row.
+    Each value is typed at the level it belongs to — envelope times once per
+    envelope, flight times once per product entry, the age once per flat row —
+    before the next explode multiplies the rows. ``keep`` names extra columns
+    of ``events`` (such as ``line_id``) to carry into every flat row.
     """
-    return flatten_fields(explode_passengers(explode_products(events, keep)), keep)
+    keep = list(keep or [])
+    envelopes = events.select(
+        *keep,
+        F.col("timestamp"),
+        F.col(TR).alias("tr"),
+    ).select(*keep, *_columns_of("envelope"), F.col("tr.passengersList").alias("_passengers"), F.col("tr.productsList").alias("_products"))
+    envelope_cols = [name for name, src, _ in schemas.FLAT_LAYOUT if _level(src) == "envelope"]
+    products = envelopes.select(*keep, *envelope_cols, "_passengers", F.explode("_products").alias("product"))
+    typed_products = products.select(*keep, *envelope_cols, "_passengers", *_columns_of("product"))
+    product_cols = [name for name, src, _ in schemas.FLAT_LAYOUT if _level(src) == "product"]
+    flat = typed_products.select(*keep, *envelope_cols, *product_cols, F.explode("_passengers").alias("passenger"))
+    return flat.select(*keep, *[F.col(n) if _level(src) != "passenger" else _typed(src, kind).alias(n) for n, src, kind in schemas.FLAT_LAYOUT])
 
 
 def passenger_entries(events: DataFrame, keep: list[str] | None = None) -> DataFrame:
