@@ -91,8 +91,15 @@ def merge_feed_state(spark: SparkSession, folder: str) -> DataFrame:
     return merged_record_state(inputs.events(spark, folder), feed_envelopes(inputs.feed(spark, folder)))
 
 
-def upsert_feed_state(spark: SparkSession, folder: str, state_path: str) -> DataFrame:
-    """Upsert the merged state into a state table keyed by record locator."""
+def upsert_feed_state(spark: SparkSession, folder: str, state_path: str, quarantine_path: str | None = None) -> DataFrame:
+    """Upsert the merged state into a state table keyed by record locator.
+
+    A stored state is replaced only by one with a higher envelope number.
+    Feed lines that are not JSON objects go to ``quarantine_path`` when given
+    (rewritten from the whole feed, so a rerun leaves the same quarantine).
+    """
+    if quarantine_path:
+        write_table(ops.quarantine(inputs.feed(spark, folder)), quarantine_path)
     return upsert_latest(spark, merge_feed_state(spark, folder), state_path, "record_locator", "latest_envelope")
 
 

@@ -33,10 +33,12 @@ def test_landing_the_feed_twice_appends_once(spark, small_folder, scratch_dir):
 
 def test_state_upsert_is_stable_on_rerun(spark, small_folder, scratch_dir):
     state_path = os.path.join(scratch_dir, "state")
-    first = feed.upsert_feed_state(spark, small_folder, state_path).collect()
-    second = feed.upsert_feed_state(spark, small_folder, state_path).collect()
+    quarantine = os.path.join(scratch_dir, "quarantine")
+    first = feed.upsert_feed_state(spark, small_folder, state_path, quarantine).collect()
+    second = feed.upsert_feed_state(spark, small_folder, state_path, quarantine).collect()
     assert sorted(first) == sorted(second)
     assert spark.read.parquet(state_path).count() == len(first)
+    assert spark.read.parquet(quarantine).count() == feed.feed_quarantine(spark, small_folder).count()
 
 
 def test_daily_report_rewrites_only_its_days(spark, small_folder, scratch_dir):
