@@ -5,12 +5,13 @@ repair depends on every line seen. Each micro-batch therefore stores three
 mergeable partials in batch partitions:
 
 * per report group: sums and counts of non-negative, negative and missing ages,
-* the distinct (group, passenger) pairs of the batch,
+* the distinct (group, passenger) pairs of the batch, by bucket of the group,
 * global age statistics over all flat rows of the batch (before any filter).
 
-After each batch the report is rebuilt from all partials: distinct passengers
-are counted over the union of pairs, and the mean age per group is derived
-from its sums with the repair decided by the global statistics.
+After each batch, distinct passengers are recounted for the group buckets the
+batch touched (from the pairs of those buckets only), and the report is
+rebuilt from the small per-group tables: the mean age per group comes from
+its sums, with the repair decided by the global statistics.
 """
 
 from __future__ import annotations
@@ -28,7 +29,18 @@ from aeroframe.operators.filters import confirmed_departures
 from aeroframe.operators.flatten import flatten_bookings
 from aeroframe.operators.report import sort_by_passengers
 from aeroframe.sources.lines import feed_envelopes
-from aeroframe.streaming.common import feed_stream, read_batches, run_to_end, start_batches, write_batch
+from aeroframe.streaming.common import (
+    bucket_of,
+    feed_stream,
+    overwrite_buckets,
+    read_batches,
+    read_bucketed,
+    run_to_end,
+    start_batches,
+    touched_buckets,
+    write_batch,
+    write_bucketed_batch,
+)
 
 KEYS = schemas.REPORT_KEYS
 
@@ -53,8 +65,11 @@ GLOBAL_SCHEMA = T.StructType(
 )
 
 
+COUNT_SCHEMA = T.StructType(_KEY_FIELDS + [T.StructField("passenger_count", T.LongType())])
+
+
 def _paths(root: str) -> dict[str, str]:
-    return {name: os.path.join(root, name) for name in ("groups", "pairs", "global", "report")}
+    return {name: os.path.join(root, name) for name in ("groups", "pairs", "counts", "global", "report")}
 
 
 def batch_partials(envelopes: DataFrame, airports: DataFrame, start: str, end: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -82,8 +97,8 @@ def _zero(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(0))
 
 
-def combine(groups: DataFrame, pairs: DataFrame, global_part: DataFrame) -> DataFrame:
-    """The report from accumulated partials."""
+def combine(groups: DataFrame, counts: DataFrame, global_part: DataFrame) -> DataFrame:
+    """The report from accumulated group sums, per-group distinct counts and global age statistics."""
     totals = global_part.agg(
         F.struct(
             (F.coalesce(F.sum("out_of_range"), F.lit(0)) > 0).alias("repair"),
@@ -105,7 +120,6 @@ def combine(groups: DataFrame, pairs: DataFrame, global_part: DataFrame) -> Data
     plain_n = _zero("n_nonneg") + _zero("n_neg")
     plain = (_zero("sum_nonneg") + _zero("sum_neg")) / F.when(plain_n > 0, plain_n)
     avg_age = F.when(totals.getField("repair"), repaired).otherwise(plain)
-    counts = pairs.groupBy(*KEYS).agg(F.count_distinct("passenger_uci").alias("passenger_count"))
     null_safe = [summed[k].eqNullSafe(counts[k]) for k in KEYS]
     cond = null_safe[0]
     for c in null_safe[1:]:
@@ -119,27 +133,42 @@ def combine(groups: DataFrame, pairs: DataFrame, global_part: DataFrame) -> Data
     return sort_by_passengers(report)
 
 
+def _group_bucket():
+    return bucket_of(*KEYS)
+
+
 def handle_batch(lines: DataFrame, batch_id: int, airports: DataFrame, root: str, start: str, end: str) -> None:
-    """Store one batch's partials, then rewrite the current report."""
+    """Store one batch's partials, recount the groups it touched, then rewrite the current report.
+
+    Distinct passengers are the expensive part: pairs are kept by bucket of
+    the report group, and only the buckets this batch touched are recounted.
+    """
     spark = lines.sparkSession
     paths = _paths(root)
     envelopes = feed_envelopes(lines).persist()
     try:
         groups, pairs, global_part = batch_partials(envelopes, airports, start, end)
+        pairs = pairs.withColumn("bucket", _group_bucket()).persist()
         write_batch(groups, paths["groups"], batch_id)
-        write_batch(pairs, paths["pairs"], batch_id)
+        write_bucketed_batch(pairs, paths["pairs"], batch_id)
         write_batch(global_part, paths["global"], batch_id)
+        buckets = touched_buckets(pairs)
+        pairs.unpersist()
     finally:
         envelopes.unpersist()
+    if buckets:
+        stored = read_bucketed(spark, paths["pairs"], PAIR_SCHEMA, buckets)
+        counts = stored.groupBy("bucket", *KEYS).agg(F.count_distinct("passenger_uci").alias("passenger_count"))
+        overwrite_buckets(counts, paths["counts"])
     current_report(spark, root).write.mode("overwrite").parquet(paths["report"])
 
 
 def current_report(spark: SparkSession, root: str) -> DataFrame:
-    """The report as of the last completed batch, rebuilt from the stored partials."""
+    """The report as of the last completed batch, rebuilt from the stored partials and counts."""
     paths = _paths(root)
     return combine(
         read_batches(spark, paths["groups"], GROUP_SCHEMA),
-        read_batches(spark, paths["pairs"], PAIR_SCHEMA),
+        read_bucketed(spark, paths["counts"], COUNT_SCHEMA).drop("bucket"),
         read_batches(spark, paths["global"], GLOBAL_SCHEMA),
     )
 

@@ -1,8 +1,10 @@
 """Streams that keep per-record state: the current record state and activity sessions.
 
 Both store small per-batch partials (one row per record and envelope, or per
-line time) in batch partitions and rebuild their result from them after each
-batch, so the result never depends on where batches were cut.
+line time) in partitions by key bucket and batch, and after each batch
+rebuild the result for the buckets the batch touched only, so the result
+never depends on where batches were cut and a batch costs what its records
+hold, not what the whole history holds.
 """
 
 from __future__ import annotations
@@ -17,7 +19,18 @@ from aeroframe.functions.times import parse_event_time
 from aeroframe.operators.state import confirmed_count, list_size, numbered_envelopes
 from aeroframe.operators.upsert import read_if_exists
 from aeroframe.sources.lines import feed_envelopes
-from aeroframe.streaming.common import feed_stream, read_batches, run_to_end, start_batches, write_batch
+from aeroframe.streaming.common import (
+    bucket_of,
+    feed_stream,
+    overwrite_buckets,
+    read_batches,
+    read_bucketed,
+    run_to_end,
+    start_batches,
+    touched_buckets,
+    write_batch,
+    write_bucketed_batch,
+)
 
 ENVELOPE_SCHEMA = T.StructType(
     [
@@ -79,23 +92,56 @@ def state_from_partials(partials: DataFrame) -> DataFrame:
     )
 
 
+def _bucketed(partials: DataFrame) -> DataFrame:
+    return partials.withColumn("bucket", bucket_of("locator"))
+
+
 def seed_state(events: DataFrame, root: str) -> None:
-    """Store the landed envelopes as the starting partials, once."""
-    path = os.path.join(root, "landed")
-    if read_if_exists(events.sparkSession, path, ENVELOPE_SCHEMA) is None:
-        envelope_partials(events, from_feed=False).write.parquet(path)
+    """Store the landed envelopes as the starting partials and publish the starting state, once."""
+    spark = events.sparkSession
+    partials_path = os.path.join(root, "partials")
+    if read_if_exists(spark, partials_path, ENVELOPE_SCHEMA) is None:
+        write_bucketed_batch(_bucketed(envelope_partials(events, from_feed=False)), partials_path, -1)
+        _publish(spark, root, None)
+
+
+def _publish(spark: SparkSession, root: str, buckets: list[int] | None) -> None:
+    partials = read_bucketed(spark, os.path.join(root, "partials"), ENVELOPE_SCHEMA, buckets)
+    state_rows = state_from_partials(partials.drop("bucket")).withColumn("bucket", bucket_of("record_locator"))
+    overwrite_buckets(state_rows, os.path.join(root, "state"))
+
+
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("record_locator", T.StringType()),
+        T.StructField("latest_envelope", T.LongType()),
+        T.StructField("envelopes", T.LongType()),
+        T.StructField("first_event_time", T.TimestampType()),
+        T.StructField("last_event_time", T.TimestampType()),
+        T.StructField("passengers", T.IntegerType()),
+        T.StructField("flights", T.IntegerType()),
+        T.StructField("confirmed_flights", T.IntegerType()),
+        T.StructField("updated_by_feed", T.BooleanType()),
+    ]
+)
 
 
 def current_state(spark: SparkSession, root: str) -> DataFrame:
-    landed = spark.read.schema(ENVELOPE_SCHEMA).parquet(os.path.join(root, "landed"))
-    fed = read_batches(spark, os.path.join(root, "feed"), ENVELOPE_SCHEMA)
-    return state_from_partials(landed.unionByName(fed))
+    """The published per-record state."""
+    return read_bucketed(spark, os.path.join(root, "state"), STATE_SCHEMA).drop("bucket")
 
 
 def state_batch(lines: DataFrame, batch_id: int, root: str) -> None:
-    """Store the batch's envelope partials, then republish the state table."""
-    write_batch(envelope_partials(feed_envelopes(lines), from_feed=True), os.path.join(root, "feed"), batch_id)
-    current_state(lines.sparkSession, root).write.mode("overwrite").parquet(os.path.join(root, "state"))
+    """Store the batch's envelope partials, then republish the buckets of the records it touched."""
+    spark = lines.sparkSession
+    partials = _bucketed(envelope_partials(feed_envelopes(lines), from_feed=True)).persist()
+    try:
+        write_bucketed_batch(partials, os.path.join(root, "partials"), batch_id)
+        buckets = touched_buckets(partials)
+    finally:
+        partials.unpersist()
+    if buckets:
+        _publish(spark, root, buckets)
 
 
 def start_state(spark: SparkSession, events: DataFrame, feed_path: str, root: str, checkpoint: str, available_now: bool = True, max_files_per_trigger: int | None = None):
@@ -144,23 +190,51 @@ def sessions(times: DataFrame) -> DataFrame:
     )
 
 
+HORIZON_SCHEMA = T.StructType([T.StructField("latest", T.TimestampType())])
+
+
 def session_batch(lines: DataFrame, batch_id: int, root: str, lateness_micros: int) -> None:
-    """Store the batch's line times, then emit the sessions that are closed.
+    """Store the batch's line times, then recompute the sessions of the records it touched.
 
-    A session is closed once the latest event time seen passes its end by
-    ``lateness_micros``, the longest delay with which a line may still land.
+    Sessions of the touched buckets are rewritten in ``sessions``; those that
+    are closed also in ``closed``. A session is closed once the latest event
+    time seen passes its end by ``lateness_micros``, the longest delay with
+    which a line may still land.
     """
     spark = lines.sparkSession
-    write_batch(line_times(lines), os.path.join(root, "times"), batch_id)
-    times = read_batches(spark, os.path.join(root, "times"), LINE_TIME_SCHEMA)
-    horizon = times.agg(F.max("event_time")).scalar()
-    closed = sessions(times).where(F.unix_micros("session_end") + lateness_micros <= F.unix_micros(horizon))
-    closed.write.mode("overwrite").parquet(os.path.join(root, "closed"))
+    times = line_times(lines).withColumn("bucket", bucket_of("locator")).persist()
+    try:
+        write_bucketed_batch(times, os.path.join(root, "times"), batch_id)
+        write_batch(times.agg(F.max("event_time").alias("latest")), os.path.join(root, "horizon"), batch_id)
+        buckets = touched_buckets(times)
+    finally:
+        times.unpersist()
+    if not buckets:
+        return
+    horizon = read_batches(spark, os.path.join(root, "horizon"), HORIZON_SCHEMA).agg(F.max("latest")).scalar()
+    stored = read_bucketed(spark, os.path.join(root, "times"), LINE_TIME_SCHEMA, buckets)
+    found = sessions(stored.drop("bucket")).withColumn("bucket", bucket_of("record_locator")).persist()
+    try:
+        overwrite_buckets(found, os.path.join(root, "sessions"))
+        closed = found.where(F.unix_micros("session_end") + lateness_micros <= F.unix_micros(horizon))
+        overwrite_buckets(closed, os.path.join(root, "closed"))
+    finally:
+        found.unpersist()
+
+
+SESSION_SCHEMA = T.StructType(
+    [
+        T.StructField("record_locator", T.StringType()),
+        T.StructField("session_start", T.TimestampType()),
+        T.StructField("session_end", T.TimestampType()),
+        T.StructField("envelopes", T.LongType()),
+    ]
+)
 
 
 def all_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Every session over all lines processed so far, closed or still open."""
-    return sessions(read_batches(spark, os.path.join(root, "times"), LINE_TIME_SCHEMA))
+    return read_bucketed(spark, os.path.join(root, "sessions"), SESSION_SCHEMA).drop("bucket")
 
 
 # Lines may land up to 45 days after their event time.
