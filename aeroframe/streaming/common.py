@@ -78,7 +78,7 @@ def run_to_end(query: StreamingQuery) -> None:
 
 # Hash buckets of keyed stream state. Each micro-batch recomputes and rewrites
 # only the buckets its rows fall into.
-BUCKETS = 64
+BUCKETS = 32
 
 
 def bucket_of(*cols: str, buckets: int = BUCKETS):
@@ -90,6 +90,7 @@ def write_bucketed_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows (with a ``bucket`` column) into (bucket, batch_id) partitions, replacing them."""
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .repartition("bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket", "batch_id")
@@ -114,4 +115,5 @@ def read_bucketed(spark: SparkSession, path: str, schema, buckets: list[int] | N
 
 def overwrite_buckets(df: DataFrame, path: str) -> None:
     """Replace the bucket partitions present in ``df`` and leave the others."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+    # One task per bucket writes that bucket's file.
+    df.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
