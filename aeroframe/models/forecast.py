@@ -12,9 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeroframe.functions.times import parse_event_time
 from aeroframe.operators.filters import CONFIRMED
-from aeroframe.operators.flatten import explode_passengers, explode_products
+from aeroframe.operators.flatten import flatten_bookings
 
 # Weeks of history the level is taken over, and weeks forecast. Over the
 # last weeks held out, the 8-week mean beat the last week, shorter and longer
@@ -25,11 +24,13 @@ HORIZON_WEEKS = 4
 
 def weekly_demand(envelopes: DataFrame) -> DataFrame:
     """Distinct confirmed passengers per destination and booking week (weeks start on Monday)."""
-    products = explode_products(envelopes).where(F.col("product.bookingStatus") == CONFIRMED)
-    rows = explode_passengers(products).select(
-        F.col("product.flight.destinationAirport").alias("destination"),
-        F.date_trunc("week", parse_event_time(F.col("timestamp"))).cast("date").alias("week_start"),
-        F.col("passenger.uci").alias("uci"),
+    flat = flatten_bookings(
+        envelopes, columns=["timestamp", "passenger_uci", "product_booking_status", "product_destination_airport"]
+    ).where(F.col("product_booking_status") == CONFIRMED)
+    rows = flat.select(
+        F.col("product_destination_airport").alias("destination"),
+        F.date_trunc("week", F.col("timestamp")).cast("date").alias("week_start"),
+        F.col("passenger_uci").alias("uci"),
     )
     return (
         rows.where(F.col("destination").isNotNull() & F.col("week_start").isNotNull())

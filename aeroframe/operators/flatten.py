@@ -57,45 +57,91 @@ def _level(source: str) -> str:
     return source.split(".", 1)[0]
 
 
-def _columns_of(level: str) -> list[Column]:
-    return [_typed(src, kind).alias(name) for name, src, kind in schemas.FLAT_LAYOUT if _level(src) == level]
+def _leaves(list_path: str, fields: list[tuple[str, str]]) -> Column:
+    """The entries of a list as structs of just the named leaves.
+
+    Each leaf is taken as its own array (``list.leaf``), so the Parquet scan
+    reads only those leaves; zipping them back gives one struct per entry.
+    """
+    return F.arrays_zip(*[F.col(f"{list_path}.{sub}").alias(name) for name, sub in fields])
 
 
-def flatten_bookings(events: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def flatten_bookings(
+    events: DataFrame,
+    keep: list[str] | None = None,
+    columns: list[str] | None = None,
+    raw_product_fields: dict[str, str] | None = None,
+) -> DataFrame:
     """The flat booking table of nested envelopes.
 
-    Each value is typed at the level it belongs to — envelope times once per
-    envelope, flight times once per product entry, the age once per flat row —
-    before the next explode multiplies the rows. ``keep`` names extra columns
-    of ``events`` (such as ``line_id``) to carry into every flat row.
+    ``columns`` limits the output to some of the 22 flat columns, and the scan
+    to the leaves they come from: each leaf of a list is read as its own array
+    (``productsList.flight.originAirport``), one of them is exploded with its
+    position, and the others are read at that position. Each value is typed
+    at the level it belongs to — envelope times once per envelope, flight
+    times once per product entry, the age once per flat row — before the next
+    explode multiplies the rows. ``keep`` names extra columns of ``events`` to
+    carry into every flat row; ``raw_product_fields`` adds untyped product
+    leaves by name and path (such as ``{"departure_text": "flight.departureDate"}``).
     """
     keep = list(keep or [])
+    raw = dict(raw_product_fields or {})
+    wanted = [name for name in schemas.FLAT_COLUMNS if columns is None or name in columns]
+    layout = [(name, src, kind) for name, src, kind in schemas.FLAT_LAYOUT if name in wanted]
+    env = [(n, src, kind) for n, src, kind in layout if _level(src) == "envelope"]
+    prod = [(n, src.split(".", 1)[1], kind) for n, src, kind in layout if _level(src) == "product"]
+    prod += [(n, path, "text") for n, path in raw.items()]
+    pax = [(n, src.split(".", 1)[1], kind) for n, src, kind in layout if _level(src) == "passenger"]
+    # A list is still exploded when none of its leaves is wanted; one leaf gives its length.
+    prod_arrays = [(f"_p_{n}", path) for n, path, _ in prod] or [("_p_entry", "bookingStatus")]
+    pax_arrays = [(f"_q_{n}", path) for n, path, _ in pax] or [("_q_entry", "uci")]
+    env_names = [n for n, _, _ in env]
+
+    def env_col(src: str) -> str:
+        return f"{TR}.{src[3:]}" if src.startswith("tr.") else src
+
     envelopes = events.select(
         *keep,
-        F.col("timestamp"),
-        F.col(TR).alias("tr"),
-    ).select(*keep, *_columns_of("envelope"), F.col("tr.passengersList").alias("_passengers"), F.col("tr.productsList").alias("_products"))
-    envelope_cols = [name for name, src, _ in schemas.FLAT_LAYOUT if _level(src) == "envelope"]
-    products = envelopes.select(*keep, *envelope_cols, "_passengers", F.explode("_products").alias("product"))
-    typed_products = products.select(*keep, *envelope_cols, "_passengers", *_columns_of("product"))
-    product_cols = [name for name, src, _ in schemas.FLAT_LAYOUT if _level(src) == "product"]
-    flat = typed_products.select(*keep, *envelope_cols, *product_cols, F.explode("_passengers").alias("passenger"))
-    return flat.select(*keep, *[F.col(n) if _level(src) != "passenger" else _typed(src, kind).alias(n) for n, src, kind in schemas.FLAT_LAYOUT])
+        *[_typed(env_col(src), kind).alias(n) for n, src, kind in env],
+        *[F.col(f"{TR}.passengersList.{path}").alias(a) for a, path in pax_arrays],
+        *[F.col(f"{TR}.productsList.{path}").alias(a) for a, path in prod_arrays],
+    )
+    pax_names = [a for a, _ in pax_arrays]
+    products = envelopes.select(*keep, *env_names, *pax_names, *[a for a, _ in prod_arrays], F.posexplode(prod_arrays[0][0]).alias("_pp", "_p0"))
+    typed_products = products.select(
+        *keep,
+        *env_names,
+        *pax_names,
+        *[_typed_col(F.get(F.col(f"_p_{n}"), F.col("_pp")), kind).alias(n) for n, _, kind in prod],
+    )
+    prod_names = [n for n, _, _ in prod]
+    flat = typed_products.select(*keep, *env_names, *prod_names, *pax_names, F.posexplode(pax_names[0]).alias("_qp", "_q0"))
+    typed = {n: _typed_col(F.get(F.col(f"_q_{n}"), F.col("_qp")), kind).alias(n) for n, _, kind in pax}
+    return flat.select(*keep, *[typed.get(n, F.col(n)) for n in wanted], *list(raw))
 
 
-def passenger_entries(events: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per passenger entry, with ``tr`` and the number of product entries of the record."""
-    keep = list(keep or [])
-    return events.select(
-        *keep,
-        "timestamp",
-        F.col(TR).alias("tr"),
-        F.explode(F.col(f"{TR}.passengersList")).alias("passenger"),
-    ).withColumn("n_products", F.coalesce(F.size(F.col("tr.productsList")), F.lit(0)).cast("long"))
+def _typed_col(col: Column, kind: str) -> Column:
+    if kind == "event_time":
+        return parse_event_time(col)
+    if kind == "record_time":
+        return parse_record_time(col)
+    if kind == "age":
+        return parse_age(col)
+    return col
 
 
-def product_entries(events: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per product entry, with ``tr`` and the number of passenger entries of the record."""
-    return explode_products(events, keep).withColumn(
-        "n_passengers", F.greatest(F.coalesce(F.size(F.col("tr.passengersList")), F.lit(0)), F.lit(0)).cast("long")
+def explode_leaves(events: DataFrame, list_path: str, leaves: dict[str, str], carry: dict[str, Column] | None = None) -> DataFrame:
+    """One row per entry of the list at ``list_path``, with only the named leaves.
+
+    ``leaves`` maps output names to paths inside an entry; ``carry`` maps
+    output names to row-level columns kept beside each entry. The leaf arrays
+    are projected straight off the input first, so a Parquet scan reads just
+    those leaves, then zipped back per entry and exploded.
+    """
+    carry = dict(carry or {})
+    arrays = events.select(
+        *[col.alias(name) for name, col in carry.items()],
+        *[F.col(f"{list_path}.{path}").alias(name) for name, path in leaves.items()],
     )
+    rows = arrays.select(*carry, F.explode(F.arrays_zip(*leaves)).alias("_entry"))
+    return rows.select(*carry, *[F.col(f"_entry.{name}").alias(name) for name in leaves])

@@ -16,17 +16,18 @@ from aeroframe.functions.ages import parse_age
 from aeroframe.functions.text import normalise_code
 from aeroframe.functions.times import parse_record_time
 from aeroframe.operators.filters import CONFIRMED
+from aeroframe.operators.flatten import explode_leaves
 
 TR = schemas.TRAVEL_RECORD_PATH
 
 
 def passenger_type_profile(events: DataFrame) -> DataFrame:
     """Entries, distinct passengers and mean age per normalised passenger type."""
-    entries = events.select(F.explode(F.col(f"{TR}.passengersList")).alias("p"))
-    return entries.groupBy(normalise_code(F.col("p.passengerType")).alias("passenger_type")).agg(
+    entries = explode_leaves(events, f"{TR}.passengersList", {"passengerType": "passengerType", "uci": "uci", "age": "age"})
+    return entries.groupBy(normalise_code(F.col("passengerType")).alias("passenger_type")).agg(
         F.count(F.lit(1)).alias("entries"),
-        F.count_distinct(F.col("p.uci")).alias("passengers"),
-        F.avg(parse_age(F.col("p.age"))).alias("avg_age"),
+        F.count_distinct(F.col("uci")).alias("passengers"),
+        F.avg(parse_age(F.col("age"))).alias("avg_age"),
     )
 
 

@@ -9,6 +9,7 @@ from aeroframe import schemas
 from aeroframe.functions.ages import age_class, out_of_range, parse_age, parse_number
 from aeroframe.functions.text import NULL_MARKER, is_missing_text, strip_space
 from aeroframe.functions.times import parse_event_time, parse_record_time
+from aeroframe.operators.flatten import explode_leaves
 from aeroframe.operators.joins import checked_broadcast
 
 TR = schemas.TRAVEL_RECORD_PATH
@@ -17,14 +18,21 @@ TR = schemas.TRAVEL_RECORD_PATH
 AGE_CLASSES = ["missing", "not_a_number", "negative", "over_120", "in_range"]
 
 
-def _passengers(events: DataFrame) -> DataFrame:
-    return events.select(F.col(f"{TR}.recordLocator").alias("locator"), F.col(f"{TR}.envelopNumber").alias("envelope"), F.explode(F.col(f"{TR}.passengersList")).alias("p"))
+def _passengers(events: DataFrame, *fields: str) -> DataFrame:
+    """Passenger entries as a struct ``p`` of the named fields, with record locator and envelope number."""
+    rows = explode_leaves(
+        events,
+        f"{TR}.passengersList",
+        {f: f for f in fields},
+        {"locator": F.col(f"{TR}.recordLocator"), "envelope": F.col(f"{TR}.envelopNumber")},
+    )
+    return rows.select("locator", "envelope", F.struct(*fields).alias("p"))
 
 
 def age_quality_summary(events: DataFrame) -> DataFrame:
     """Passenger entries and distinct ids per age quality class; all five classes always appear."""
     counted = (
-        _passengers(events)
+        _passengers(events, "age", "uci")
         .groupBy(age_class(F.col("p.age")).alias("age_class"))
         .agg(F.count(F.lit(1)).alias("entries"), F.count_distinct(F.col("p.uci")).alias("distinct_uci"))
     )
@@ -40,7 +48,7 @@ def out_of_range_ages(events: DataFrame) -> DataFrame:
     """Passenger entries whose age is below 0 or above 120, with their record and envelope."""
     age = parse_age(F.col("p.age"))
     return (
-        _passengers(events)
+        _passengers(events, "age", "tattoo", "uci")
         .where(out_of_range(age))
         .select(
             F.col("locator").alias("record_locator"),
@@ -137,7 +145,7 @@ def ascii_upper(text: Column) -> Column:
 
 def uci_spelling_variants(events: DataFrame) -> DataFrame:
     """Passenger ids with several raw spellings that differ only by case or surrounding white space."""
-    raw = _passengers(events).select(F.col("p.uci").alias("uci")).where(F.col("uci").isNotNull())
+    raw = _passengers(events, "uci").select(F.col("p.uci").alias("uci")).where(F.col("uci").isNotNull())
     canonical = ascii_upper(strip_space(F.col("uci")))
     return (
         raw.withColumn("canonical_uci", canonical)

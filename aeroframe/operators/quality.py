@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeroframe.functions.ages import MAX_AGE, MIN_AGE, out_of_range, parse_age
-from aeroframe.operators.flatten import passenger_entries
 
 
 def _age_stats(age: Column, weight: Column) -> list[Column]:
@@ -28,9 +27,15 @@ def _age_stats(age: Column, weight: Column) -> list[Column]:
 
 
 def age_stats(events: DataFrame) -> DataFrame:
-    """One row: ``flat_rows``, ``out_of_range``, ``ages_used`` and ``mean_age`` of the flat rows of ``events``."""
-    entries = passenger_entries(events).where(F.col("n_products") > 0)
-    return entries.agg(*_age_stats(parse_age(F.col("passenger.age")), F.col("n_products")))
+    """One row: ``flat_rows``, ``out_of_range``, ``ages_used`` and ``mean_age`` of the flat rows of ``events``.
+
+    Reads only the passenger ages and one product leaf (for the product count).
+    """
+    tr = "event.DataElement.travelrecord"
+    n_products = F.coalesce(F.size(F.col(f"{tr}.productsList.bookingStatus")), F.lit(0)).cast("long")
+    entries = events.select(n_products.alias("n_products"), F.explode(F.col(f"{tr}.passengersList.age")).alias("age"))
+    entries = entries.where(F.col("n_products") > 0)
+    return entries.agg(*_age_stats(parse_age(F.col("age")), F.col("n_products")))
 
 
 def flat_age_stats(flat: DataFrame, age_col: str = "passenger_age") -> DataFrame:

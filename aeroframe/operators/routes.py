@@ -9,40 +9,65 @@ from aeroframe import schemas
 from aeroframe.functions.text import normalise_code
 from aeroframe.functions.times import parse_event_time, parse_record_time
 from aeroframe.operators.filters import CONFIRMED
-from aeroframe.operators.flatten import explode_passengers, explode_products, flatten_fields
+from aeroframe.operators.flatten import flatten_bookings
 
 TR = schemas.TRAVEL_RECORD_PATH
 
 
-def flight_rows(events: DataFrame) -> DataFrame:
-    """One row per product entry: record, event time text and the entry's fields, flight flattened."""
-    products = explode_products(events)
-    return products.select(
-        F.col("tr.recordLocator").alias("locator"),
-        F.col("timestamp").alias("ts_text"),
-        F.col("product.bookingStatus").alias("status"),
-        F.col("product.bookingClass").alias("booking_class"),
-        F.col("product.aircraftType").alias("aircraft_type"),
-        F.col("product.flight").isNotNull().alias("has_flight"),
-        F.col("product.flight.originAirport").alias("origin"),
-        F.col("product.flight.destinationAirport").alias("destination"),
-        F.col("product.flight.departureDate").alias("departure_text"),
-        F.col("product.flight.arrivalDate").alias("arrival_text"),
-        F.col("product.flight.marketingAirline").alias("marketing_airline"),
-        F.col("product.flight.operatingAirline").alias("operating_airline"),
-    )
+# Product leaves of a flight entry, by output name.
+FLIGHT_LEAVES = {
+    "status": "bookingStatus",
+    "booking_class": "bookingClass",
+    "aircraft_type": "aircraftType",
+    "origin": "flight.originAirport",
+    "destination": "flight.destinationAirport",
+    "departure_text": "flight.departureDate",
+    "arrival_text": "flight.arrivalDate",
+    "marketing_airline": "flight.marketingAirline",
+    "operating_airline": "flight.operatingAirline",
+}
+
+
+def flight_rows(events: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """One row per product entry: ``locator``, ``has_flight`` and the named fields of ``FLIGHT_LEAVES``.
+
+    Each field is read as its own leaf array and the arrays are zipped back
+    per entry, so the scan reads only the requested leaves.
+    """
+    fields = list(FLIGHT_LEAVES) if fields is None else fields
+    present = F.transform(F.col(f"{TR}.productsList.flight"), lambda f: f.isNotNull()).alias("has_flight")
+    leaves = [F.col(f"{TR}.productsList.{FLIGHT_LEAVES[name]}").alias(name) for name in fields]
+    # The leaf arrays are projected straight off the scan, which lets the
+    # scan read only those leaves whatever is filtered later.
+    arrays = events.select(F.col(f"{TR}.recordLocator").alias("locator"), present, *leaves)
+    rows = arrays.select("locator", F.explode(F.arrays_zip("has_flight", *fields)).alias("p"))
+    return rows.select("locator", "p.*")
+
+
+# Flat columns the route and passenger analytics read.
+ROUTE_COLUMNS = [
+    "timestamp",
+    "passenger_age",
+    "passenger_uci",
+    "product_booking_status",
+    "product_booking_class",
+    "product_departure_date",
+    "product_origin_airport",
+    "product_destination_airport",
+    "product_operating_airline",
+]
 
 
 def confirmed_flat_rows(events: DataFrame, status: str = CONFIRMED) -> DataFrame:
     """Flat rows whose booking status equals ``status`` exactly, with ``locator`` and ``departure_text``.
 
-    The status filter runs on product entries, before the passenger fan-out.
+    The status filter applies to product entries, before the passenger fan-out.
     """
-    products = explode_products(events).where(F.col("product.bookingStatus") == status)
-    products = products.withColumn("locator", F.col("tr.recordLocator")).withColumn(
-        "departure_text", F.col("product.flight.departureDate")
+    with_locator = events.withColumn("locator", F.col(f"{TR}.recordLocator"))
+    flat = flatten_bookings(
+        with_locator, keep=["locator"], columns=ROUTE_COLUMNS, raw_product_fields={"departure_text": "flight.departureDate"}
     )
-    return flatten_fields(explode_passengers(products), keep=["locator", "departure_text"])
+    return flat.where(F.col("product_booking_status") == status)
 
 
 def route_passengers(flat: DataFrame) -> DataFrame:

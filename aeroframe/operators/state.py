@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from aeroframe import schemas
 from aeroframe.functions.text import envelope_number, normalise_code
 from aeroframe.functions.times import parse_event_time
+from aeroframe.operators.flatten import explode_leaves
 
 TR = schemas.TRAVEL_RECORD_PATH
 
@@ -108,15 +109,21 @@ def merged_record_state(events: DataFrame, feed_envelopes: DataFrame) -> DataFra
 
 def flight_entries(envelopes: DataFrame) -> DataFrame:
     """One row per product entry with a flight: record, envelope, flight key and normalised status."""
-    products = envelopes.select("locator", "envelope", "event_time", F.explode(F.col("tr.productsList")).alias("p"))
-    return products.where(F.col("p.flight").isNotNull()).select(
-        "locator",
-        "envelope",
-        F.col("p.flight.originAirport").alias("origin"),
-        F.col("p.flight.destinationAirport").alias("destination"),
-        F.col("p.flight.departureDate").alias("departure"),
-        F.col("p.flight.operatingAirline").alias("operating_airline"),
-        normalise_code(F.col("p.bookingStatus")).alias("status"),
+    products = explode_leaves(
+        envelopes,
+        "tr.productsList",
+        {
+            "has_flight": "flight",
+            "origin": "flight.originAirport",
+            "destination": "flight.destinationAirport",
+            "departure": "flight.departureDate",
+            "operating_airline": "flight.operatingAirline",
+            "status": "bookingStatus",
+        },
+        {"locator": F.col("locator"), "envelope": F.col("envelope")},
+    )
+    return products.where(F.col("has_flight").isNotNull()).select(
+        "locator", "envelope", *FLIGHT_KEY, normalise_code(F.col("status")).alias("status")
     )
 
 

@@ -34,6 +34,20 @@ from aeroframe.sources.files import write_report_csv
 
 log = logging.getLogger(__name__)
 
+# Flat columns the report reads: selection, country join, calendar and measures.
+REPORT_COLUMNS = [
+    "timestamp",
+    "passenger_age",
+    "passenger_category",
+    "passenger_type",
+    "passenger_uci",
+    "product_booking_status",
+    "product_departure_date",
+    "product_origin_airport",
+    "product_destination_airport",
+    "product_operating_airline",
+]
+
 # Event-date range of the report when none is given.
 DEFAULT_START = "2018-01-01"
 DEFAULT_END = "2019-12-31"
@@ -54,7 +68,7 @@ def enriched_rows(
     The age statistics cover every flat row of ``events``, before any filter.
     """
     stats = age_stats(events) if stats is None else stats
-    flat = repair_ages(flatten_bookings(events), stats)
+    flat = repair_ages(flatten_bookings(events, columns=REPORT_COLUMNS), stats)
     kept = confirmed_departures(flat, start, end, status, carrier_prefix, origins)
     return enrich_departures(kept, airports)
 

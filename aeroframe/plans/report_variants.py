@@ -15,7 +15,7 @@ from aeroframe.operators.filters import confirmed_departures
 from aeroframe.operators.flatten import flatten_bookings
 from aeroframe.operators.quality import age_stats, repair_ages
 from aeroframe.plans import inputs
-from aeroframe.plans.destination_report import DEFAULT_END, DEFAULT_START, enriched_rows
+from aeroframe.plans.destination_report import DEFAULT_END, DEFAULT_START, REPORT_COLUMNS, enriched_rows
 
 
 def _rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +77,7 @@ def local_departure_weekday(spark: SparkSession, folder: str, start: str = DEFAU
     """The destination report with season and weekday in the origin's standard local time."""
     events = inputs.events(spark, folder)
     airports = inputs.airports(spark, folder)
-    flat = repair_ages(flatten_bookings(events), age_stats(events))
+    flat = repair_ages(flatten_bookings(events, columns=REPORT_COLUMNS), age_stats(events))
     kept = confirmed_departures(flat, start, end)
     rows = project_enriched(with_local_calendar(join_destination_country(kept, airports), airports))
     return report.aggregate_destinations(rows)

@@ -12,8 +12,8 @@ def _confirmed(spark: SparkSession, folder: str) -> DataFrame:
     return routes.confirmed_flat_rows(inputs.events(spark, folder))
 
 
-def _flights(spark: SparkSession, folder: str) -> DataFrame:
-    return routes.flight_rows(inputs.events(spark, folder))
+def _flights(spark: SparkSession, folder: str, fields: list[str]) -> DataFrame:
+    return routes.flight_rows(inputs.events(spark, folder), fields)
 
 
 def route_passengers(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,12 +28,12 @@ def top_routes_per_origin(spark: SparkSession, folder: str) -> DataFrame:
 
 def carrier_share_by_origin(spark: SparkSession, folder: str) -> DataFrame:
     """Each operating carrier's share of confirmed flight entries per origin."""
-    return routes.carrier_share_by_origin(_flights(spark, folder))
+    return routes.carrier_share_by_origin(_flights(spark, folder, ["status", "origin", "operating_airline"]))
 
 
 def codeshare_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Flights marketed by one carrier and operated by another, per carrier pair."""
-    return routes.codeshare_flights(_flights(spark, folder))
+    return routes.codeshare_flights(_flights(spark, folder, ["marketing_airline", "operating_airline"]))
 
 
 def booking_lead_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +43,7 @@ def booking_lead_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def flight_duration_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Scheduled block minutes per route."""
-    return routes.flight_duration_stats(_flights(spark, folder))
+    return routes.flight_duration_stats(_flights(spark, folder, ["origin", "destination", "departure_text", "arrival_text"]))
 
 
 def passengers_per_flight(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +58,7 @@ def booking_class_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def aircraft_type_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Flight entries and records per route and aircraft type."""
-    return routes.aircraft_type_usage(_flights(spark, folder))
+    return routes.aircraft_type_usage(_flights(spark, folder, ["origin", "destination", "aircraft_type"]))
 
 
 def heavy_hitter_routes(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,6 +28,7 @@ from aeroframe.operators.enrich import enrich_departures
 from aeroframe.operators.filters import confirmed_departures
 from aeroframe.operators.flatten import flatten_bookings
 from aeroframe.operators.report import sort_by_passengers
+from aeroframe.plans.destination_report import REPORT_COLUMNS
 from aeroframe.sources.lines import feed_envelopes
 from aeroframe.streaming.common import (
     bucket_of,
@@ -74,7 +75,7 @@ def _paths(root: str) -> dict[str, str]:
 
 def batch_partials(envelopes: DataFrame, airports: DataFrame, start: str, end: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The three partials of one batch of envelopes."""
-    flat = flatten_bookings(envelopes)
+    flat = flatten_bookings(envelopes, columns=REPORT_COLUMNS)
     age = F.col("passenger_age")
     global_part = flat.agg(
         F.count_if(out_of_range(age)).alias("out_of_range"),
