@@ -1,4 +1,4 @@
-"""Graph jobs against brute-force computations on the driver of small inputs."""
+"""Graph jobs against brute-force computations in plain Python on small inputs."""
 
 from collections import defaultdict, deque
 
