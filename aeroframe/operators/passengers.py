@@ -39,18 +39,19 @@ def group_bookings(events: DataFrame, min_passengers: int = 10) -> DataFrame:
     """
     rows = events.select(
         F.col(f"{TR}.recordLocator").alias("locator"),
-        F.col(f"{TR}.passengersList").alias("pax"),
-        F.col(f"{TR}.productsList").alias("products"),
+        F.col(f"{TR}.passengersList.uci").alias("ucis"),
+        F.col(f"{TR}.productsList.flight.departureDate").alias("departures"),
+        F.col(f"{TR}.productsList.flight.destinationAirport").alias("destinations"),
     ).where(F.col("locator").isNotNull())
-    sizes = rows.groupBy("locator").agg(F.max(F.coalesce(F.size("pax"), F.lit(0))).cast("int").alias("max_passengers"))
+    sizes = rows.groupBy("locator").agg(F.max(F.coalesce(F.size("ucis"), F.lit(0))).cast("int").alias("max_passengers"))
     big = sizes.where(F.col("max_passengers") >= min_passengers)
     members = rows.join(big.select("locator"), "locator", "left_semi")
-    pax = members.select("locator", F.explode("pax.uci").alias("uci")).groupBy("locator").agg(
+    pax = members.select("locator", F.explode("ucis").alias("uci")).groupBy("locator").agg(
         F.count_distinct("uci").alias("distinct_uci")
     )
-    flights = members.select("locator", F.explode("products.flight").alias("f")).groupBy("locator").agg(
-        F.min(parse_record_time(F.col("f.departureDate"))).alias("first_departure"),
-        F.count_distinct(F.col("f.destinationAirport")).alias("destinations"),
+    flights = members.select("locator", F.explode(F.arrays_zip("departures", "destinations")).alias("f")).groupBy("locator").agg(
+        F.min(parse_record_time(F.col("f.departures"))).alias("first_departure"),
+        F.count_distinct(F.col("f.destinations")).alias("destinations"),
     )
     return (
         big.join(pax, "locator", "left")

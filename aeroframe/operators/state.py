@@ -42,9 +42,9 @@ def list_size(col: Column) -> Column:
     return F.greatest(F.coalesce(F.size(col), F.lit(0)), F.lit(0))
 
 
-def confirmed_count(products: Column) -> Column:
-    """Product entries whose status, trimmed and upper-cased, is CONFIRMED."""
-    return F.size(F.filter(products, lambda p: normalise_code(p.getField("bookingStatus")) == "CONFIRMED"))
+def confirmed_count(statuses: Column) -> Column:
+    """Entries of a status array (``productsList.bookingStatus``) that, trimmed and upper-cased, read CONFIRMED."""
+    return F.size(F.filter(statuses, lambda s: normalise_code(s) == "CONFIRMED"))
 
 
 def record_state(envelopes: DataFrame) -> DataFrame:
@@ -60,9 +60,10 @@ def record_state(envelopes: DataFrame) -> DataFrame:
     if with_source:
         source_aggs = [F.max(F.col("from_feed")).alias("from_feed"), F.max(~F.col("from_feed")).alias("from_events")]
     per_envelope = envelopes.groupBy("locator", "envelope").agg(
-        F.max(list_size(F.col("tr.passengersList"))).alias("passengers"),
-        F.max(list_size(F.col("tr.productsList"))).alias("flights"),
-        F.max(F.coalesce(confirmed_count(F.col("tr.productsList")), F.lit(0))).alias("confirmed_flights"),
+        # Counts come from one leaf per list, so the scan reads no other fields.
+        F.max(list_size(F.col("tr.passengersList.uci"))).alias("passengers"),
+        F.max(list_size(F.col("tr.productsList.bookingStatus"))).alias("flights"),
+        F.max(F.coalesce(confirmed_count(F.col("tr.productsList.bookingStatus")), F.lit(0))).alias("confirmed_flights"),
         F.min("event_time").alias("first_event_time"),
         F.max("event_time").alias("last_event_time"),
         *source_aggs,

@@ -50,9 +50,9 @@ def envelope_partials(envelopes: DataFrame, from_feed: bool) -> DataFrame:
     """Per (record, envelope number): largest counts and event-time span of these envelopes."""
     numbered = numbered_envelopes(envelopes)
     return numbered.groupBy("locator", "envelope").agg(
-        F.max(list_size(F.col("tr.passengersList"))).cast("int").alias("passengers"),
-        F.max(list_size(F.col("tr.productsList"))).cast("int").alias("flights"),
-        F.max(F.coalesce(confirmed_count(F.col("tr.productsList")), F.lit(0))).cast("int").alias("confirmed_flights"),
+        F.max(list_size(F.col("tr.passengersList.uci"))).cast("int").alias("passengers"),
+        F.max(list_size(F.col("tr.productsList.bookingStatus"))).cast("int").alias("flights"),
+        F.max(F.coalesce(confirmed_count(F.col("tr.productsList.bookingStatus")), F.lit(0))).cast("int").alias("confirmed_flights"),
         F.min("event_time").alias("first_event_time"),
         F.max("event_time").alias("last_event_time"),
         F.lit(from_feed).alias("from_feed"),

@@ -122,3 +122,12 @@ def test_counts_of_the_file(spark, scratch_dir):
     assert stats.flat_rows == 13
     assert stats.out_of_range == 2
     assert stats.mean_age == pytest.approx(40.0)
+
+
+def test_command_line_writes_the_report(spark, small_folder, scratch_dir):
+    from aeroframe.plans.destination_report import destination_report, main
+
+    out = os.path.join(scratch_dir, "cli")
+    assert main(["--input_path", small_folder, "--start_date", "2018-01-01", "--end_date", "2019-12-31", "--output_path", out]) == 0
+    written = spark.read.option("header", True).csv(os.path.join(out, "report"))
+    assert written.count() == destination_report(spark, small_folder).count()
