@@ -17,6 +17,19 @@ def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
         raise
 
 
+def append_new_lines(spark: SparkSession, lines: DataFrame, path: str, key: str = "line_id") -> int:
+    """Append the rows of ``lines`` whose ``key`` the table at ``path`` does not hold yet.
+
+    Rerunning with the same lines appends nothing; nothing stored is removed.
+    Returns the number of rows appended.
+    """
+    stored = read_if_exists(spark, path, lines.schema)
+    fresh = lines if stored is None else lines.join(stored.select(key), key, "left_anti")
+    fresh = fresh.checkpoint()
+    fresh.write.mode("append").parquet(path)
+    return fresh.count()
+
+
 def upsert_latest(spark: SparkSession, updates: DataFrame, state_path: str, key: str, version: str) -> DataFrame:
     """Merge ``updates`` into the state table: per ``key``, a row replaces the stored one only with a higher ``version``.
 

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from aeroframe.operators import feed as ops
-from aeroframe.operators.upsert import upsert_latest
+from aeroframe.operators.upsert import append_new_lines, upsert_latest
 from aeroframe.operators.flatten import flatten_bookings
 from aeroframe.operators.report import top_destinations
 from aeroframe.operators.state import merged_record_state
@@ -44,9 +44,9 @@ def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return ops.quarantine(inputs.feed(spark, folder))
 
 
-def write_feed_quarantine(spark: SparkSession, folder: str, output_path: str) -> None:
-    """Write the corrupt landing lines to a quarantine folder."""
-    write_table(feed_quarantine(spark, folder), output_path)
+def write_feed_quarantine(spark: SparkSession, folder: str, output_path: str) -> int:
+    """Add the corrupt landing lines not yet quarantined to the quarantine folder; returns how many."""
+    return append_new_lines(spark, feed_quarantine(spark, folder), output_path)
 
 
 def feed_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,11 +73,12 @@ def ingest_feed(spark: SparkSession, folder: str) -> DataFrame:
 def land_feed(spark: SparkSession, feed_path: str, events_path: str, quarantine_path: str) -> int:
     """Append new feed envelopes to the events table, in its nested layout, and quarantine bad lines.
 
-    Safe to rerun: envelopes already in the events table are skipped, and the
-    quarantine is rewritten from the whole feed. Returns the number appended.
+    Safe to rerun: envelopes already in the events table are skipped, and
+    lines already quarantined are not added again. Returns the number of
+    envelopes appended.
     """
     lines = read_booking_feed(spark, feed_path)
-    write_table(ops.rejected_lines(lines), quarantine_path)
+    append_new_lines(spark, ops.rejected_lines(lines), quarantine_path)
     events = read_booking_events(spark, events_path)
     fresh = ops.new_envelopes(feed_envelopes(lines, keep=["line_id", "arrived_at"]), events)
     # Materialise before appending: the anti-join reads the table being appended to.
@@ -95,11 +96,11 @@ def upsert_feed_state(spark: SparkSession, folder: str, state_path: str, quarant
     """Upsert the merged state into a state table keyed by record locator.
 
     A stored state is replaced only by one with a higher envelope number.
-    Feed lines that are not JSON objects go to ``quarantine_path`` when given
-    (rewritten from the whole feed, so a rerun leaves the same quarantine).
+    Feed lines that are not JSON objects are added to ``quarantine_path``
+    when given, each line once however often the job runs.
     """
     if quarantine_path:
-        write_table(ops.quarantine(inputs.feed(spark, folder)), quarantine_path)
+        append_new_lines(spark, ops.quarantine(inputs.feed(spark, folder)), quarantine_path)
     return upsert_latest(spark, merge_feed_state(spark, folder), state_path, "record_locator", "latest_envelope")
 
 

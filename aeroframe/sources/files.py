@@ -38,12 +38,12 @@ def read_airports_csv(spark: SparkSession, path: str, **options: str) -> DataFra
 
 
 def write_report_csv(report: DataFrame, path: str) -> None:
-    """Write a report as CSV part files with a header row, replacing the folder."""
+    """Write a report as CSV part files with a header row, replacing the folder (the job's stated output)."""
     report.write.mode("overwrite").option("header", "true").csv(path)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
-    """Write a DataFrame as a Parquet table."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
+    """Write a DataFrame as a Parquet table; by default the target must not exist yet."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -6,6 +6,7 @@ import shutil
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from aeroframe.operators import feed as ops
 from aeroframe.plans import feed, report_variants
 from aeroframe.sources.tables import read_booking_events
 
@@ -27,8 +28,8 @@ def test_landing_the_feed_twice_appends_once(spark, small_folder, scratch_dir):
     second = feed.land_feed(spark, feed_path, events_path, quarantine)
     assert second == 0
     assert read_booking_events(spark, events_path).count() == before + first
-    rejected = spark.read.parquet(quarantine).count()
-    assert rejected >= feed.feed_quarantine(spark, small_folder).count()
+    rejected = ops.rejected_lines(spark.read.parquet(feed_path)).count()
+    assert spark.read.parquet(quarantine).count() == rejected
 
 
 def test_state_upsert_is_stable_on_rerun(spark, small_folder, scratch_dir):
