@@ -4,6 +4,11 @@ One flat row is an envelope x one passenger entry x one product entry. A NULL
 or empty list, or a NULL travel record, gives no rows; repeated envelopes give
 repeated rows. Products are exploded before passengers, so filters on flight
 fields run before the passenger fan-out.
+
+``flatten_bookings`` reads each needed leaf of a list as its own array and
+explodes by position, so a Parquet scan reads only those leaves;
+``explode_products``, ``explode_passengers`` and ``flatten_fields`` are the
+same steps on whole entry structs, for inputs that are not columnar.
 """
 
 from __future__ import annotations
@@ -34,8 +39,8 @@ def explode_passengers(rows: DataFrame) -> DataFrame:
     return rows.withColumn("passenger", F.explode(F.col("tr.passengersList")))
 
 
-def _typed(source: str, kind: str) -> Column:
-    col = F.col(source)
+def _typed_col(col: Column, kind: str) -> Column:
+    """A flat value typed by its kind: event time, record time, age, or text as is."""
     if kind == "event_time":
         return parse_event_time(col)
     if kind == "record_time":
@@ -45,6 +50,10 @@ def _typed(source: str, kind: str) -> Column:
     return col
 
 
+def _typed(source: str, kind: str) -> Column:
+    return _typed_col(F.col(source), kind)
+
+
 def flatten_fields(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Select the 22 flat columns from rows with ``timestamp``, ``tr``, ``product`` and ``passenger``, typing times and age."""
     keep = list(keep or [])
@@ -57,15 +66,6 @@ def _level(source: str) -> str:
     return source.split(".", 1)[0]
 
 
-def _leaves(list_path: str, fields: list[tuple[str, str]]) -> Column:
-    """The entries of a list as structs of just the named leaves.
-
-    Each leaf is taken as its own array (``list.leaf``), so the Parquet scan
-    reads only those leaves; zipping them back gives one struct per entry.
-    """
-    return F.arrays_zip(*[F.col(f"{list_path}.{sub}").alias(name) for name, sub in fields])
-
-
 def flatten_bookings(
     events: DataFrame,
     keep: list[str] | None = None,
@@ -120,28 +120,30 @@ def flatten_bookings(
     return flat.select(*keep, *[typed.get(n, F.col(n)) for n in wanted], *list(raw))
 
 
-def _typed_col(col: Column, kind: str) -> Column:
-    if kind == "event_time":
-        return parse_event_time(col)
-    if kind == "record_time":
-        return parse_record_time(col)
-    if kind == "age":
-        return parse_age(col)
-    return col
-
-
-def explode_leaves(events: DataFrame, list_path: str, leaves: dict[str, str], carry: dict[str, Column] | None = None) -> DataFrame:
-    """One row per entry of the list at ``list_path``, with only the named leaves.
-
-    ``leaves`` maps output names to paths inside an entry; ``carry`` maps
-    output names to row-level columns kept beside each entry. The leaf arrays
-    are projected straight off the input first, so a Parquet scan reads just
-    those leaves, then zipped back per entry and exploded.
+def explode_leaves(
+    events: DataFrame,
+    list_path: str | None,
+    leaves: dict[str, str | Column],
+    carry: dict[str, Column] | None = None,
+) -> DataFrame:
+    """One row per entry of a list, with only the named leaves.
+
+    ``leaves`` maps output names to paths inside an entry of the list at
+    ``list_path`` (or to ready array columns of the same length). ``carry``
+    maps output names to row-level columns kept beside each entry. The leaf
+    arrays are projected straight off the input, so a Parquet scan reads just
+    those leaves; the first is exploded with its position and the others are
+    read at that position.
     """
     carry = dict(carry or {})
+    names = list(leaves)
+
+    def array_of(leaf: str | Column) -> Column:
+        return F.col(f"{list_path}.{leaf}") if isinstance(leaf, str) else leaf
+
     arrays = events.select(
         *[col.alias(name) for name, col in carry.items()],
-        *[F.col(f"{list_path}.{path}").alias(name) for name, path in leaves.items()],
+        *[array_of(leaf).alias(f"_a_{name}") for name, leaf in leaves.items()],
     )
-    rows = arrays.select(*carry, F.explode(F.arrays_zip(*leaves)).alias("_entry"))
-    return rows.select(*carry, *[F.col(f"_entry.{name}").alias(name) for name in leaves])
+    rows = arrays.select(*carry, *[f"_a_{n}" for n in names], F.posexplode(f"_a_{names[0]}").alias("_pos", "_first"))
+    return rows.select(*carry, *[F.get(F.col(f"_a_{n}"), F.col("_pos")).alias(n) for n in names])

@@ -9,7 +9,7 @@ from aeroframe import schemas
 from aeroframe.functions.text import normalise_code
 from aeroframe.functions.times import parse_event_time, parse_record_time
 from aeroframe.operators.filters import CONFIRMED
-from aeroframe.operators.flatten import flatten_bookings
+from aeroframe.operators.flatten import explode_leaves, flatten_bookings
 
 TR = schemas.TRAVEL_RECORD_PATH
 
@@ -31,17 +31,13 @@ FLIGHT_LEAVES = {
 def flight_rows(events: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """One row per product entry: ``locator``, ``has_flight`` and the named fields of ``FLIGHT_LEAVES``.
 
-    Each field is read as its own leaf array and the arrays are zipped back
-    per entry, so the scan reads only the requested leaves.
+    Only the leaves of the requested fields (and of the flight struct, for
+    ``has_flight``) are read from the scan.
     """
     fields = list(FLIGHT_LEAVES) if fields is None else fields
-    present = F.transform(F.col(f"{TR}.productsList.flight"), lambda f: f.isNotNull()).alias("has_flight")
-    leaves = [F.col(f"{TR}.productsList.{FLIGHT_LEAVES[name]}").alias(name) for name in fields]
-    # The leaf arrays are projected straight off the scan, which lets the
-    # scan read only those leaves whatever is filtered later.
-    arrays = events.select(F.col(f"{TR}.recordLocator").alias("locator"), present, *leaves)
-    rows = arrays.select("locator", F.explode(F.arrays_zip("has_flight", *fields)).alias("p"))
-    return rows.select("locator", "p.*")
+    present = F.transform(F.col(f"{TR}.productsList.flight"), lambda f: f.isNotNull())
+    leaves = {"has_flight": present, **{name: FLIGHT_LEAVES[name] for name in fields}}
+    return explode_leaves(events, f"{TR}.productsList", leaves, {"locator": F.col(f"{TR}.recordLocator")})
 
 
 # Flat columns the route and passenger analytics read.
