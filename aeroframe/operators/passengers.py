@@ -89,25 +89,21 @@ def frequent_travellers(confirmed_flat: DataFrame, n: int = 100) -> DataFrame:
 
 def passenger_trip_history(events: DataFrame) -> DataFrame:
     """Per passenger id: records, envelopes, and confirmed flights, destinations and departure span."""
+    flight = f"{TR}.productsList"
     rows = events.select(
         F.col(f"{TR}.recordLocator").alias("locator"),
-        F.col(f"{TR}.passengersList.uci").alias("ucis"),
-        F.col(f"{TR}.productsList").alias("products"),
-    )
-    per_row = rows.select("locator", "products", F.explode(F.array_distinct("ucis")).alias("uci")).where(
-        F.col("uci").isNotNull()
-    )
-    presence = per_row.groupBy("uci").agg(
-        F.count_distinct("locator").alias("records"), F.count(F.lit(1)).alias("envelopes")
-    )
-    confirmed = F.filter("products", lambda p: p.getField("bookingStatus") == CONFIRMED)
-    flown = per_row.select("uci", F.explode(confirmed).alias("p")).select(
-        "uci",
-        F.col("p.flight.originAirport").alias("o"),
-        F.col("p.flight.destinationAirport").alias("d"),
-        F.col("p.flight.departureDate").alias("t"),
-        F.col("p.flight.operatingAirline").alias("a"),
+        F.array_distinct(F.col(f"{TR}.passengersList.uci")).alias("ucis"),
+        F.col(f"{flight}.bookingStatus").alias("st"),
+        F.col(f"{flight}.flight.originAirport").alias("o"),
+        F.col(f"{flight}.flight.destinationAirport").alias("d"),
+        F.col(f"{flight}.flight.departureDate").alias("t"),
+        F.col(f"{flight}.flight.operatingAirline").alias("a"),
     )
+    # Each id once per envelope row: "envelopes" counts rows, not entries.
+    per_row = rows.select("locator", "st", "o", "d", "t", "a", F.explode("ucis").alias("uci")).where(F.col("uci").isNotNull())
+    presence = per_row.groupBy("uci").agg(F.count_distinct("locator").alias("records"), F.count(F.lit(1)).alias("envelopes"))
+    flown = per_row.select("uci", "o", "d", "t", "a", F.posexplode("st").alias("_pos", "status")).where(F.col("status") == CONFIRMED)
+    flown = flown.select("uci", *[F.get(F.col(c), F.col("_pos")).alias(c) for c in ("o", "d", "t", "a")])
     trips = flown.groupBy("uci").agg(
         F.count_distinct("o", "d", "t", "a").alias("confirmed_flights"),
         F.count_distinct("d").alias("destinations"),

@@ -199,36 +199,42 @@ def heavy_hitter_routes(flat: DataFrame, n: int = 20, min_share: float = 0.01) -
 def connection_detection(events: DataFrame, min_minutes: int = 30, max_minutes: int = 24 * 60) -> DataFrame:
     """Connections per airport: adjacent flights of a booking where the second leaves where the first landed.
 
-    Adjacent pairs are formed inside each row with ``zip_with``; only rows
-    with a connection are deduplicated, so identical copies count once.
+    Adjacent pairs are formed inside each row from the flight leaves, read as
+    arrays and indexed by position; only rows with a connection are
+    deduplicated, so identical copies count once.
     """
-    products = F.col(f"{TR}.productsList")
-    n = F.size(products)
-    pairs = F.zip_with(
-        F.slice(products, 1, F.greatest(n - 1, F.lit(0))),
-        F.slice(products, 2, F.greatest(n - 1, F.lit(0))),
-        lambda a, b: F.struct(
-            a.getField("flight").getField("destinationAirport").alias("airport"),
-            b.getField("flight").getField("originAirport").alias("next_origin"),
-            a.getField("flight").getField("arrivalDate").alias("arrival"),
-            b.getField("flight").getField("departureDate").alias("departure"),
-            (a.getField("flight").isNotNull() & b.getField("flight").isNotNull()).alias("both"),
+    flights = F.col(f"{TR}.productsList.flight")
+    present = F.transform(flights, lambda f: f.isNotNull())
+    origin = F.col(f"{TR}.productsList.flight.originAirport")
+    destination = F.col(f"{TR}.productsList.flight.destinationAirport")
+    departure = F.col(f"{TR}.productsList.flight.departureDate")
+    arrival = F.col(f"{TR}.productsList.flight.arrivalDate")
+    n = F.size(flights)
+    pairs = F.transform(
+        F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
+        lambda i: F.struct(
+            F.get(destination, i - 1).alias("airport"),
+            F.get(origin, i).alias("next_origin"),
+            F.get(arrival, i - 1).alias("arrival"),
+            F.get(departure, i).alias("departure"),
+            F.coalesce(F.get(present, i - 1) & F.get(present, i), F.lit(False)).alias("both"),
         ),
     )
 
+    def gap_minutes(p: Column) -> Column:
+        return (F.unix_micros(parse_record_time(p.getField("departure"))) - F.unix_micros(parse_record_time(p.getField("arrival")))) / 60_000_000.0
+
     def is_connection(p: Column) -> Column:
-        gap = (F.unix_micros(parse_record_time(p.getField("departure"))) - F.unix_micros(parse_record_time(p.getField("arrival")))) / 60_000_000.0
         same = p.getField("both") & (p.getField("airport") == p.getField("next_origin"))
-        return F.coalesce(same & gap.between(min_minutes, max_minutes), F.lit(False))
+        return F.coalesce(same & gap_minutes(p).between(min_minutes, max_minutes), F.lit(False))
 
     with_pairs = events.where(n >= 2).withColumn("_pairs", pairs)
     connecting = with_pairs.where(F.exists("_pairs", is_connection)).dropDuplicates(["timestamp", "event"])
     found = connecting.select(F.col(f"{TR}.recordLocator").alias("locator"), F.explode("_pairs").alias("p")).where(is_connection(F.col("p")))
-    gap = (F.unix_micros(parse_record_time(F.col("p.departure"))) - F.unix_micros(parse_record_time(F.col("p.arrival")))) / 60_000_000.0
     return found.groupBy(F.col("p.airport").alias("airport")).agg(
         F.count(F.lit(1)).alias("connections"),
         F.count_distinct("locator").alias("records"),
-        F.avg(gap).alias("avg_gap_minutes"),
+        F.avg(gap_minutes(F.col("p"))).alias("avg_gap_minutes"),
     )
 
 
