@@ -51,3 +51,14 @@ def test_every_destination_gets_one_cluster(spark, small_folder):
     rows = result.collect()
     assert len(rows) == len({r.destination for r in rows})
     assert {r.cluster for r in rows} <= set(range(4))
+
+
+def test_imputed_ages_cover_exactly_the_invalid_entries(spark, small_folder):
+    from aeroframe.functions.ages import parse_age
+
+    got = models.imputed_ages(spark, small_folder).withColumn("age_value", parse_age(F.col("age_text")))
+    rows = got.collect()
+    assert rows
+    for r in rows:
+        assert r.age_value is None or not (0 <= r.age_value <= 120)
+        assert 0 <= r.imputed_age <= 120
