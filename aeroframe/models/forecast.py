@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from aeroframe.operators.filters import CONFIRMED
 from aeroframe.operators.flatten import flatten_bookings
+from aeroframe.session import checkpointed
 
 # Weeks of history the level is taken over, and weeks forecast. Over the
 # last weeks held out, the 8-week mean beat the last week, shorter and longer
@@ -58,7 +59,7 @@ def forecast_from(history: DataFrame, last_week, fit_weeks: int = FIT_WEEKS, hor
 
 def demand_forecast(envelopes: DataFrame, fit_weeks: int = FIT_WEEKS, horizon: int = HORIZON_WEEKS) -> DataFrame:
     """Forecast weekly distinct passengers per destination for the weeks after the last full week."""
-    weekly = weekly_demand(envelopes).checkpoint()
+    weekly = checkpointed(weekly_demand(envelopes))
     last_week = weekly.agg(F.max("week_start")).scalar()
     # The last week may be incomplete; the fit ends one week before it.
     complete_end = F.date_sub(last_week, 7)
@@ -67,7 +68,7 @@ def demand_forecast(envelopes: DataFrame, fit_weeks: int = FIT_WEEKS, horizon: i
 
 def backtest(envelopes: DataFrame, fit_weeks: int = FIT_WEEKS, horizon: int = HORIZON_WEEKS) -> DataFrame:
     """One row: mean absolute error of the forecast and of repeating the last week, on held-out weeks."""
-    weekly = weekly_demand(envelopes).checkpoint()
+    weekly = checkpointed(weekly_demand(envelopes))
     last_week = weekly.agg(F.max("week_start")).scalar()
     cut = F.date_sub(last_week, 7 * (horizon + 1))
     train = weekly.where(F.col("week_start") <= cut)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeroframe.operators.joins import MAX_BROADCAST_ROWS
+from aeroframe.session import work_root
 
 # Damping factor of PageRank.
 DAMPING = 0.85
@@ -19,6 +20,7 @@ DAMPING = 0.85
 
 def _materialise(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint; the rows are cached first so they are computed once."""
+    work_root(df.sparkSession)
     cached = df.persist()
     saved = cached.checkpoint(eager=True)
     cached.unpersist()

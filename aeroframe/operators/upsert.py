@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from aeroframe.session import checkpointed
 
 
 def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
@@ -25,7 +26,7 @@ def append_new_lines(spark: SparkSession, lines: DataFrame, path: str, key: str
     """
     stored = read_if_exists(spark, path, lines.schema)
     fresh = lines if stored is None else lines.join(stored.select(key), key, "left_anti")
-    fresh = fresh.checkpoint()
+    fresh = checkpointed(fresh)
     fresh.write.mode("append").parquet(path)
     return fresh.count()
 
@@ -46,6 +47,6 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, state_path: str, key:
             F.max_by(F.struct(*updates.columns), F.struct(F.col(version), F.col("_stored"))).alias("_row")
         )
         merged = best.select("_row.*")
-    merged = merged.checkpoint()
+    merged = checkpointed(merged)
     merged.write.mode("overwrite").parquet(state_path)
     return merged

@@ -16,6 +16,7 @@ from aeroframe.plans.destination_report import DEFAULT_END, DEFAULT_START, repor
 from aeroframe.sources.files import write_report_csv, write_table
 from aeroframe.sources.lines import feed_envelopes
 from aeroframe.sources.tables import read_booking_events, read_booking_feed
+from aeroframe.session import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -82,7 +83,7 @@ def land_feed(spark: SparkSession, feed_path: str, events_path: str, quarantine_
     events = read_booking_events(spark, events_path)
     fresh = ops.new_envelopes(feed_envelopes(lines, keep=["line_id", "arrived_at"]), events)
     # Materialise before appending: the anti-join reads the table being appended to.
-    staged = fresh.select("timestamp", "event").checkpoint()
+    staged = checkpointed(fresh.select("timestamp", "event"))
     staged.write.mode("append").parquet(events_path)
     return staged.count()
 

@@ -66,6 +66,12 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+def checkpointed(df):
+    """``df.checkpoint()`` into the session's shared checkpoint folder (set from the session first)."""
+    work_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def job_folder(root: str, name: str) -> str:
     """A fresh sub-folder name under ``root`` for one run of one job."""
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
