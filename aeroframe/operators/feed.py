@@ -118,13 +118,16 @@ def arrival_lateness(lines: DataFrame, late_after_seconds: int = 3600) -> DataFr
     """Per UTC arrival day: lines, lines with an event time, late lines and the largest delay in seconds."""
     parsed = parse_lines(lines, keep=["arrived_at"])
     event_time = F.when(~F.col("is_corrupt"), parse_event_time(F.col("timestamp")))
-    delay = F.floor((F.unix_micros("arrived_at") - F.unix_micros(event_time)) / 1_000_000)
-    timed = event_time.isNotNull()
-    return parsed.groupBy(F.to_date("arrived_at").alias("arrival_day")).agg(
+    delays = parsed.select(
+        F.to_date("arrived_at").alias("arrival_day"),
+        (F.unix_micros("arrived_at") - F.unix_micros(event_time)).alias("delay_micros"),
+    )
+    timed = F.col("delay_micros").isNotNull()
+    return delays.groupBy("arrival_day").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(timed).alias("timed_lines"),
-        F.count_if(timed & (F.unix_micros("arrived_at") - F.unix_micros(event_time) > late_after_seconds * 1_000_000)).alias("late_lines"),
-        F.max(delay).cast("long").alias("max_delay_seconds"),
+        F.count_if(timed & (F.col("delay_micros") > late_after_seconds * 1_000_000)).alias("late_lines"),
+        F.max(F.floor(F.col("delay_micros") / 1_000_000)).cast("long").alias("max_delay_seconds"),
     )
 
 

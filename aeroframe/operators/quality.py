@@ -34,8 +34,9 @@ def age_stats(events: DataFrame) -> DataFrame:
     tr = "event.DataElement.travelrecord"
     n_products = F.coalesce(F.size(F.col(f"{tr}.productsList.bookingStatus")), F.lit(0)).cast("long")
     entries = events.select(n_products.alias("n_products"), F.explode(F.col(f"{tr}.passengersList.age")).alias("age"))
-    entries = entries.where(F.col("n_products") > 0)
-    return entries.agg(*_age_stats(parse_age(F.col("age")), F.col("n_products")))
+    # Parse once per entry; the aggregates below use the parsed value several times.
+    entries = entries.where(F.col("n_products") > 0).select("n_products", parse_age(F.col("age")).alias("age_value"))
+    return entries.agg(*_age_stats(F.col("age_value"), F.col("n_products")))
 
 
 def flat_age_stats(flat: DataFrame, age_col: str = "passenger_age") -> DataFrame:
