@@ -40,3 +40,21 @@ def test_selection_filters_products_before_the_passenger_fan_out(spark, small_fo
     passenger_explode = plan.index("explode(")
     status_filter = plan.index("CONFIRMED")
     assert status_filter > passenger_explode
+
+
+def test_report_scans_read_only_used_leaves(spark, small_folder):
+    import re
+
+    previous = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        df = destination_report(spark, small_folder)
+        df.collect()
+        schemas = re.findall(r"ReadSchema: (struct<[^\n]*)", _plan(df))
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", previous)
+    events_schemas = [s for s in schemas if "travelrecord" in s]
+    assert events_schemas
+    for schema in events_schemas:
+        for unused in ("crid", "weight", "tattoo", "aircraftType", "bookingClass", "transportClass", "marketingAirline", "arrivalDate"):
+            assert unused not in schema, (unused, schema)
