@@ -237,6 +237,11 @@ def all_sessions(spark: SparkSession, root: str) -> DataFrame:
     return read_bucketed(spark, os.path.join(root, "sessions"), SESSION_SCHEMA).drop("bucket")
 
 
+def closed_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """The sessions emitted as closed so far: no line can still land inside them."""
+    return read_bucketed(spark, os.path.join(root, "closed"), SESSION_SCHEMA).drop("bucket")
+
+
 # Lines may land up to 45 days after their event time.
 DEFAULT_LATENESS_MICROS = 46 * 24 * 3600 * 1_000_000
 

@@ -103,3 +103,14 @@ def test_session_stream(spark, staged, small_folder):
     out, ckpt = os.path.join(root, "out"), os.path.join(root, "ckpt")
     got = _run_in_two_stops(parts, landing, lambda: state.run_sessions(spark, landing, out, ckpt, max_files_per_trigger=1))
     assert_same(got.collect(), duck(small_folder, reference_sql("aeroframe.plans", "record_activity_sessions")))
+
+
+def test_closed_sessions_are_final_sessions(spark, staged):
+    parts, landing, root = staged
+    out, ckpt = os.path.join(root, "out"), os.path.join(root, "ckpt")
+    everything = _run_in_two_stops(parts, landing, lambda: state.run_sessions(spark, landing, out, ckpt, max_files_per_trigger=1))
+    closed = state.closed_sessions(spark, out)
+    assert closed.subtract(everything).count() == 0
+    latest = everything.agg({"session_end": "max"}).first()[0]
+    for row in closed.collect():
+        assert (latest - row.session_end).days >= 45
