@@ -76,11 +76,12 @@ def timestamp_parse_failures(events: DataFrame) -> DataFrame:
     """
     ts = F.col("timestamp")
     created = F.col(f"{TR}.creationDate")
-    departures = F.transform(F.col(f"{TR}.productsList"), lambda p: p.getField("flight").getField("departureDate"))
-    arrivals = F.transform(F.col(f"{TR}.productsList"), lambda p: p.getField("flight").getField("arrivalDate"))
+    # Leaf arrays: one value per product entry, NULL where the flight is NULL.
+    departures = F.col(f"{TR}.productsList.flight.departureDate")
+    arrivals = F.col(f"{TR}.productsList.flight.arrivalDate")
     dep_nulls, dep_bad = _failures(departures, parse_record_time)
     arr_nulls, arr_bad = _failures(arrivals, parse_record_time)
-    n_products = F.coalesce(F.size(F.col(f"{TR}.productsList")), F.lit(0))
+    n_products = F.coalesce(F.size(departures), F.lit(0))
     n_products = F.greatest(n_products, F.lit(0))
 
     def total(c: Column) -> Column:
@@ -112,9 +113,8 @@ def timestamp_parse_failures(events: DataFrame) -> DataFrame:
 def unknown_destinations(events: DataFrame, airports: DataFrame) -> DataFrame:
     """Destination codes that match no airport ``iata`` exactly, with flights and records carrying them."""
     codes = checked_broadcast(airports.where(F.col("iata").isNotNull()).select(F.col("iata").alias("destination")).distinct())
-    entries = events.select(
-        F.col(f"{TR}.recordLocator").alias("locator"),
-        F.explode(F.col(f"{TR}.productsList.flight.destinationAirport")).alias("destination"),
+    entries = explode_leaves(
+        events, f"{TR}.productsList", {"destination": "flight.destinationAirport"}, {"locator": F.col(f"{TR}.recordLocator")}
     ).where(F.col("destination").isNotNull())
     return (
         entries.join(codes, "destination", "left_anti")

@@ -10,6 +10,7 @@ from aeroframe.functions.text import normalise_code
 from aeroframe.functions.times import parse_event_time, parse_record_time
 from aeroframe.operators.filters import CONFIRMED
 from aeroframe.operators.flatten import explode_leaves, flatten_bookings
+from aeroframe.session import checkpointed
 
 TR = schemas.TRAVEL_RECORD_PATH
 
@@ -253,6 +254,9 @@ def daily_booking_volume(events: DataFrame) -> DataFrame:
         F.sum(n_products).cast("long").alias("flights"),
         F.sum(n_confirmed).cast("long").alias("confirmed_flights"),
     )
+    # The daily table is small (one row per day); saving it once lets the
+    # trailing sums reuse it instead of reading the envelopes a second time.
+    daily = checkpointed(daily)
     spread = daily.where(F.col("day").isNotNull()).select(
         F.explode(F.transform(F.sequence(F.lit(0), F.lit(6)), lambda k: F.date_add(F.col("day"), k))).alias("day"),
         "envelopes",
