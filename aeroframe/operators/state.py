@@ -39,6 +39,7 @@ def numbered_envelopes(events: DataFrame, keep: list[str] | None = None) -> Data
 
 
 def list_size(col: Column) -> Column:
+    """Number of entries of an array; a NULL array counts 0."""
     return F.greatest(F.coalesce(F.size(col), F.lit(0)), F.lit(0))
 
 

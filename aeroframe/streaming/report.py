@@ -135,6 +135,7 @@ def combine(groups: DataFrame, counts: DataFrame, global_part: DataFrame) -> Dat
 
 
 def _group_bucket():
+    """Bucket of a report group, so a group's passenger pairs always land in the same bucket."""
     return bucket_of(*KEYS)
 
 
