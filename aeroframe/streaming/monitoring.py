@@ -35,7 +35,7 @@ def timed_lines(lines: DataFrame) -> DataFrame:
 
 
 def hourly_batch(lines: DataFrame, batch_id: int, root: str) -> None:
-    """Store this batch's per-hour counts and its late lines."""
+    """Store this batch's per-hour counts and its late lines, then publish the current hourly table."""
     timed = timed_lines(lines).persist()
     try:
         hours = timed.groupBy(F.window("event_time", "1 hour").alias("w")).agg(
@@ -45,6 +45,8 @@ def hourly_batch(lines: DataFrame, batch_id: int, root: str) -> None:
         write_batch(timed.where("late").select(*lines.columns, "event_time"), os.path.join(root, "late"), batch_id)
     finally:
         timed.unpersist()
+    # Publish the current table: one row per event hour seen so far.
+    hourly_counts(lines.sparkSession, root).write.mode("overwrite").parquet(os.path.join(root, "hourly"))
 
 
 def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
