@@ -10,8 +10,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aeroframe.llm import bpe, token_counts, token_files
+from aeroframe.llm import bpe, byte_repeats, simhash, token_counts, token_files, top_k, word_repeats
 from aeroframe.session import job_folder, work_root
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -43,3 +44,26 @@ def token_file_documents(spark: SparkSession, folder: str, tokenizers: str | Non
 def line_token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Tokens of every line of every document, as parts of the whole text's encoding."""
     return token_counts.section_token_counts(_table(spark, folder, "documents"), tokenizer_file(BYTE_RANKS, tokenizers))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that a smaller document has."""
+    return byte_repeats.remove_repeats(_table(spark, folder, "documents"), digest=True)
+
+
+def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 13-word passages that a smaller document has."""
+    return word_repeats.remove_repeated_words(_table(spark, folder, "documents")).drop("kept")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint and group of near duplicates."""
+    return simhash.near_duplicates(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others, by integer inner product."""
+    embeddings = _table(spark, folder, "embeddings")
+    finite = F.forall("embedding", lambda x: ~F.isnan(x) & (F.abs(x) < float("inf")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    return top_k.exact_top_k(embeddings.where(finite).select("vec_id", whole.alias("vector")), F.col("vec_id") % 50 == 0, 5)
