@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeroframe.llm import bpe, byte_repeats, simhash, token_counts, token_files, top_k, word_repeats
+from aeroframe.llm import bpe, byte_repeats, decontaminate, language, quality, simhash, token_counts, token_files, top_k, word_repeats
 from aeroframe.session import job_folder, work_root
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -67,3 +67,22 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     finite = F.forall("embedding", lambda x: ~F.isnan(x) & (F.abs(x) < float("inf")))
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
     return top_k.exact_top_k(embeddings.where(finite).select("vec_id", whole.alias("vector")), F.col("vec_id") % 50 == 0, 5)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold an item of the benchmark."""
+    return decontaminate.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them (``held_out`` marks the others)."""
+    documents = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = language.learn_languages(documents.where(~held_out))
+    return language.predict_languages(documents.select("doc_id", "text"), model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, with its source as host and the source's language editions as paths."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text", F.col("source").alias("host"), F.col("lang").alias("path"))
+    return quality.score_quality(documents, _table(spark, folder, "labels"))
