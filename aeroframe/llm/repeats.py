@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeroframe.llm.ragged import as_bytes, merge, offsets_of, positions
+from aeroframe.llm.ragged import as_bytes, chunks, merge, offsets_of, positions
 from aeroframe.llm.storage import shuffle_partitions
 
 MULTIPLIER = 0x9E3779B97F4A7C15
@@ -33,6 +33,8 @@ SPANS = "doc_id long, spans array<long>"
 # Buckets per shuffle partition: several small ones even out the sizes of partitions.
 BUCKETS = 8
 COMPARED = 1 << 22
+# Bytes of text whose strings are combined and sent at once.
+SENT = 1 << 23
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -176,16 +178,17 @@ def deal(docs: DataFrame, strings_of: Callable, width: int) -> DataFrame:
             order = np.argsort(batch.column(0).to_numpy(zero_copy_only=False), kind="stable")
             ids = batch.column(0).to_numpy(zero_copy_only=False)[order]
             data, offsets = as_bytes(batch.column(1).take(pa.array(order)))
-            parts, buckets, texts, size = [], [], [], 0
-            for row, text, strings, dealt in strings_of(data, offsets):
-                strings.docs, strings.starts = ids[row + strings.docs], strings.starts + size
-                parts.append(strings)
-                buckets.append(dealt)
-                texts.append(text)
-                size += len(text)
-            rows = list(_rows(joined(parts), np.concatenate(buckets), np.concatenate(texts), width)) if parts else []
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
+            for a, b in chunks(offsets, SENT):
+                parts, buckets, texts, size = [], [], [], 0
+                for row, text, strings, dealt in strings_of(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]):
+                    strings.docs, strings.starts = ids[a + row + strings.docs], strings.starts + size
+                    parts.append(strings)
+                    buckets.append(dealt)
+                    texts.append(text)
+                    size += len(text)
+                rows = list(_rows(joined(parts), np.concatenate(buckets), np.concatenate(texts), width))
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
     return docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text").mapInArrow(run, DEALT)
 
