@@ -24,6 +24,8 @@ from aeroframe.llm.words import BYTE_OF, WordCodes, WordSplitter
 WORD_END = "</w>"
 # Characters of text encoded at once, which bounds the trie.
 CHUNK_CHARS = 1_000_000
+# Token pairs whose compatibility a task remembers before it starts afresh.
+MAX_PAIRS = 1_000_000
 END = None
 
 
@@ -84,6 +86,8 @@ class Merges:
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """The ids of each word. A word's final character may only be part of a token that ends words."""
+        if len(self.known) > MAX_PAIRS:
+            self.known.clear()
         trie: dict = {}
         for number, word in enumerate(words):
             node = trie
