@@ -29,6 +29,7 @@ FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in code
 UNKNOWN = "und"
 # Labelled texts of each language that the classifiers learn from, at most.
 TRAINING_TEXTS = 600
+SLICES = 64
 SIZE = 1 << 12
 # Texts turned into features at once.
 ROWS = 512
@@ -119,9 +120,13 @@ class LanguageModel:
 
 def learn_languages(labelled: DataFrame, per_language: int = TRAINING_TEXTS) -> LanguageModel | None:
     """Fit the classifiers on at most ``per_language`` texts of each value of ``lang``; None if there are no labelled texts."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull())
-    chosen = usable.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
+    chosen = usable.select("doc_id", "lang", F.pmod(F.xxhash64("doc_id"), F.lit(SLICES)).alias("slice"))
+    # A frequent language is first cut down slice by slice, so no task gathers it whole.
+    for keys in (["lang", "slice"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= per_language)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
