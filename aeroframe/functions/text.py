@@ -36,4 +36,4 @@ def is_missing_text(text: Column | str) -> Column:
 def envelope_number(text: Column | str) -> Column:
     """The envelope number text as a whole number; NULL when it is not an integer."""
     text = _col(text)
-    return F.when(text.rlike(r"^[+-]?\d{1,18}$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^[+-]?\d+$"), text.try_cast("bigint"))

@@ -16,9 +16,7 @@ from aeroframe.operators.filters import CONFIRMED
 from aeroframe.operators.flatten import flatten_bookings
 from aeroframe.session import checkpointed
 
-# Weeks of history the level is taken over, and weeks forecast. Over the
-# last weeks held out, the 8-week mean beat the last week, shorter and longer
-# means, and a 12-week linear trend.
+# Weeks of history the level is taken over (two months), and weeks forecast.
 FIT_WEEKS = 8
 HORIZON_WEEKS = 4
 
@@ -40,15 +38,16 @@ def weekly_demand(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def forecast_from(history: DataFrame, last_week, fit_weeks: int = FIT_WEEKS, horizon: int = HORIZON_WEEKS) -> DataFrame:
+def forecast_from(history: DataFrame, fit_end, last_week, fit_weeks: int = FIT_WEEKS, horizon: int = HORIZON_WEEKS) -> DataFrame:
     """Forecast rows ``destination``, ``week_start``, ``forecast_passengers`` for the weeks after ``last_week``.
 
-    The level is the destination's mean weekly demand over its last
-    ``fit_weeks`` weeks, weeks without bookings counting as zero.
+    Every destination of ``history`` is forecast. The level is its mean weekly
+    demand over the ``fit_weeks`` weeks up to ``fit_end``, weeks without
+    bookings counting as zero.
     """
-    t = F.datediff(F.col("week_start"), F.lit(last_week)) / 7
-    recent = history.where((t > -fit_weeks) & (t <= 0))
-    levels = recent.groupBy("destination").agg((F.sum("passengers") / float(fit_weeks)).alias("level"))
+    t = F.datediff(F.col("week_start"), F.lit(fit_end)) / 7
+    recent = F.when((t > -fit_weeks) & (t <= 0), F.col("passengers")).otherwise(0)
+    levels = history.groupBy("destination").agg((F.sum(recent) / float(fit_weeks)).alias("level"))
     ahead = levels.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
     return ahead.select(
         "destination",
@@ -58,12 +57,11 @@ def forecast_from(history: DataFrame, last_week, fit_weeks: int = FIT_WEEKS, hor
 
 
 def demand_forecast(envelopes: DataFrame, fit_weeks: int = FIT_WEEKS, horizon: int = HORIZON_WEEKS) -> DataFrame:
-    """Forecast weekly distinct passengers per destination for the weeks after the last full week."""
+    """Forecast weekly distinct passengers of every destination for the weeks after the data."""
     weekly = checkpointed(weekly_demand(envelopes))
     last_week = weekly.agg(F.max("week_start")).scalar()
     # The last week may be incomplete; the fit ends one week before it.
-    complete_end = F.date_sub(last_week, 7)
-    return forecast_from(weekly.where(F.col("week_start") <= complete_end), complete_end, fit_weeks, horizon)
+    return forecast_from(weekly, F.date_sub(last_week, 7), last_week, fit_weeks, horizon)
 
 
 def backtest(envelopes: DataFrame, fit_weeks: int = FIT_WEEKS, horizon: int = HORIZON_WEEKS) -> DataFrame:
@@ -73,7 +71,7 @@ def backtest(envelopes: DataFrame, fit_weeks: int = FIT_WEEKS, horizon: int = HO
     cut = F.date_sub(last_week, 7 * (horizon + 1))
     train = weekly.where(F.col("week_start") <= cut)
     actual = weekly.where((F.col("week_start") > cut) & (F.col("week_start") < last_week))
-    predicted = forecast_from(train, cut, fit_weeks, horizon)
+    predicted = forecast_from(train, cut, cut, fit_weeks, horizon)
     naive = train.where(F.col("week_start") == cut).select("destination", F.col("passengers").alias("naive"))
     joined = predicted.join(actual, ["destination", "week_start"], "left").join(naive, "destination", "left").fillna(0, ["passengers", "naive"])
     return joined.agg(

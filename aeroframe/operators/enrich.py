@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from aeroframe import schemas
 from aeroframe.functions.ages import parse_number
 from aeroframe.functions.calendar import departure_season, departure_weekday
-from aeroframe.operators.joins import checked_broadcast
 
 
 def airport_countries(airports: DataFrame) -> DataFrame:
@@ -22,7 +21,7 @@ def join_destination_country(rows: DataFrame, airports: DataFrame, dest_col: str
     No match gives a NULL country; a code shared by several airports repeats
     the row, once per airport.
     """
-    dim = checked_broadcast(airport_countries(airports))
+    dim = airport_countries(airports)
     return rows.join(dim, rows[dest_col] == dim["iata"], "left").drop("iata")
 
 
@@ -60,7 +59,7 @@ def with_local_calendar(rows: DataFrame, airports: DataFrame, departure_col: str
     Daylight saving is ignored: local time is UTC plus the origin's fixed
     offset, or UTC when the origin has no usable offset.
     """
-    offsets = checked_broadcast(origin_offsets(airports))
+    offsets = origin_offsets(airports)
     joined = rows.join(offsets, rows["product_origin_airport"] == offsets["_origin"], "left").drop("_origin")
     shift = F.round(F.coalesce(F.col("utc_offset_hours"), F.lit(0.0)) * 3_600_000_000).cast("long")
     local = F.timestamp_micros(F.unix_micros(F.col(departure_col)) + shift)

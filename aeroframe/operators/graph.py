@@ -8,14 +8,19 @@ lets a lost executor recompute from the last round instead of the start.
 
 from __future__ import annotations
 
+import math
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeroframe.operators.joins import MAX_BROADCAST_ROWS
 from aeroframe.session import work_root
 
 # Damping factor of PageRank.
 DAMPING = 0.85
+# Largest rank table sent to every task, and what a row of it takes at most.
+MAX_BROADCAST_BYTES = 64 << 20
+ROW_BYTES = 100
 
 
 def _materialise(df: DataFrame) -> DataFrame:
@@ -27,14 +32,7 @@ def _materialise(df: DataFrame) -> DataFrame:
     return saved
 
 
-def weighted_pagerank(
-    edges: DataFrame,
-    damping: float = DAMPING,
-    tolerance: float = 1e-9,
-    max_rounds: int = 400,
-    rounds_per_check: int = 10,
-    max_broadcast_nodes: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
+def weighted_pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-9, rounds_per_job: int = 10) -> DataFrame:
     """PageRank over weighted directed edges ``src``, ``dst``, ``w``.
 
     Rank flows along out-edges in proportion to their weight; the rank of
@@ -44,14 +42,11 @@ def weighted_pagerank(
     the nodes without out-edges, so a round needs no global total: the result
     is normalised once at the end.
 
-    The transition table is hash-partitioned by target node and cached; each
-    round broadcasts the rank vector (one row per node, counted before it is
-    broadcast) and sums inflow per target without a shuffle. Rounds are
-    chained lazily ``rounds_per_check`` at a time, run as one job, and
-    checkpointed, which cuts the lineage before the convergence check.
-    Returns ``node``, ``rank``.
+    Every round shrinks the distance to the solution by ``damping``, so the
+    number of rounds follows from ``tolerance``. They are chained lazily
+    ``rounds_per_job`` at a time, run as one job and checkpointed. Returns
+    ``node``, ``rank``.
     """
-    spark = edges.sparkSession
     edges = edges.groupBy("src", "dst").agg(F.sum("w").alias("w"))
     nodes = _materialise(edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct())
     n = nodes.count()
@@ -61,28 +56,24 @@ def weighted_pagerank(
     moves = edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
     # A zero self-move per node makes every node a target, so each round is one grouped sum.
     stays = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p"))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     transitions = _materialise(moves.unionByName(stays).repartition(partitions, "dst"))
-    spread = F.broadcast if n <= max_broadcast_nodes else (lambda df: df)
+    # Spark cannot estimate the size of checkpointed ranks; a name and a number take under a hundred bytes.
+    spread = F.broadcast if n * ROW_BYTES <= MAX_BROADCAST_BYTES else (lambda df: df)
     teleport = (1.0 - damping) / n
     x = _materialise(nodes.select("node", F.lit(1.0 / n).alias("x")))
-    done = 0
-    while done < max_rounds:
-        checkpointed = x
-        for _ in range(rounds_per_check):
+    rounds = math.ceil(math.log(tolerance / 2) / math.log(damping))
+    for done in range(0, rounds, rounds_per_job):
+        for _ in range(min(rounds_per_job, rounds - done)):
             x = transitions.join(spread(x.withColumnRenamed("node", "src")), "src").groupBy(F.col("dst").alias("node")).agg(
                 (teleport + damping * F.sum(F.col("x") * F.col("p"))).alias("x")
             )
-        done += rounds_per_check
         x = _materialise(x)
-        change = x.join(checkpointed.withColumnRenamed("x", "old"), "node").agg(F.sum(F.abs(F.col("x") - F.col("old")))).first()[0]
-        if change is not None and change < tolerance:
-            break
     total = x.agg(F.sum("x")).scalar()
     return x.select("node", (F.col("x") / total).alias("rank"))
 
 
-def hop_distances(edges: DataFrame, source: str, max_rounds: int = 10_000) -> DataFrame:
+def hop_distances(edges: DataFrame, source: str) -> DataFrame:
     """Fewest directed hops from ``source`` to every reachable node (breadth-first, one join per level)."""
     links = _materialise(edges.select("src", "dst").distinct())
     present = links.where((F.col("src") == source) | (F.col("dst") == source)).limit(1).count() > 0
@@ -91,7 +82,7 @@ def hop_distances(edges: DataFrame, source: str, max_rounds: int = 10_000) -> Da
         return spark.createDataFrame([], "airport string, hops int")
     visited = _materialise(spark.range(1).select(F.lit(source).alias("airport"), F.lit(0).alias("hops")))
     frontier = visited
-    for level in range(1, max_rounds + 1):
+    for level in count(1):
         reached = frontier.join(links, frontier["airport"] == links["src"]).select(F.col("dst").alias("airport")).distinct()
         fresh = _materialise(reached.join(visited, "airport", "left_anti").withColumn("hops", F.lit(level)))
         if fresh.isEmpty():
@@ -101,7 +92,7 @@ def hop_distances(edges: DataFrame, source: str, max_rounds: int = 10_000) -> Da
     return visited
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node ``id`` with the smallest id of its connected component.
 
     Undirected ``src``-``dst`` edges. Each round moves every node's label to
@@ -113,7 +104,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = _materialise(both.where(F.col("src") != F.col("dst")).distinct())
     labels = _materialise(nodes.select(F.col("id"), F.col("id").alias("label")).distinct())
-    for _ in range(max_rounds):
+    while True:
         offered = (
             both.join(labels.withColumnRenamed("id", "src"), "src")
             .groupBy(F.col("dst").alias("id"))
@@ -129,5 +120,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped
         if changed == 0:
-            break
-    return labels
+            return labels

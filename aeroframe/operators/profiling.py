@@ -10,7 +10,6 @@ from aeroframe.functions.ages import age_class, out_of_range, parse_age, parse_n
 from aeroframe.functions.text import NULL_MARKER, is_missing_text, strip_space
 from aeroframe.functions.times import parse_event_time, parse_record_time
 from aeroframe.operators.flatten import explode_leaves
-from aeroframe.operators.joins import checked_broadcast
 
 TR = schemas.TRAVEL_RECORD_PATH
 
@@ -112,7 +111,7 @@ def timestamp_parse_failures(events: DataFrame) -> DataFrame:
 
 def unknown_destinations(events: DataFrame, airports: DataFrame) -> DataFrame:
     """Destination codes that match no airport ``iata`` exactly, with flights and records carrying them."""
-    codes = checked_broadcast(airports.where(F.col("iata").isNotNull()).select(F.col("iata").alias("destination")).distinct())
+    codes = airports.where(F.col("iata").isNotNull()).select(F.col("iata").alias("destination")).distinct()
     entries = explode_leaves(
         events, f"{TR}.productsList", {"destination": "flight.destinationAirport"}, {"locator": F.col(f"{TR}.recordLocator")}
     ).where(F.col("destination").isNotNull())
@@ -227,7 +226,7 @@ def airport_quality(airports: DataFrame) -> DataFrame:
         ),
         F.when(is_missing_text(F.col("timezone")) | is_missing_text(F.col("tz_database_time_zone")), F.lit("timezone_missing")),
     )
-    flagged = airports.join(checked_broadcast(shared), "iata", "left").select(
+    flagged = airports.join(shared, "iata", "left").select(
         "airport_id", "iata", F.filter(issues, lambda x: x.isNotNull()).alias("issues")
     )
     return flagged.where(F.size("issues") > 0)

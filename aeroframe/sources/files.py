@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from aeroframe import schemas
@@ -39,7 +39,12 @@ def read_airports_csv(spark: SparkSession, path: str, **options: str) -> DataFra
 
 def write_report_csv(report: DataFrame, path: str) -> None:
     """Write a report as CSV part files with a header row, replacing the folder (the job's stated output)."""
-    report.write.mode("overwrite").option("header", "true").csv(path)
+    keep_spaces(report.write).mode("overwrite").option("header", "true").csv(path)
+
+
+def keep_spaces(writer: DataFrameWriter) -> DataFrameWriter:
+    """CSV output that keeps spaces around values, which the writer otherwise cuts off."""
+    return writer.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:

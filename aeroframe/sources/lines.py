@@ -28,31 +28,31 @@ def parse_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | None
     Returns the ``keep`` columns, ``timestamp``, ``event`` and ``is_corrupt``.
     """
     keep = list(keep or [])
-    parsed = F.from_json(F.col(line_col), schemas.BOOKING_EVENT_WITH_CORRUPT, JSON_OPTIONS)
-    return lines.select(*keep, F.col(line_col), parsed.alias("_parsed")).select(
-        *keep,
-        F.col("_parsed.timestamp").alias("timestamp"),
-        F.col("_parsed.event").alias("event"),
-        (~_is_object(F.col(line_col), F.col("_parsed"))).alias("is_corrupt"),
-    )
+    line = F.col(line_col)
+    parsed = F.from_json(_quote_numbers(line), schemas.BOOKING_EVENT_WITH_CORRUPT, JSON_OPTIONS)
+    row = F.struct(parsed.getField("timestamp").alias("timestamp"), parsed.getField("event").alias("event"), (~is_json_object(line)).alias("is_corrupt"))
+    # A generator keeps filters on the result above the parse, which would otherwise be repeated in them.
+    return lines.select(*keep, F.inline(F.array(row)))
 
 
-# Any JSON object parses into this schema-free shape; other text does not.
-_ANY_OBJECT = T.MapType(T.StringType(), T.StringType())
+# A line is an object if, as the only element of a list, it parses into this schema-free shape.
+_OBJECTS = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
+# A bare number that the parser would rewrite: one with a fraction or an exponent, or a negative zero.
+_REWRITTEN = r"[:\[,]\s*-?(?:[0-9]+[.eE]|0)"
+# What precedes a bare number since the last one (quoted text is skipped whole), and the number.
+_NUMBER = r'\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
 
 
-def _is_object(line: Column, parsed: Column) -> Column:
-    # A value of an unexpected type (a word where a list belongs) also fills
-    # the corrupt-record column, while the rest of the object is kept. Only
-    # for such flagged lines is the text checked again, schema-free.
-    clean = parsed.isNotNull() & parsed.getField(schemas.CORRUPT_COLUMN).isNull()
-    return F.when(clean, F.lit(True)).otherwise(F.from_json(line, _ANY_OBJECT, JSON_OPTIONS).isNotNull())
+def _quote_numbers(line: Column) -> Column:
+    """Bare JSON numbers as text, so that ``34.50`` stays ``34.50``."""
+    return F.when(line.rlike(_REWRITTEN), F.regexp_replace(line, _NUMBER, '$1"$2"')).otherwise(line)
 
 
 def is_json_object(line: Column | str) -> Column:
-    """True when the text is a single JSON object."""
+    """True when the text is a single JSON object with nothing after it."""
     line = F.col(line) if isinstance(line, str) else line
-    return F.from_json(line, _ANY_OBJECT, JSON_OPTIONS).isNotNull()
+    found = F.from_json(F.concat(F.lit("["), line, F.lit("]")), _OBJECTS, JSON_OPTIONS)
+    return F.coalesce((F.size(found) == 1) & found[0].isNotNull(), F.lit(False))
 
 
 def feed_envelopes(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:

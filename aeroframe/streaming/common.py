@@ -9,7 +9,6 @@ of adding them twice.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,16 +22,15 @@ from aeroframe.operators.upsert import read_if_exists
 def feed_stream(spark: SparkSession, feed_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landing lines as a stream.
 
-    ``feed_path`` is a folder of Parquet files, or one file, whose folder is
-    then watched for files of that name only.
+    ``feed_path`` is a folder of Parquet files or one file, on any file system
+    that Spark reads. A stream takes a single file only as a glob, so the last
+    character of the path is written as one.
     """
     reader = spark.readStream.schema(schemas.BOOKING_FEED)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if feed_path.endswith(".parquet") and not os.path.isdir(feed_path):
-        reader = reader.option("pathGlobFilter", os.path.basename(feed_path))
-        feed_path = os.path.dirname(feed_path)
-    return reader.parquet(feed_path)
+    feed_path = feed_path.rstrip("/")
+    return reader.parquet(f"{feed_path[:-1]}[{feed_path[-1]}]")
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:

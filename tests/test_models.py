@@ -9,7 +9,7 @@ from aeroframe.models import age, cancellation, clustering
 from aeroframe.models.common import is_test_record
 from aeroframe.plans import inputs, models
 from aeroframe.plans.destination_report import enrich_departures_table
-from conftest import data_dir
+from table_folders import data_dir
 
 
 @pytest.fixture(scope="module")
