@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text handled at once; the arrays derived from them hold eight bytes per byte of text.
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 
 
 def as_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

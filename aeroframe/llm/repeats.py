@@ -32,9 +32,9 @@ DEALT = "bucket int, docs binary, items binary, windows binary, lengths binary,
 SPANS = "doc_id long, spans array<long>"
 # Buckets per shuffle partition: several small ones even out the sizes of partitions.
 BUCKETS = 8
-COMPARED = 1 << 22
+COMPARED = 1 << 19
 # Bytes of text whose strings are combined and sent at once.
-SENT = 1 << 23
+SENT = 1 << 22
 
 
 def mix(x: np.ndarray) -> np.ndarray:
