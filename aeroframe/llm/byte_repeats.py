@@ -43,7 +43,7 @@ def anchored(data: np.ndarray, offsets: np.ndarray, width: int, splitters: np.nd
     anchor = min(ANCHOR, width)
     rows = np.repeat(np.arange(len(offsets) - 1), np.maximum(np.diff(offsets) - width + 1, 0))
     if not len(rows):
-        return Strings(*[np.zeros(0, np.int64)] * 6, *[np.zeros(0, np.uint64)] * 2), np.zeros(0, np.int64)
+        return Strings(*[np.zeros(0, np.int64)] * 6, np.zeros(0, np.uint64)), np.zeros(0, np.int64)
     prefixes, view = Prefixes(data), tokens(data)
     # The low bits hold the position, so the minimum tells where the leftmost of equal minimisers is.
     low = np.uint64(0xFFFF)
@@ -174,7 +174,10 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, *, digest: bool = False)
     goes at the same place from the other. Other columns are left alone. A text
     takes about thirty times its own size in memory while it is read.
     """
-    names = [c for c in docs.columns if c != "text"]
+    names = ["doc_id"] if digest else ["doc_id", "row"]
+    # Other columns travel as one, so their names cannot clash with those used here.
+    rest = [c for c in docs.columns if c != "text"]
+    texts = docs.select("doc_id", "text", *([] if digest else [F.struct(*rest).alias("row")]))
 
     def kept(data: bytes, spans: list[list[int]] | None) -> tuple[bytes, np.ndarray, np.ndarray]:
         starts, ends = covered(spans, len(data))
@@ -196,8 +199,8 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, *, digest: bool = False)
             text = pa.array(texts, pa.string(), mask=batch.column("no_text").to_numpy(zero_copy_only=False))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), text], [*names, "text"])
 
-    joined = with_spans(docs.select("doc_id", "text") if digest else docs, byte_spans(docs, width))
+    joined = with_spans(texts, byte_spans(docs, width))
     if digest:
         return joined.mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
-    clean = joined.mapInArrow(run, docs.select(*names, "text").schema).select(*docs.columns)
-    return clean.withColumn("n_chars", F.when(F.col("text").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType)) if "n_chars" in names else clean
+    clean = joined.mapInArrow(run, texts.select(*names, "text").schema).select("row.*", "text").select(*docs.columns)
+    return clean.withColumn("n_chars", F.when(F.col("text").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType)) if "n_chars" in rest else clean

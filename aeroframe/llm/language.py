@@ -154,8 +154,10 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame
     """``docs`` with the predicted language ``lang_pred`` and its ``score`` (0 to 1), from the whole ``text`` alone.
 
     A null text and one without a letter have the language ``und`` with score
-    0, as has every text if there is no model. All columns are kept.
+    0, as has every text if there is no model. All columns are kept, but for
+    earlier ones with these two names, which are replaced.
     """
+    docs = docs.drop("lang_pred", "score")
     names = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -124,7 +124,7 @@ def _shard_starts(chunks: DataFrame) -> DataFrame:
     return totals.select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
 
 
-def _documents(chunks: DataFrame, value: Callable[[np.ndarray], object], name: str, kind: str) -> DataFrame:
+def _documents(chunks: DataFrame, value: Callable[[np.ndarray], object], name: str, kind: str, to_arrow: pa.DataType) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor()
         for batch in batches:
@@ -136,7 +136,7 @@ def _documents(chunks: DataFrame, value: Callable[[np.ndarray], object], name: s
                     "doc_id": pa.array(row["doc_ids"], pa.int64()),
                     "start": pa.array(starts + row["start"] + row["first"], pa.int64()),
                     "n_tokens": pa.array(row["counts"], pa.int64()),
-                    name: [value(flat[a:b]) for a, b in zip(starts, ends, strict=True)],
+                    name: pa.array([value(flat[a:b]) for a, b in zip(starts, ends, strict=True)], to_arrow),
                 })
 
     return chunks.join(F.broadcast(_shard_starts(chunks.select("shard", "n_tokens"))), "shard").mapInArrow(run, f"doc_id long, start long, n_tokens long, {name} {kind}")
@@ -144,9 +144,9 @@ def _documents(chunks: DataFrame, value: Callable[[np.ndarray], object], name: s
 
 def read_token_file(spark: SparkSession, path: str) -> DataFrame:
     """Every document's ``ids`` with the position of its first (``start``) and their number (``n_tokens``)."""
-    return _documents(spark.read.schema(CHUNKS).parquet(f"{path}/chunks"), lambda ids: ids.astype(np.int32).tolist(), "ids", "array<int>")
+    return _documents(spark.read.schema(CHUNKS).parquet(f"{path}/chunks"), lambda ids: ids.astype(np.int32).tolist(), "ids", "array<int>", pa.list_(pa.int32()))
 
 
 def token_file_checksums(spark: SparkSession, path: str) -> DataFrame:
     """Like ``read_token_file``, with the CRC-32 of the ids (little-endian, 32 bits) in place of the ids."""
-    return _documents(spark.read.schema(CHUNKS).parquet(f"{path}/chunks"), lambda ids: zlib.crc32(np.ascontiguousarray(ids)), "ids_crc32", "long")
+    return _documents(spark.read.schema(CHUNKS).parquet(f"{path}/chunks"), lambda ids: zlib.crc32(np.ascontiguousarray(ids)), "ids_crc32", "long", pa.int64())
