@@ -25,4 +25,4 @@ def test_each_stage_takes_effect(spark, scratch_dir):
     encode = Tokenizer.from_file(queries.tokenizer_file(queries.WORD_TOKENIZER)).encode
     assert set(found) == {1, 3, 4, 8}
     assert found[3] == encode(texts[3], add_special_tokens=False).ids
-    assert found[4] == encode(texts[4].replace(" " + passage + " ", ""), add_special_tokens=False).ids
+    assert found[4] == encode(texts[4].replace(" " + passage, ""), add_special_tokens=False).ids
