@@ -21,8 +21,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeroframe.llm.ragged import as_bytes, chunks, positions
-from aeroframe.llm.repeats import BUCKETS, Prefixes, Strings, covered, deal, repeated_spans, representatives, sliding_minimum, with_spans
+from aeroframe.llm.ragged import as_bytes, chunks, positions, slices
+from aeroframe.llm.repeats import BUCKETS, SENT, Prefixes, Strings, covered, deal, repeated_spans, representatives, sliding_minimum, with_spans
 from aeroframe.llm.storage import shuffle_partitions
 
 WIDTH = 50
@@ -186,7 +186,7 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, *, digest: bool = False)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor()
-        for batch in batches:
+        for batch in slices(batches, "packed", SENT // 4):
             rows = zip(batch.column("packed"), batch.column("spans").to_pylist(), strict=True)
             found = ((data := unpack.decompress(p.as_py()), *kept(data, spans)) for p, spans in rows)
             if digest:

@@ -8,10 +8,11 @@ intermediate arrays stay small.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Bytes of text handled at once; the arrays derived from them hold eight bytes per byte of text.
 CHUNK = 1 << 18
@@ -26,6 +27,13 @@ def as_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def slices(batches: Iterable[pa.RecordBatch], column: int | str, limit: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``limit`` bytes of text in ``column`` each."""
+    for batch in batches:
+        for a, b in chunks(offsets_of(pc.binary_length(batch.column(column)).fill_null(0).to_numpy()), limit):
+            yield batch.slice(a, b - a)
+
+
 def chunks(offsets: np.ndarray, limit: int = CHUNK) -> Iterator[tuple[int, int]]:
     """Ranges of rows with about ``limit`` bytes each; a longer row stands alone."""
     first, rows = 0, len(offsets) - 1

@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeroframe.llm.ragged import as_bytes, chunks, merge, offsets_of, positions
+from aeroframe.llm.ragged import as_bytes, merge, offsets_of, positions, slices
 from aeroframe.llm.storage import shuffle_partitions
 
 MULTIPLIER = 0x9E3779B97F4A7C15
@@ -174,21 +174,20 @@ def deal(docs: DataFrame, strings_of: Callable, width: int) -> DataFrame:
     names = [column.split()[0] for column in DEALT.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 1, SENT):
             order = np.argsort(batch.column(0).to_numpy(zero_copy_only=False), kind="stable")
             ids = batch.column(0).to_numpy(zero_copy_only=False)[order]
             data, offsets = as_bytes(batch.column(1).take(pa.array(order)))
-            for a, b in chunks(offsets, SENT):
-                parts, buckets, texts, size = [], [], [], 0
-                for row, text, strings, dealt in strings_of(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]):
-                    strings.docs, strings.starts = ids[a + row + strings.docs], strings.starts + size
-                    parts.append(strings)
-                    buckets.append(dealt)
-                    texts.append(text)
-                    size += len(text)
-                rows = list(_rows(joined(parts), np.concatenate(buckets), np.concatenate(texts), width))
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
+            parts, buckets, texts, size = [], [], [], 0
+            for row, text, strings, dealt in strings_of(data, offsets):
+                strings.docs, strings.starts = ids[row + strings.docs], strings.starts + size
+                parts.append(strings)
+                buckets.append(dealt)
+                texts.append(text)
+                size += len(text)
+            rows = list(_rows(joined(parts), np.concatenate(buckets), np.concatenate(texts), width))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
     return docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text").mapInArrow(run, DEALT)
 
@@ -239,7 +238,7 @@ def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=3, write_checksum=False)
-        for batch in batches:
+        for batch in slices(batches, len(names), SENT):
             texts = [pack.compress((t or "").encode()) for t in batch.column(len(names)).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.binary()), batch.column(len(names)).is_null()], [*names, "packed", "no_text"])
 
