@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from aeroframe.llm.storage import map_batches
 from aeroframe.llm.words import BYTE_OF, WordCodes, WordSplitter
 
 WORD_END = "</w>"
@@ -181,4 +182,4 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, *, with_ids: bool = F
                 yield pa.RecordBatch.from_pydict(columns)
 
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return map_batches(docs.select("doc_id", "text"), run, schema)

@@ -21,9 +21,9 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeroframe.llm.ragged import as_bytes, chunks, positions, slices
+from aeroframe.llm.ragged import CHUNK, as_bytes, chunks, positions, slices
 from aeroframe.llm.repeats import BUCKETS, SENT, Prefixes, Strings, covered, deal, repeated_spans, representatives, sliding_minimum, with_spans
-from aeroframe.llm.storage import shuffle_partitions
+from aeroframe.llm.storage import map_batches, shuffle_partitions
 
 WIDTH = 50
 ANCHOR = 10
@@ -126,19 +126,33 @@ def _compare(width: int):
     return compare
 
 
+def pieces(data: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Texts in chunks: first row, place of the chunk in it, bytes, and row offsets.
+
+    A long text comes in several chunks, which overlap so that each of its windows lies in exactly one.
+    """
+    for a, b in chunks(offsets):
+        part = data[offsets[a] : offsets[b]]
+        if len(part) <= CHUNK:
+            yield a, 0, part, offsets[a : b + 1] - offsets[a]
+            continue
+        for start in range(0, max(len(part) - width + 1, 1), CHUNK):
+            piece = part[start : start + CHUNK + width - 1]
+            yield a, start, piece, np.array([0, len(piece)])
+
+
 def _splitters(docs: DataFrame, width: int, parts: int) -> np.ndarray:
     """Leading tokens that cut the suffixes of sampled documents into even parts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = as_bytes(batch.column(0))
-            for a, b in chunks(offsets):
-                part = data[offsets[a] : offsets[b]]
-                s, _ = anchored(part, offsets[a : b + 1] - offsets[a], width, np.zeros(0, np.int64))
+            for _, _, part, limits in pieces(data, offsets, width):
+                s, _ = anchored(part, limits, width, np.zeros(0, np.int64))
                 lead = tokens(part)[s.starts + s.marks].astype(np.uint64) >> np.uint64(1)
                 yield pa.RecordBatch.from_arrays([pa.array(lead.astype(np.int64))], ["token"])
 
-    sample = docs.select("text").sample(SAMPLED, seed=1).mapInArrow(run, "token long")
+    sample = map_batches(docs.select("text").sample(SAMPLED, seed=1), run, "token long")
     shares = [i / parts for i in range(1, parts)]
     found = sample.agg(F.percentile_approx("token", shares, 20 * parts)).first()[0]
     return np.array(found or [], np.int64)
@@ -152,9 +166,10 @@ def byte_spans(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     splitters = _splitters(docs, width, BUCKETS * shuffle_partitions(docs))
 
     def strings(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[Strings, np.ndarray, np.ndarray]]:
-        for a, b in chunks(offsets):
-            part = data[offsets[a] : offsets[b]]
-            yield a, part, *anchored(part, offsets[a : b + 1] - offsets[a], width, splitters)
+        for row, start, part, limits in pieces(data, offsets, width):
+            found, parts = anchored(part, limits, width, splitters)
+            found.items = found.items + start
+            yield row, part, found, parts
 
     return repeated_spans(deal(docs, strings, width), _compare(width))
 
@@ -171,8 +186,8 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, *, digest: bool = False)
     A null text stays null and counts as empty. A row without ``doc_id`` stays
     as it is and removes nothing. Rows with the same ``doc_id`` count as one
     document: they do not remove text from each other, and what goes from one
-    goes at the same place from the other. Other columns are left alone. A text
-    takes about thirty times its own size in memory while it is read.
+    goes at the same place from the other. Other columns are left alone. Long
+    texts are searched in parts.
     """
     names = ["doc_id"] if digest else ["doc_id", "row"]
     # Other columns travel as one, so their names cannot clash with those used here.
@@ -201,6 +216,6 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, *, digest: bool = False)
 
     joined = with_spans(texts, byte_spans(docs, width))
     if digest:
-        return joined.mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
-    clean = joined.mapInArrow(run, texts.select(*names, "text").schema).select("row.*", "text").select(*docs.columns)
+        return map_batches(joined, run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    clean = map_batches(joined, run, texts.select(*names, "text").schema).select("row.*", "text").select(*docs.columns)
     return clean.withColumn("n_chars", F.when(F.col("text").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType)) if "n_chars" in rest else clean

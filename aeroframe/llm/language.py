@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeroframe.llm.ragged import as_bytes, chunks
+from aeroframe.llm.storage import map_batches
 
 # Language families by ISO 639-1 code. Any other language is a family of its own.
 FAMILIES = {
@@ -137,7 +138,7 @@ def learn_languages(labelled: DataFrame, per_language: int = TRAINING_TEXTS) ->
 
     # At most ``per_language`` rows for each language.
     rows = usable.select("doc_id", "lang", "text").join(F.broadcast(chosen.select("doc_id", "lang")), ["doc_id", "lang"])
-    found = rows.select("lang", "text").mapInArrow(run, "lang string, features binary").toArrow()
+    found = map_batches(rows.select("lang", "text"), run, "lang string, features binary").toArrow()
     if not len(found):
         return None
     x = np.frombuffer(b"".join(found["features"].to_pylist()), np.float16).reshape(len(found), SIZE).astype(np.float32)
@@ -176,4 +177,4 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame
 
     schema = docs.select("*", F.lit("").cast("string").alias("lang_pred"), F.lit(0.0).alias("score")).schema
     schema["lang_pred"].nullable = schema["score"].nullable = True
-    return docs.select("*", F.col("text").alias("whole_text")).mapInArrow(run, schema)
+    return map_batches(docs.select("*", F.col("text").alias("whole_text")), run, schema)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from aeroframe.llm.ragged import as_bytes, chunks
 from aeroframe.llm.repeats import Prefixes
-from aeroframe.llm.storage import saved
+from aeroframe.llm.storage import map_batches, saved
 from aeroframe.llm.word_repeats import spaced
 
 # Labelled texts that the classifier learns from, at most.
@@ -72,7 +72,7 @@ def learn_quality(texts: DataFrame, labels: DataFrame, limit: int = TRAINING_TEX
 
     # At most ``limit`` rows.
     rows = texts.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("quality").cast("double"))
-    found = rows.mapInArrow(run, "x array<double>, y double").toPandas()
+    found = map_batches(rows, run, "x array<double>, y double").toPandas()
     if found["y"].nunique() < 2:
         return None
     x, y = _expand(np.stack(found["x"].to_numpy())), (found["y"].to_numpy() > 0).astype(float)
@@ -135,7 +135,7 @@ def score_quality(pages: DataFrame, labels: DataFrame, limit: int = TRAINING_TEX
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(np.concatenate(found))], ["doc_id", "host", "path", "p"])
 
     columns = [F.col("doc_id").cast("long"), F.col("host").cast("string"), F.col("path").cast("string"), "text"]
-    judged = saved(pages.select(*columns).mapInArrow(run, "doc_id long, host string, path string, p double"), "text-quality")
+    judged = saved(map_batches(pages.select(*columns), run, "doc_id long, host string, path string, p double"), "text-quality")
     paths = judged.where("p > 0").groupBy("host", "path").agg(F.count("*").cast("double").alias("n"), F.sum("p").alias("total"))
     paths = saved(paths, "path-quality")
     overall = paths.agg(F.sum("total") / F.sum("n")).first()[0] or 0.5

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeroframe.llm.ragged import as_bytes, merge, offsets_of, positions, slices
-from aeroframe.llm.storage import shuffle_partitions
+from aeroframe.llm.storage import map_batches, shuffle_partitions
 
 MULTIPLIER = 0x9E3779B97F4A7C15
 DEALT = "bucket int, docs binary, items binary, windows binary, lengths binary, marks binary, text binary"
@@ -189,7 +189,7 @@ def deal(docs: DataFrame, strings_of: Callable, width: int) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
-    return docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text").mapInArrow(run, DEALT)
+    return map_batches(docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text"), run, DEALT)
 
 
 def _spans(starts: np.ndarray, ends: np.ndarray, docs: np.ndarray) -> pa.RecordBatch:
@@ -229,7 +229,7 @@ def repeated_spans(dealt: DataFrame, compare: Callable[[Strings, np.ndarray], tu
         if rows:
             yield compared()
 
-    return dealt.repartition(shuffle_partitions(dealt), "bucket").sortWithinPartitions("bucket").mapInArrow(run, SPANS)
+    return map_batches(dealt.repartition(shuffle_partitions(dealt), "bucket").sortWithinPartitions("bucket"), run, SPANS)
 
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -243,7 +243,7 @@ def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.binary()), batch.column(len(names)).is_null()], [*names, "packed", "no_text"])
 
     schema = docs.select(*names, F.lit(b"").alias("packed"), F.lit(True).alias("no_text")).schema
-    texts = docs.select(*names, "text").mapInArrow(packed, schema)
+    texts = map_batches(docs.select(*names, "text"), packed, schema)
     return texts.join(spans.groupBy("doc_id").agg(F.collect_list("spans").alias("spans")), "doc_id", "left")
 
 

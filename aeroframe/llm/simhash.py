@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeroframe.llm.ragged import as_bytes, chunks
-from aeroframe.llm.storage import saved, shuffle_partitions
+from aeroframe.llm.storage import map_batches, saved, shuffle_partitions
 from aeroframe.llm.word_repeats import spaced
 from aeroframe.operators.graph import connected_components
 
@@ -70,7 +70,7 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
             if parts:
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(parts).view(np.int64))], ["doc_id", "print"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, print long")
+    return map_batches(docs.select("doc_id", "text"), run, "doc_id long, print long")
 
 
 def linked(prints: np.ndarray, max_bits: int) -> np.ndarray:
@@ -129,7 +129,7 @@ def links(distinct: DataFrame, max_bits: int, slice_size: int = SLICE) -> DataFr
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(src)), pa.array(np.concatenate(dst))], ["src", "dst"])
 
     order = ["choice", "key", "a", "b", "first"]
-    return cells.repartition(shuffle_partitions(distinct), "choice", "key", "a", "b").sortWithinPartitions(*order).mapInArrow(run, "src long, dst long").distinct()
+    return map_batches(cells.repartition(shuffle_partitions(distinct), "choice", "key", "a", "b").sortWithinPartitions(*order), run, "src long, dst long").distinct()
 
 
 def _ended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:

@@ -1,12 +1,29 @@
-"""Intermediate tables in the folder that the cluster shares."""
+"""How the operators of this package exchange rows with the cluster: shared tables, Arrow batches and shuffles."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from aeroframe.session import job_folder, work_root
 
 
+# Bytes of one Arrow batch, a little under the four megabytes of text that operators take at once.
+BATCH = (1 << 22) - (1 << 17)
+
+
+def map_batches(df: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``df.mapInArrow`` in batches of a few megabytes.
+
+    Spark otherwise counts rows only, and ten thousand long texts fill an
+    executor's memory several times over. The limit stays set in the session.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH))
+    return df.mapInArrow(function, schema)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared work folder and read it back.
 

@@ -16,6 +16,8 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 
+from aeroframe.llm.storage import map_batches
+
 # How the byte-level vocabulary splits a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 FIRST, LARGEST = "first", "largest"
@@ -85,7 +87,7 @@ def section_token_counts(docs: DataFrame, ranks_path: str, rule: str = FIRST) ->
             if found:
                 yield _rows(found)
 
-    return docs.select("doc_id", "text").mapInArrow(run, SCHEMA)
+    return map_batches(docs.select("doc_id", "text"), run, SCHEMA)
 
 
 def _rows(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from aeroframe.llm.bpe import text_groups
-from aeroframe.llm.storage import shuffle_partitions
+from aeroframe.llm.storage import map_batches, shuffle_partitions
 from aeroframe.llm.words import SHOWN_AS, WordCodes, WordSplitter
 
 BLOCK = 1 << 16
@@ -103,7 +103,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_path: str, end_id: in
     spark = docs.sparkSession
     to_arrow = _arrow_schema()
     ordered = docs.select("doc_id", "text").repartitionByRange(shuffle_partitions(docs), "doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(run, CHUNKS).write.option("compression", "none").parquet(f"{path}/chunks")
+    map_batches(ordered, run, CHUNKS).write.option("compression", "none").parquet(f"{path}/chunks")
     chunks = spark.read.parquet(f"{path}/chunks").select("shard", "chunk", "start", "n_tokens", F.col("doc_ids")[0].alias("first_doc_id"))
     index = chunks.join(F.broadcast(_shard_starts(chunks)), "shard")
     index.select("shard", "chunk", (F.col("first") + F.col("start")).alias("start"), "n_tokens", "first_doc_id").write.parquet(f"{path}/index")
@@ -139,7 +139,7 @@ def _documents(chunks: DataFrame, value: Callable[[np.ndarray], object], name: s
                     name: pa.array([value(flat[a:b]) for a, b in zip(starts, ends, strict=True)], to_arrow),
                 })
 
-    return chunks.join(F.broadcast(_shard_starts(chunks.select("shard", "n_tokens"))), "shard").mapInArrow(run, f"doc_id long, start long, n_tokens long, {name} {kind}")
+    return map_batches(chunks.join(F.broadcast(_shard_starts(chunks.select("shard", "n_tokens"))), "shard"), run, f"doc_id long, start long, n_tokens long, {name} {kind}")
 
 
 def read_token_file(spark: SparkSession, path: str) -> DataFrame:

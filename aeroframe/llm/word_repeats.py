@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from aeroframe.llm.ragged import as_bytes, chunks, positions
 from aeroframe.llm.repeats import BUCKETS, Prefixes, Strings, covered, deal, repeated_spans, representatives, sliding_minimum, with_spans
-from aeroframe.llm.storage import saved, shuffle_partitions
+from aeroframe.llm.storage import map_batches, saved, shuffle_partitions
 
 WIDTH = 13
 GRAM = 3
@@ -105,7 +105,7 @@ def _frequent(docs: DataFrame, width: int, parts: int) -> np.ndarray:
                 least = packed_windows(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], width, np.zeros(0, np.uint64), parts)[3]
                 yield pa.RecordBatch.from_arrays([pa.array(least.view(np.int64))], ["least"])
 
-    counts = saved(docs.select("text").sample(SAMPLED, seed=1).mapInArrow(run, "least long").groupBy("least").count(), "minimisers")
+    counts = saved(map_batches(docs.select("text").sample(SAMPLED, seed=1), run, "least long").groupBy("least").count(), "minimisers")
     total = counts.agg(F.sum("count")).first()[0] or 0
     found = counts.where((F.col("count") > 1) & (F.col("count") * parts > total)).select("least").collect()
     return np.sort(np.array([r[0] for r in found], np.int64).view(np.uint64))
@@ -161,4 +161,4 @@ def remove_repeated_words(docs: DataFrame, width: int = WIDTH) -> DataFrame:
             })
 
     schema = "doc_id long, n_words long, n_removed long, kept string, kept_sha256 string"
-    return with_spans(docs.select("doc_id", "text"), word_spans(docs, width)).mapInArrow(run, schema)
+    return map_batches(with_spans(docs.select("doc_id", "text"), word_spans(docs, width)), run, schema)

@@ -124,3 +124,16 @@ def test_benchmark_leaks(spark):
     assert set(found) == {(1, 10), (5, 10), (7, 10)}
     assert found[1, 10] == 1.0 and 0.8 <= found[5, 10] < 1
     assert sorted(r.doc_id or 0 for r in decontaminate.without_leaks(docs, benchmark).collect()) == [0, 2, 3, 4, 6]
+
+
+def test_repeated_bytes_of_a_long_text(spark):
+    """A passage across the border of two parts of a long text is found whole, and nothing else is."""
+    rng = random.Random(4)
+    long = "".join(rng.choices("abcdefgh ", k=700_000))
+    passages = [long[at : at + 400] for at in ((1 << 18) - 200, (1 << 19) - 30, 699_600)]
+    rows = [(1, "1" * 60 + "2".join(passages)), (2, long)]
+    found = byte_repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = long
+    for passage in passages:
+        kept = kept.replace(passage, "")
+    assert {r.doc_id: r.text for r in found} == {1: rows[0][1], 2: kept}
