@@ -193,14 +193,8 @@ def sessions(times: DataFrame) -> DataFrame:
 HORIZON_SCHEMA = T.StructType([T.StructField("latest", T.TimestampType())])
 
 
-def session_batch(lines: DataFrame, batch_id: int, root: str, lateness_micros: int) -> None:
-    """Store the batch's line times, then recompute the sessions of the records it touched.
-
-    Sessions of the touched buckets are rewritten in ``sessions``; those that
-    are closed also in ``closed``. A session is closed once the latest event
-    time seen passes its end by ``lateness_micros``, the longest delay with
-    which a line may still land.
-    """
+def session_batch(lines: DataFrame, batch_id: int, root: str) -> None:
+    """Store the batch's line times and latest event time, then recompute the sessions of the buckets it touched."""
     spark = lines.sparkSession
     times = line_times(lines).withColumn("bucket", bucket_of("locator")).persist()
     try:
@@ -211,15 +205,8 @@ def session_batch(lines: DataFrame, batch_id: int, root: str, lateness_micros: i
         times.unpersist()
     if not buckets:
         return
-    horizon = read_batches(spark, os.path.join(root, "horizon"), HORIZON_SCHEMA).agg(F.max("latest")).scalar()
     stored = read_bucketed(spark, os.path.join(root, "times"), LINE_TIME_SCHEMA, buckets)
-    found = sessions(stored.drop("bucket")).withColumn("bucket", bucket_of("record_locator")).persist()
-    try:
-        overwrite_buckets(found, os.path.join(root, "sessions"))
-        closed = found.where(F.unix_micros("session_end") + lateness_micros <= F.unix_micros(horizon))
-        overwrite_buckets(closed, os.path.join(root, "closed"))
-    finally:
-        found.unpersist()
+    overwrite_buckets(sessions(stored.drop("bucket")).withColumn("bucket", bucket_of("record_locator")), os.path.join(root, "sessions"))
 
 
 SESSION_SCHEMA = T.StructType(
@@ -237,18 +224,23 @@ def all_sessions(spark: SparkSession, root: str) -> DataFrame:
     return read_bucketed(spark, os.path.join(root, "sessions"), SESSION_SCHEMA).drop("bucket")
 
 
-def closed_sessions(spark: SparkSession, root: str) -> DataFrame:
-    """The sessions emitted as closed so far: no line can still land inside them."""
-    return read_bucketed(spark, os.path.join(root, "closed"), SESSION_SCHEMA).drop("bucket")
-
-
 # Lines may land up to 45 days after their event time.
 DEFAULT_LATENESS_MICROS = 46 * 24 * 3600 * 1_000_000
 
 
-def start_sessions(spark: SparkSession, feed_path: str, root: str, checkpoint: str, available_now: bool = True, max_files_per_trigger: int | None = None, lateness_micros: int = DEFAULT_LATENESS_MICROS):
+def closed_sessions(spark: SparkSession, root: str, lateness_micros: int = DEFAULT_LATENESS_MICROS) -> DataFrame:
+    """The sessions that no line can still land inside.
+
+    A session is closed once the latest event time seen, of any record, passes
+    its end by ``lateness_micros``, the longest delay with which a line may land.
+    """
+    horizon = read_batches(spark, os.path.join(root, "horizon"), HORIZON_SCHEMA).agg(F.max("latest")).scalar()
+    return all_sessions(spark, root).where(F.unix_micros("session_end") + lateness_micros <= F.unix_micros(horizon))
+
+
+def start_sessions(spark: SparkSession, feed_path: str, root: str, checkpoint: str, available_now: bool = True, max_files_per_trigger: int | None = None):
     stream = feed_stream(spark, feed_path, max_files_per_trigger)
-    return start_batches(stream, lambda df, batch_id: session_batch(df, batch_id, root, lateness_micros), checkpoint, available_now)
+    return start_batches(stream, lambda df, batch_id: session_batch(df, batch_id, root), checkpoint, available_now)
 
 
 def run_sessions(spark: SparkSession, feed_path: str, root: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the batch boundaries, and survive a stop and restart."""
 
 import os
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -105,12 +106,12 @@ def test_session_stream(spark, staged, small_folder):
     assert_same(got.collect(), duck(small_folder, reference_sql("aeroframe.plans", "record_activity_sessions")))
 
 
-def test_closed_sessions_are_final_sessions(spark, staged):
+def test_every_due_session_is_closed(spark, staged):
+    """Also those of records that the last batches did not touch."""
     parts, landing, root = staged
     out, ckpt = os.path.join(root, "out"), os.path.join(root, "ckpt")
-    everything = _run_in_two_stops(parts, landing, lambda: state.run_sessions(spark, landing, out, ckpt, max_files_per_trigger=1))
-    closed = state.closed_sessions(spark, out)
-    assert closed.subtract(everything).count() == 0
-    latest = everything.agg({"session_end": "max"}).first()[0]
-    for row in closed.collect():
-        assert (latest - row.session_end).days >= 45
+    everything = _run_in_two_stops(parts, landing, lambda: state.run_sessions(spark, landing, out, ckpt, max_files_per_trigger=1)).collect()
+    latest_event = max(r.session_end for r in everything) - timedelta(minutes=30)
+    due = {r for r in everything if r.session_end + timedelta(days=46) <= latest_event}
+    assert due
+    assert set(state.closed_sessions(spark, out).collect()) == due
