@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
 from aeroframe.session import checkpointed
 
 
@@ -31,22 +31,13 @@ def append_new_lines(spark: SparkSession, lines: DataFrame, path: str, key: str
     return fresh.count()
 
 
-def upsert_latest(spark: SparkSession, updates: DataFrame, state_path: str, key: str, version: str) -> DataFrame:
-    """Merge ``updates`` into the state table: per ``key``, a row replaces the stored one only with a higher ``version``.
+def add_partials(partials: DataFrame, path: str) -> None:
+    """Append the rows of ``partials`` that the table at ``path`` does not hold yet.
 
-    The merged state is checkpointed to the session's checkpoint folder before
-    it overwrites the table it was read from, so a rerun or a restart after a
-    failed write gives the same state.
+    For rows that are merged by largest and smallest values when read: adding
+    one twice, or part of them before a stop, changes no result. Nothing
+    stored is ever rewritten, so a failed write loses nothing.
     """
-    stored = read_if_exists(spark, state_path, updates.schema)
-    if stored is None:
-        merged = updates
-    else:
-        rows = stored.withColumn("_stored", F.lit(1)).unionByName(updates.withColumn("_stored", F.lit(0)))
-        best = rows.groupBy(key).agg(
-            F.max_by(F.struct(*updates.columns), F.struct(F.col(version), F.col("_stored"))).alias("_row")
-        )
-        merged = best.select("_row.*")
-    merged = checkpointed(merged)
-    merged.write.mode("overwrite").parquet(state_path)
-    return merged
+    stored = read_if_exists(partials.sparkSession, path, partials.schema)
+    fresh = partials if stored is None else checkpointed(partials.subtract(stored))
+    fresh.write.mode("append").parquet(path)

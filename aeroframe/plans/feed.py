@@ -7,10 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from aeroframe.operators import feed as ops
-from aeroframe.operators.upsert import append_new_lines, upsert_latest
+from aeroframe.operators.upsert import add_partials, append_new_lines
 from aeroframe.operators.flatten import flatten_bookings
 from aeroframe.operators.report import top_destinations
-from aeroframe.operators.state import merged_record_state
+from aeroframe.operators.state import ENVELOPE_SCHEMA, envelope_partials, merged_record_state, state_from_partials
 from aeroframe.plans import inputs
 from aeroframe.plans.destination_report import DEFAULT_END, DEFAULT_START, report_of
 from aeroframe.sources.files import write_report_csv, write_table
@@ -94,15 +94,23 @@ def merge_feed_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_feed_state(spark: SparkSession, folder: str, state_path: str, quarantine_path: str | None = None) -> DataFrame:
-    """Upsert the merged state into a state table keyed by record locator.
+    """Merge the envelopes of the tables into a state table keyed by record locator, and return it.
 
-    A stored state is replaced only by one with a higher envelope number.
+    ``state_path/envelopes`` keeps one small row per record and envelope and
+    only grows, so an envelope that comes late still counts, in whatever order
+    runs happen. ``state_path/records`` has the state of every record, worked out
+    from it: a stop while it is written loses nothing, and a rerun completes it.
     Feed lines that are not JSON objects are added to ``quarantine_path``
     when given, each line once however often the job runs.
     """
+    lines = inputs.feed(spark, folder)
     if quarantine_path:
-        append_new_lines(spark, ops.quarantine(inputs.feed(spark, folder)), quarantine_path)
-    return upsert_latest(spark, merge_feed_state(spark, folder), state_path, "record_locator", "latest_envelope")
+        append_new_lines(spark, ops.quarantine(lines), quarantine_path)
+    landed = envelope_partials(inputs.events(spark, folder), from_feed=False)
+    envelopes = f"{state_path}/envelopes"
+    add_partials(landed.unionByName(envelope_partials(feed_envelopes(lines), from_feed=True)), envelopes)
+    state_from_partials(spark.read.schema(ENVELOPE_SCHEMA).parquet(envelopes)).write.mode("overwrite").parquet(f"{state_path}/records")
+    return spark.read.parquet(f"{state_path}/records")
 
 
 def destination_report_from_feed(spark: SparkSession, folder: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:

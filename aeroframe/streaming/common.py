@@ -72,46 +72,3 @@ def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-# Hash buckets of keyed stream state. Each micro-batch recomputes and rewrites
-# only the buckets its rows fall into.
-BUCKETS = 32
-
-
-def bucket_of(*cols: str, buckets: int = BUCKETS):
-    """Bucket number of a key: a non-negative hash modulo ``buckets``."""
-    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
-
-
-def write_bucketed_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows (with a ``bucket`` column) into (bucket, batch_id) partitions, replacing them."""
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket", "batch_id")
-        .parquet(path)
-    )
-
-
-def touched_buckets(df: DataFrame) -> list[int]:
-    """The bucket numbers present in ``df`` (at most ``BUCKETS`` values)."""
-    return sorted(r[0] for r in df.select("bucket").distinct().collect())
-
-
-def read_bucketed(spark: SparkSession, path: str, schema, buckets: list[int] | None = None) -> DataFrame:
-    """Rows of a bucketed table, only from ``buckets`` when given (partition pruning)."""
-    stored = read_if_exists(spark, path, schema)
-    if stored is None:
-        return spark.createDataFrame([], schema).withColumn("bucket", F.lit(None).cast("int"))
-    if buckets is not None:
-        stored = stored.where(F.col("bucket").isin(buckets))
-    return stored.drop("batch_id")
-
-
-def overwrite_buckets(df: DataFrame, path: str) -> None:
-    """Replace the bucket partitions present in ``df`` and leave the others."""
-    # One task per bucket writes that bucket's file.
-    df.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)

@@ -5,13 +5,13 @@ repair depends on every line seen. Each micro-batch therefore stores three
 mergeable partials in batch partitions:
 
 * per report group: sums and counts of non-negative, negative and missing ages,
-* the distinct (group, passenger) pairs of the batch, by bucket of the group,
+* the distinct (group, passenger) pairs of the batch,
 * global age statistics over all flat rows of the batch (before any filter).
 
-After each batch, distinct passengers are recounted for the group buckets the
-batch touched (from the pairs of those buckets only), and the report is
-rebuilt from the small per-group tables: the mean age per group comes from
-its sums, with the repair decided by the global statistics.
+A batch only stores partials of its own lines, so its cost does not grow with
+the history. The report is merged from them when it is read: passengers are
+counted over all pairs, and the mean age per group comes from its sums, with
+the repair decided by the global statistics.
 """
 
 from __future__ import annotations
@@ -30,18 +30,7 @@ from aeroframe.operators.flatten import flatten_bookings
 from aeroframe.operators.report import sort_by_passengers
 from aeroframe.plans.destination_report import REPORT_COLUMNS
 from aeroframe.sources.lines import feed_envelopes
-from aeroframe.streaming.common import (
-    bucket_of,
-    feed_stream,
-    overwrite_buckets,
-    read_batches,
-    read_bucketed,
-    run_to_end,
-    start_batches,
-    touched_buckets,
-    write_batch,
-    write_bucketed_batch,
-)
+from aeroframe.streaming.common import feed_stream, read_batches, run_to_end, start_batches, write_batch
 
 KEYS = schemas.REPORT_KEYS
 
@@ -66,11 +55,8 @@ GLOBAL_SCHEMA = T.StructType(
 )
 
 
-COUNT_SCHEMA = T.StructType(_KEY_FIELDS + [T.StructField("passenger_count", T.LongType())])
-
-
 def _paths(root: str) -> dict[str, str]:
-    return {name: os.path.join(root, name) for name in ("groups", "pairs", "counts", "global", "report")}
+    return {name: os.path.join(root, name) for name in ("groups", "pairs", "global", "report")}
 
 
 def batch_partials(envelopes: DataFrame, airports: DataFrame, start: str, end: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -134,47 +120,35 @@ def combine(groups: DataFrame, counts: DataFrame, global_part: DataFrame) -> Dat
     return sort_by_passengers(report)
 
 
-def _group_bucket():
-    """Bucket of a report group, so a group's passenger pairs always land in the same bucket."""
-    return bucket_of(*KEYS)
-
-
 def handle_batch(lines: DataFrame, batch_id: int, airports: DataFrame, root: str, start: str, end: str) -> None:
-    """Store one batch's partials, recount the groups it touched, then rewrite the current report.
-
-    Distinct passengers are the expensive part: pairs are kept by bucket of
-    the report group, and only the buckets this batch touched are recounted.
-    """
-    spark = lines.sparkSession
+    """Store one batch's partials."""
     paths = _paths(root)
     envelopes = feed_envelopes(lines).persist()
     try:
         groups, pairs, global_part = batch_partials(envelopes, airports, start, end)
-        pairs = pairs.withColumn("bucket", _group_bucket()).persist()
         write_batch(groups, paths["groups"], batch_id)
-        write_bucketed_batch(pairs, paths["pairs"], batch_id)
+        write_batch(pairs, paths["pairs"], batch_id)
         write_batch(global_part, paths["global"], batch_id)
-        buckets = touched_buckets(pairs)
-        pairs.unpersist()
     finally:
         envelopes.unpersist()
-    if buckets:
-        stored = read_bucketed(spark, paths["pairs"], PAIR_SCHEMA, buckets)
-        counts = stored.groupBy("bucket", *KEYS).agg(F.count_distinct("passenger_uci").alias("passenger_count"))
-        overwrite_buckets(counts, paths["counts"])
-    current_report(spark, root).write.mode("overwrite").parquet(paths["report"])
 
 
 def current_report(spark: SparkSession, root: str) -> DataFrame:
-    """The report as of the last completed batch, rebuilt from the stored partials and counts."""
+    """The report as of the last completed batch, merged from the stored partials."""
     paths = _paths(root)
+    pairs = read_batches(spark, paths["pairs"], PAIR_SCHEMA).distinct()
     return combine(
         read_batches(spark, paths["groups"], GROUP_SCHEMA),
-        read_bucketed(spark, paths["counts"], COUNT_SCHEMA).drop("bucket"),
+        pairs.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("passenger_count")),
         read_batches(spark, paths["global"], GLOBAL_SCHEMA),
     )
 
 
+def publish_report(spark: SparkSession, root: str) -> None:
+    """Write the current report as a table under ``root``, replacing the one before."""
+    current_report(spark, root).write.mode("overwrite").parquet(_paths(root)["report"])
+
+
 def start(
     spark: SparkSession,
     feed_path: str,
@@ -186,7 +160,7 @@ def start(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ):
-    """Start the report stream; partials and the report live under ``root``."""
+    """Start the report stream; partials live under ``root``."""
     stream = feed_stream(spark, feed_path, max_files_per_trigger)
     return start_batches(
         stream,
@@ -197,6 +171,7 @@ def start(
 
 
 def run(spark: SparkSession, feed_path: str, airports: DataFrame, root: str, checkpoint: str, start_day: str, end_day: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process every landed line and return the current report."""
+    """Process every landed line, then publish and return the current report."""
     run_to_end(start(spark, feed_path, airports, root, checkpoint, start_day, end_day, True, max_files_per_trigger))
+    publish_report(spark, root)
     return current_report(spark, root)

@@ -1,10 +1,9 @@
 """Streams that keep per-record state: the current record state and activity sessions.
 
-Both store small per-batch partials (one row per record and envelope, or per
-line time) in partitions by key bucket and batch, and after each batch
-rebuild the result for the buckets the batch touched only, so the result
-never depends on where batches were cut and a batch costs what its records
-hold, not what the whole history holds.
+Each batch only stores small partials of its own lines (one row per record and
+envelope, or per line time), so its cost does not grow with the history. The
+result is merged from all partials when it is read, and never depends on where
+batches were cut.
 """
 
 from __future__ import annotations
@@ -16,132 +15,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aeroframe.functions.times import parse_event_time
-from aeroframe.operators.state import confirmed_count, list_size, numbered_envelopes
+from aeroframe.operators.state import ENVELOPE_SCHEMA, envelope_partials, state_from_partials
 from aeroframe.operators.upsert import read_if_exists
 from aeroframe.sources.lines import feed_envelopes
-from aeroframe.streaming.common import (
-    bucket_of,
-    feed_stream,
-    overwrite_buckets,
-    read_batches,
-    read_bucketed,
-    run_to_end,
-    start_batches,
-    touched_buckets,
-    write_batch,
-    write_bucketed_batch,
-)
-
-ENVELOPE_SCHEMA = T.StructType(
-    [
-        T.StructField("locator", T.StringType()),
-        T.StructField("envelope", T.LongType()),
-        T.StructField("passengers", T.IntegerType()),
-        T.StructField("flights", T.IntegerType()),
-        T.StructField("confirmed_flights", T.IntegerType()),
-        T.StructField("first_event_time", T.TimestampType()),
-        T.StructField("last_event_time", T.TimestampType()),
-        T.StructField("from_feed", T.BooleanType()),
-    ]
-)
-
-
-def envelope_partials(envelopes: DataFrame, from_feed: bool) -> DataFrame:
-    """Per (record, envelope number): largest counts and event-time span of these envelopes."""
-    numbered = numbered_envelopes(envelopes)
-    return numbered.groupBy("locator", "envelope").agg(
-        F.max(list_size(F.col("tr.passengersList.uci"))).cast("int").alias("passengers"),
-        F.max(list_size(F.col("tr.productsList.bookingStatus"))).cast("int").alias("flights"),
-        F.max(F.coalesce(confirmed_count(F.col("tr.productsList.bookingStatus")), F.lit(0))).cast("int").alias("confirmed_flights"),
-        F.min("event_time").alias("first_event_time"),
-        F.max("event_time").alias("last_event_time"),
-        F.lit(from_feed).alias("from_feed"),
-    )
-
-
-def state_from_partials(partials: DataFrame) -> DataFrame:
-    """The per-record state from envelope partials of landed and feed envelopes."""
-    per_env = partials.groupBy("locator", "envelope").agg(
-        F.max("passengers").alias("passengers"),
-        F.max("flights").alias("flights"),
-        F.max("confirmed_flights").alias("confirmed_flights"),
-        F.min("first_event_time").alias("first_event_time"),
-        F.max("last_event_time").alias("last_event_time"),
-        F.max("from_feed").alias("from_feed"),
-        F.max(~F.col("from_feed")).alias("from_events"),
-    )
-    top_feed = F.max(F.when(F.col("from_feed"), F.col("envelope")))
-    top_landed = F.max(F.when(F.col("from_events"), F.col("envelope")))
-    state = per_env.groupBy("locator").agg(
-        F.max(F.struct("envelope", "passengers", "flights", "confirmed_flights")).alias("latest"),
-        F.count(F.lit(1)).alias("envelopes"),
-        F.min("first_event_time").alias("first_event_time"),
-        F.max("last_event_time").alias("last_event_time"),
-        (top_feed.isNotNull() & (top_landed.isNull() | (top_feed > top_landed))).alias("updated_by_feed"),
-    )
-    return state.select(
-        F.col("locator").alias("record_locator"),
-        F.col("latest.envelope").alias("latest_envelope"),
-        F.col("envelopes").cast("long"),
-        "first_event_time",
-        "last_event_time",
-        F.col("latest.passengers").alias("passengers"),
-        F.col("latest.flights").alias("flights"),
-        F.col("latest.confirmed_flights").alias("confirmed_flights"),
-        "updated_by_feed",
-    )
-
-
-def _bucketed(partials: DataFrame) -> DataFrame:
-    return partials.withColumn("bucket", bucket_of("locator"))
-
+from aeroframe.streaming.common import feed_stream, read_batches, run_to_end, start_batches, write_batch
 
 def seed_state(events: DataFrame, root: str) -> None:
-    """Store the landed envelopes as the starting partials and publish the starting state, once."""
-    spark = events.sparkSession
+    """Store the landed envelopes as the starting partials, once."""
     partials_path = os.path.join(root, "partials")
-    if read_if_exists(spark, partials_path, ENVELOPE_SCHEMA) is None:
-        write_bucketed_batch(_bucketed(envelope_partials(events, from_feed=False)), partials_path, -1)
-        _publish(spark, root, None)
-
-
-def _publish(spark: SparkSession, root: str, buckets: list[int] | None) -> None:
-    partials = read_bucketed(spark, os.path.join(root, "partials"), ENVELOPE_SCHEMA, buckets)
-    state_rows = state_from_partials(partials.drop("bucket")).withColumn("bucket", bucket_of("record_locator"))
-    overwrite_buckets(state_rows, os.path.join(root, "state"))
-
-
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("record_locator", T.StringType()),
-        T.StructField("latest_envelope", T.LongType()),
-        T.StructField("envelopes", T.LongType()),
-        T.StructField("first_event_time", T.TimestampType()),
-        T.StructField("last_event_time", T.TimestampType()),
-        T.StructField("passengers", T.IntegerType()),
-        T.StructField("flights", T.IntegerType()),
-        T.StructField("confirmed_flights", T.IntegerType()),
-        T.StructField("updated_by_feed", T.BooleanType()),
-    ]
-)
+    if read_if_exists(events.sparkSession, partials_path, ENVELOPE_SCHEMA) is None:
+        write_batch(envelope_partials(events, from_feed=False), partials_path, -1)
 
 
 def current_state(spark: SparkSession, root: str) -> DataFrame:
-    """The published per-record state."""
-    return read_bucketed(spark, os.path.join(root, "state"), STATE_SCHEMA).drop("bucket")
+    """The per-record state over the landed envelopes and all batches so far."""
+    return state_from_partials(read_batches(spark, os.path.join(root, "partials"), ENVELOPE_SCHEMA))
 
 
 def state_batch(lines: DataFrame, batch_id: int, root: str) -> None:
-    """Store the batch's envelope partials, then republish the buckets of the records it touched."""
-    spark = lines.sparkSession
-    partials = _bucketed(envelope_partials(feed_envelopes(lines), from_feed=True)).persist()
-    try:
-        write_bucketed_batch(partials, os.path.join(root, "partials"), batch_id)
-        buckets = touched_buckets(partials)
-    finally:
-        partials.unpersist()
-    if buckets:
-        _publish(spark, root, buckets)
+    """Store the batch's envelope partials."""
+    write_batch(envelope_partials(feed_envelopes(lines), from_feed=True), os.path.join(root, "partials"), batch_id)
 
 
 def start_state(spark: SparkSession, events: DataFrame, feed_path: str, root: str, checkpoint: str, available_now: bool = True, max_files_per_trigger: int | None = None):
@@ -190,38 +83,18 @@ def sessions(times: DataFrame) -> DataFrame:
     )
 
 
-HORIZON_SCHEMA = T.StructType([T.StructField("latest", T.TimestampType())])
+def session_batch(lines: DataFrame, batch_id: int, root: str) -> None:
+    """Store the batch's line times."""
+    write_batch(line_times(lines), os.path.join(root, "times"), batch_id)
 
 
-def session_batch(lines: DataFrame, batch_id: int, root: str) -> None:
-    """Store the batch's line times and latest event time, then recompute the sessions of the buckets it touched."""
-    spark = lines.sparkSession
-    times = line_times(lines).withColumn("bucket", bucket_of("locator")).persist()
-    try:
-        write_bucketed_batch(times, os.path.join(root, "times"), batch_id)
-        write_batch(times.agg(F.max("event_time").alias("latest")), os.path.join(root, "horizon"), batch_id)
-        buckets = touched_buckets(times)
-    finally:
-        times.unpersist()
-    if not buckets:
-        return
-    stored = read_bucketed(spark, os.path.join(root, "times"), LINE_TIME_SCHEMA, buckets)
-    overwrite_buckets(sessions(stored.drop("bucket")).withColumn("bucket", bucket_of("record_locator")), os.path.join(root, "sessions"))
-
-
-SESSION_SCHEMA = T.StructType(
-    [
-        T.StructField("record_locator", T.StringType()),
-        T.StructField("session_start", T.TimestampType()),
-        T.StructField("session_end", T.TimestampType()),
-        T.StructField("envelopes", T.LongType()),
-    ]
-)
+def _stored_times(spark: SparkSession, root: str) -> DataFrame:
+    return read_batches(spark, os.path.join(root, "times"), LINE_TIME_SCHEMA)
 
 
 def all_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Every session over all lines processed so far, closed or still open."""
-    return read_bucketed(spark, os.path.join(root, "sessions"), SESSION_SCHEMA).drop("bucket")
+    return sessions(_stored_times(spark, root))
 
 
 # Lines may land up to 45 days after their event time.
@@ -234,7 +107,7 @@ def closed_sessions(spark: SparkSession, root: str, lateness_micros: int = DEFAU
     A session is closed once the latest event time seen, of any record, passes
     its end by ``lateness_micros``, the longest delay with which a line may land.
     """
-    horizon = read_batches(spark, os.path.join(root, "horizon"), HORIZON_SCHEMA).agg(F.max("latest")).scalar()
+    horizon = _stored_times(spark, root).agg(F.max("event_time")).scalar()
     return all_sessions(spark, root).where(F.unix_micros("session_end") + lateness_micros <= F.unix_micros(horizon))
 
 

@@ -38,7 +38,7 @@ def test_state_upsert_is_stable_on_rerun(spark, small_folder, scratch_dir):
     first = feed.upsert_feed_state(spark, small_folder, state_path, quarantine).collect()
     second = feed.upsert_feed_state(spark, small_folder, state_path, quarantine).collect()
     assert sorted(first) == sorted(second)
-    assert spark.read.parquet(state_path).count() == len(first)
+    assert spark.read.parquet(os.path.join(state_path, "records")).count() == len(first)
     assert spark.read.parquet(quarantine).count() == feed.feed_quarantine(spark, small_folder).count()
 
 

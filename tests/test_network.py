@@ -1,6 +1,6 @@
 """Graph jobs against brute-force computations in plain Python on small inputs."""
 
-from collections import defaultdict, deque
+from collections import Counter, defaultdict, deque
 
 import numpy as np
 import pytest
@@ -99,9 +99,10 @@ def test_components_of_a_long_chain(spark):
 
 
 def _events(spark, records):
-    """Envelopes of made-up records: (locator, [uci...], [(status, origin, dest, dep, arr)...])."""
-    rows = []
+    """Envelopes of made-up records: (locator, [uci...], [(status, origin, dest, dep, arr)...]), numbered by record."""
+    rows, envelopes = [], Counter()
     for locator, ucis, flights in records:
+        envelopes[locator] += 1
         rows.append(
             (
                 "2019-01-01T00:00:00.000Z",
@@ -109,10 +110,10 @@ def _events(spark, records):
                     (
                         (
                             locator,
-                            "1",
+                            str(envelopes[locator]),
                             "TravelRecordCreated",
                             None,
-                            [(None, None, None, "ADT", None, u, None) for u in ucis],
+                            [(None, None, None, "ADT", str(i), u, None) for i, u in enumerate(ucis)],
                             [(None, None, s, None, None, (a, d, o, t, "KL", "KL")) for s, o, t, d, a in flights],
                         ),
                     ),
@@ -138,6 +139,32 @@ def test_journeys_chain_connecting_flights(spark):
     assert got == [("P1", "AMS", "JFK", 2, 1), ("P1", "JFK", "AMS", 1, 0)]
 
 
+def _journeys(events):
+    return sorted((r.uci, r.origin, r.destination, r.legs) for r in journeys(events).collect())
+
+
+def test_an_arrival_has_one_onward_flight(spark):
+    flights = [
+        ("CONFIRMED", "JFK", "AMS", "2019-05-01T01:00:00Z", "2019-05-01T08:00:00Z"),
+        ("CONFIRMED", "AMS", "CDG", "2019-05-01T10:00:00Z", "2019-05-01T11:00:00Z"),
+        ("CONFIRMED", "AMS", "LHR", "2019-05-01T12:00:00Z", "2019-05-01T13:00:00Z"),
+    ]
+    assert _journeys(_events(spark, [("R1", ["P1"], flights)])) == [("P1", "AMS", "LHR", 1), ("P1", "JFK", "CDG", 2)]
+
+
+def test_flights_cancelled_later_are_no_legs(spark):
+    times = ("AMS", "CDG", "2019-05-01T08:00:00Z", "2019-05-01T09:00:00Z")
+    assert _journeys(_events(spark, [("R1", ["P1"], [("CONFIRMED", *times)]), ("R1", ["P1"], [("Cancelled", *times)])])) == []
+
+
+def test_placeholder_passengers_travel_apart(spark):
+    none = "0" * 16
+    first = [("CONFIRMED", "AMS", "CDG", "2019-05-01T08:00:00Z", "2019-05-01T09:00:00Z")]
+    second = [("CONFIRMED", "CDG", "JFK", "2019-05-01T12:00:00Z", "2019-05-01T20:00:00Z")]
+    got = _journeys(_events(spark, [("R1", [none, none], first), ("R2", [none], second)]))
+    assert got == [(none, "AMS", "CDG", 1), (none, "AMS", "CDG", 1), (none, "CDG", "JFK", 1)]
+
+
 def test_journeys_cover_every_leg_once(spark, small_folder):
     events = inputs.events(spark, small_folder)
     total_legs = journeys(events).agg(F.sum("legs")).first()[0]
