@@ -29,6 +29,11 @@ def read_bookings_json(spark: SparkSession, path: str, **options: str) -> DataFr
     )
 
 
+# CSV in which quotes are doubled, quoted line breaks belong to the value, and only an
+# unquoted empty field is null: no text equals the null value, so quoted empty text stays.
+EXACT_CSV = {"escape": '"', "multiLine": "true", "nullValue": "\0"}
+
+
 def read_airports_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """The headerless airport CSV as 14 named text columns."""
     reader = spark.read.schema(schemas.AIRPORTS).option("header", "false")
@@ -39,7 +44,7 @@ def read_airports_csv(spark: SparkSession, path: str, **options: str) -> DataFra
 
 def write_report_csv(report: DataFrame, path: str) -> None:
     """Write a report as CSV part files with a header row, replacing the folder (the job's stated output)."""
-    keep_spaces(report.write).mode("overwrite").option("header", "true").csv(path)
+    keep_spaces(report.write).mode("overwrite").options(header="true", escape='"').csv(path)
 
 
 def keep_spaces(writer: DataFrameWriter) -> DataFrameWriter:

@@ -4,9 +4,11 @@ import os
 
 from aeroframe import schemas
 from aeroframe.functions.text import envelope_number
-from aeroframe.sources.files import write_report_csv
+from aeroframe.plans import destination_report, inputs
+from aeroframe.sources.files import EXACT_CSV, keep_spaces, read_airports_csv, write_report_csv
 from aeroframe.sources.lines import is_json_object, parse_lines
 from aeroframe.streaming.common import feed_stream, run_to_end
+from oracle import as_bag
 
 
 def test_only_a_single_object_is_an_object(spark):
@@ -36,6 +38,26 @@ def test_csv_keeps_spaces_in_codes(spark, scratch_dir):
     assert tuple(spark.read.option("header", "true").csv(path).first()) == ("DZR ", " x")
 
 
+def test_airport_file_keeps_every_value(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "airports.dat")
+    values = ["1", None, "", " x ", 'say "hi"', "a,b", "back\\", "two\nlines", "\\N", "é", '"', "\\\"", "x", "y"]
+    row = spark.createDataFrame([values], schemas.AIRPORTS)
+    keep_spaces(row.write).option("escape", '"').csv(path)
+    assert list(read_airports_csv(spark, path, **EXACT_CSV).first()) == values
+
+
+def test_report_runs_from_text_files_on_the_command_line(spark, small_folder, scratch_dir):
+    inputs.events(spark, small_folder).write.json(f"{scratch_dir}/in/bookings/booking.json")
+    with open(f"{scratch_dir}/in/bookings/booking.json/part-cut.json", "w") as f:
+        f.write('{"timestamp": "2019-')  # made up: a line cut off while it was sent
+    keep_spaces(inputs.airports(spark, small_folder).write).option("escape", '"').csv(f"{scratch_dir}/in/airports/airports.dat")
+    days = ["--start_date", "2018-01-01", "--end_date", "2019-12-31"]
+    destination_report.main(["--input_path", f"{scratch_dir}/in", "--input_format", "text", *days, "--output_path", f"{scratch_dir}/out"])
+    expected = destination_report.destination_report(spark, small_folder)
+    got = spark.read.schema(expected.schema).options(header="true", **EXACT_CSV).csv(f"{scratch_dir}/out/report")
+    assert as_bag(got.collect()) == as_bag(expected.collect())
+
+
 def test_stream_reads_files_and_folders_by_any_path(spark, small_folder, scratch_dir):
     source = os.path.join(small_folder, "booking_feed.parquet")
     lines = spark.read.schema(schemas.BOOKING_FEED).parquet(source)
