@@ -4,6 +4,7 @@ import os
 import random
 
 import corpus_pipeline
+import pytest
 from tokenizers import Tokenizer
 
 from aeroframe.llm import queries
@@ -26,3 +27,10 @@ def test_each_stage_takes_effect(spark, scratch_dir):
     assert set(found) == {1, 3, 4, 8}
     assert found[3] == encode(texts[3], add_special_tokens=False).ids
     assert found[4] == encode(texts[4].replace(" " + passage, ""), add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("label", [None, "und"])
+def test_documents_without_a_known_language_stay(spark, label):
+    rows = [(1, "a plain text", label), (2, "один", label), (3, "12 %%", label), (4, "", label), (5, None, label)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_languages(spark, docs, "").collect()} == {1, 2}
