@@ -34,3 +34,11 @@ def test_documents_without_a_known_language_stay(spark, label):
     rows = [(1, "a plain text", label), (2, "один", label), (3, "12 %%", label), (4, "", label), (5, None, label)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.known_languages(spark, docs, "").collect()} == {1, 2}
+
+
+def test_columns_named_like_the_prediction_keep_their_values(spark):
+    docs = spark.createDataFrame([(1, "a plain text", "en", 7, ["x"])], "doc_id long, text string, lang string, score int, lang_pred array<string>")
+    found = corpus_pipeline.known_languages(spark, docs, "")
+    assert found.dtypes == docs.dtypes
+    assert found.collect() == docs.collect()
+    assert corpus_pipeline.known_languages(spark, docs.drop("score", "lang_pred"), "").first().lang_pred == "en"
