@@ -126,6 +126,15 @@ def test_benchmark_leaks(spark):
     assert sorted(r.doc_id or 0 for r in decontaminate.without_leaks(docs, benchmark).collect()) == [0, 2, 3, 4, 6]
 
 
+def test_short_benchmark_items(spark):
+    """Items of fewer than five words, and items in scripts without spaces, are found inside a text."""
+    items = [(1, "Blue whales sing"), (2, "Quokka?"), (3, "最も高い山は何ですか"), (4, "山河"), (5, "?!"), (6, "whales sing low")]
+    texts = [(1, "they say blue whales, sing at night"), (2, "a quokka and a quokka"), (3, "では日本で最も高い山は何ですかと聞いた"), (4, "其山河甚美"), (5, "..."), (6, "blue sing whales; quokkas; 山の河")]
+    docs, benchmark = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.containment for r in decontaminate.find_leaks(docs, benchmark).collect()}
+    assert found == {(i, i): 1.0 for i in (1, 2, 3, 4)}
+
+
 def test_repeated_bytes_of_a_long_text(spark):
     """A passage across the border of two parts of a long text is found whole, and nothing else is."""
     rng = random.Random(4)
