@@ -65,7 +65,11 @@ def demand_forecast(envelopes: DataFrame, fit_weeks: int = FIT_WEEKS, horizon: i
 
 
 def backtest(envelopes: DataFrame, fit_weeks: int = FIT_WEEKS, horizon: int = HORIZON_WEEKS) -> DataFrame:
-    """One row: mean absolute error of the forecast and of repeating the last week, on held-out weeks."""
+    """One row: mean absolute error of the forecast and of repeating the last week, on held-out weeks.
+
+    Every destination counts in every held-out week, also one first booked
+    then: a missing forecast, last week or demand is zero.
+    """
     weekly = checkpointed(weekly_demand(envelopes))
     last_week = weekly.agg(F.max("week_start")).scalar()
     cut = F.date_sub(last_week, 7 * (horizon + 1))
@@ -73,8 +77,10 @@ def backtest(envelopes: DataFrame, fit_weeks: int = FIT_WEEKS, horizon: int = HO
     actual = weekly.where((F.col("week_start") > cut) & (F.col("week_start") < last_week))
     predicted = forecast_from(train, cut, cut, fit_weeks, horizon)
     naive = train.where(F.col("week_start") == cut).select("destination", F.col("passengers").alias("naive"))
-    joined = predicted.join(actual, ["destination", "week_start"], "left").join(naive, "destination", "left").fillna(0, ["passengers", "naive"])
-    return joined.agg(
+    ahead = weekly.select("destination").distinct().select("destination", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
+    held_out = ahead.select("destination", F.date_add(cut, F.col("h") * 7).alias("week_start"))
+    joined = held_out.join(predicted, ["destination", "week_start"], "left").join(actual, ["destination", "week_start"], "left").join(naive, "destination", "left")
+    return joined.fillna(0, ["forecast_passengers", "passengers", "naive"]).agg(
         F.avg(F.abs(F.col("forecast_passengers") - F.col("passengers"))).alias("forecast_mae"),
         F.avg(F.abs(F.col("naive") - F.col("passengers"))).alias("naive_mae"),
     )

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from aeroframe.models import age, cancellation, clustering
+from aeroframe.models import age, cancellation, clustering, forecast
 from aeroframe.models.common import is_test_record
 from aeroframe.plans import inputs, models
 from aeroframe.plans.destination_report import enrich_departures_table
@@ -42,8 +42,17 @@ def test_age_model_beats_the_mean(spark, medium_folder):
 def test_forecast_beats_repeating_the_last_week(spark, medium_folder):
     row = models.demand_backtest(spark, medium_folder).first()
     assert row.forecast_mae <= row.naive_mae
-    forecast = models.demand_forecast(spark, medium_folder)
-    assert forecast.where(F.col("forecast_passengers") < 0).count() == 0
+    ahead = models.demand_forecast(spark, medium_folder)
+    assert ahead.where(F.col("forecast_passengers") < 0).count() == 0
+
+
+def test_backtest_counts_destinations_first_booked_in_held_out_weeks(spark, monkeypatch):
+    rows = [("AMS", "2024-01-01", 4), ("AMS", "2024-01-08", 6), ("JFK", "2024-01-08", 10), ("AMS", "2024-01-22", 1)]
+    weekly = spark.createDataFrame(rows, "destination string, week_start string, passengers long").withColumn("week_start", F.to_date("week_start"))
+    monkeypatch.setattr(forecast, "weekly_demand", lambda envelopes: envelopes)
+    # Held out are the weeks of 8 and 15 January: AMS 6 and 0 after 4, JFK 10 and 0 after none.
+    row = forecast.backtest(weekly, fit_weeks=1, horizon=2).first()
+    assert (row.forecast_mae, row.naive_mae) == (4.0, 4.0)
 
 
 def test_every_destination_gets_one_cluster(spark, small_folder):
