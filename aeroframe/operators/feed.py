@@ -6,6 +6,8 @@ corrupt; the others are envelopes in the booking layout.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,53 +40,43 @@ def quarantine(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.where(~is_json_object(line_col))
 
 
-# Known fields of each object level of an envelope.
-TOP_FIELDS = ["timestamp", "event"]
-EVENT_FIELDS = ["DataElement"]
-ELEMENT_FIELDS = ["travelrecord"]
-RECORD_FIELDS = [f.name for f in schemas.TRAVEL_RECORD.fields]
-PASSENGER_FIELDS = [f.name for f in schemas.PASSENGER.fields]
-PRODUCT_FIELDS = [f.name for f in schemas.PRODUCT.fields]
-FLIGHT_FIELDS = [f.name for f in schemas.FLIGHT.fields]
-
-_TEXTS = T.ArrayType(T.StringType())
-
+def _layout(kind: T.DataType) -> dict | list | None:
+    """A read schema as nested dicts (objects), lists of one element (lists) and None (texts)."""
+    if isinstance(kind, T.StructType):
+        return {f.name: _layout(f.dataType) for f in kind.fields}
+    return [_layout(kind.elementType)] if isinstance(kind, T.ArrayType) else None
 
-def _keys(obj: Column) -> Column:
-    return F.coalesce(F.json_object_keys(obj), F.array().cast(_TEXTS))
 
+ENVELOPE_LAYOUT = _layout(schemas.BOOKING_EVENT)
 
-def _unknown(keys: Column, known: list[str], prefix: str) -> Column:
-    known_arr = F.array(*[F.lit(k) for k in known])
-    return F.transform(F.array_except(keys, known_arr), lambda k: F.concat(F.lit(prefix), k))
 
-
-def _entry_keys(entries: Column) -> Column:
-    return F.flatten(F.transform(F.coalesce(entries, F.array().cast(_TEXTS)), lambda e: _keys(e)))
+def unknown_paths(line: str) -> list[str]:
+    """Paths of the outermost object keys of a JSON text that the envelope layout does not know."""
+    # Objects become tuples of pairs, so a key that is repeated is seen each time.
+    values = [("", ENVELOPE_LAYOUT, json.loads(line, object_pairs_hook=tuple, parse_int=str, parse_float=str, strict=False))]
+    found = set()
+    while values:
+        path, known, value = values.pop()
+        if isinstance(value, list):
+            values += [(f"{path}[]", known[0] if isinstance(known, list) else None, v) for v in value]
+        elif isinstance(value, tuple):
+            for key, inner in value:
+                at = f"{path}.{key}" if path else key
+                if isinstance(known, dict) and key in known:
+                    values.append((at, known[key], inner))
+                else:
+                    found.add(at.encode(errors="replace").decode())
+    return list(found)
 
 
 def schema_drift(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Paths of object keys the envelope layout does not know, with the number of lines holding each.
 
-    Only the outermost unknown key of a path is reported. Each level is read
-    with the JSON path functions, so no schema has to anticipate new fields.
+    Only the outermost unknown key of a path is reported. Keys are found at any
+    depth, also where an object stands in place of a text or a list.
     """
-    line = F.col(line_col)
-    record = F.get_json_object(line, "$.event.DataElement.travelrecord")
-    passengers = F.from_json(F.get_json_object(record, "$.passengersList"), _TEXTS)
-    products = F.from_json(F.get_json_object(record, "$.productsList"), _TEXTS)
-    flights = F.transform(F.coalesce(products, F.array().cast(_TEXTS)), lambda p: F.get_json_object(p, "$.flight"))
-    rec = "event.DataElement.travelrecord"
-    paths = F.concat(
-        _unknown(_keys(line), TOP_FIELDS, ""),
-        _unknown(_keys(F.get_json_object(line, "$.event")), EVENT_FIELDS, "event."),
-        _unknown(_keys(F.get_json_object(line, "$.event.DataElement")), ELEMENT_FIELDS, "event.DataElement."),
-        _unknown(_keys(record), RECORD_FIELDS, f"{rec}."),
-        _unknown(_entry_keys(passengers), PASSENGER_FIELDS, f"{rec}.passengersList[]."),
-        _unknown(_entry_keys(products), PRODUCT_FIELDS, f"{rec}.productsList[]."),
-        _unknown(_entry_keys(flights), FLIGHT_FIELDS, f"{rec}.productsList[].flight."),
-    )
-    found = lines.where(is_json_object(line_col)).select(F.explode(F.array_distinct(paths)).alias("path"))
+    paths = F.udf(unknown_paths, T.ArrayType(T.StringType()), useArrow=True)(F.col(line_col))
+    found = lines.where(is_json_object(line_col)).select(F.explode(paths).alias("path"))
     return found.groupBy("path").agg(F.count(F.lit(1)).alias("lines"))
 
 

@@ -68,3 +68,15 @@ def test_schema_drift_finds_the_extra_field(spark, small_folder):
     with_channel = spark.read.parquet(os.path.join(small_folder, "booking_feed.parquet")).where(F.col("line").contains('"channel"')).count()
     if with_channel:
         assert any(p.endswith("channel") for p in paths)
+
+
+def test_schema_drift_finds_keys_in_place_of_texts_and_lists(spark):
+    """Made-up lines with objects where the layout has texts or lists."""
+    records = [
+        '{"passengersList": [{"age": {"value": {"deep": 1}}}, {"age": {"value": 2}}], "productsList": {"foo": 1}}',
+        '{"creationDate": [[{"day": 1}]], "productsList": [{"flight": [{"gate": 1}]}, {"flight": {"originAirport": {"code": "AMS"}}}]}',
+    ]
+    lines = spark.createDataFrame([(f'{{"event": {{"DataElement": {{"travelrecord": {r}}}}}}}',) for r in records] + [('{"event": ',)], "line string")
+    at = "event.DataElement.travelrecord."
+    keys = ["passengersList[].age.value", "productsList.foo", "creationDate[][].day", "productsList[].flight[].gate", "productsList[].flight.originAirport.code"]
+    assert {(r.path, r.lines) for r in ops.schema_drift(lines).collect()} == {(at + k, 1) for k in keys}
