@@ -8,39 +8,53 @@ producers that quote numbers and producers that do not agree.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aeroframe import schemas
 
-JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN,
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Spark's parser stops after the first JSON value and ignores what follows. Each line is therefore
+# parsed as the first entry of a list whose second entry has this key: the list has exactly these two
+# entries only if the line is one whole value. The key is new in every process, so no line can hold it.
+_END = f"end_{uuid.uuid4().hex}"
+
+
+def _entries(line: Column, layout: T.StructType) -> Column:
+    """The line, read in ``layout``, and the end mark, as a list."""
+    entry = T.StructType([*layout.fields, T.StructField(_END, T.StringType())])
+    return F.from_json(F.concat(F.lit("["), line, F.lit(f',{{"{_END}":""}}]')), T.ArrayType(entry), JSON_OPTIONS)
+
+
+def _is_object(entries: Column) -> Column:
+    """Whether the first of ``entries`` is an object that fills the line."""
+    whole = (F.size(entries) == 2) & F.get(entries, F.lit(0)).isNotNull() & F.get(entries, F.lit(1)).getField(_END).isNotNull()
+    return F.coalesce(whole, F.lit(False))
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
-    """Parse each line into the envelope layout.
+    """Parse each line, once, into the envelope layout.
 
     Returns the ``keep`` columns, ``timestamp``, ``event`` and ``is_corrupt``.
     """
     keep = list(keep or [])
-    line = F.col(line_col)
-    parsed = F.from_json(_quote_numbers(line), schemas.BOOKING_EVENT_WITH_CORRUPT, JSON_OPTIONS)
-    row = F.struct(parsed.getField("timestamp").alias("timestamp"), parsed.getField("event").alias("event"), (~is_json_object(line)).alias("is_corrupt"))
-    # A generator keeps filters on the result above the parse, which would otherwise be repeated in them.
-    return lines.select(*keep, F.inline(F.array(row)))
+    parsed = _entries(_quote_numbers(F.col(line_col)), schemas.BOOKING_EVENT)
+    # A generator is a step of its own: the optimizer would otherwise repeat the parse in everything that uses it.
+    once = lines.select(*keep, F.inline(F.array(F.struct(parsed.alias("_entries")))))
+    envelope = F.get("_entries", F.lit(0))
+    return once.select(*keep, *[envelope.getField(c).alias(c) for c in schemas.BOOKING_EVENT.names], (~_is_object(F.col("_entries"))).alias("is_corrupt"))
 
 
-# A line is an object if, as the only element of a list, it parses into this schema-free shape.
-_OBJECTS = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
-# A bare number that the parser would rewrite: one with a fraction or an exponent, or a negative zero.
-_REWRITTEN = r"[:\[,]\s*-?(?:[0-9]+[.eE]|0)"
-# What precedes a bare number since the last one (quoted text is skipped whole), and the number.
-_NUMBER = r'\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
+# How a bare number ends that the parser would rewrite: one with a fraction or an exponent, or a
+# negative zero. It also finds a few other values, which only costs time.
+_REWRITTEN = r"[.eE-][0-9+-][0-9]*\s*[,\]}]"
+# What precedes a bare number since the last one (quoted text is skipped whole), and the number. It
+# must be well formed and followed by what follows a value, so no malformed line becomes a valid one.
+_NUMBER = r'\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,\]}])'
 
 
 def _quote_numbers(line: Column) -> Column:
@@ -51,8 +65,8 @@ def _quote_numbers(line: Column) -> Column:
 def is_json_object(line: Column | str) -> Column:
     """True when the text is a single JSON object with nothing after it."""
     line = F.col(line) if isinstance(line, str) else line
-    found = F.from_json(F.concat(F.lit("["), line, F.lit("]")), _OBJECTS, JSON_OPTIONS)
-    return F.coalesce((F.size(found) == 1) & found[0].isNotNull(), F.lit(False))
+    # The list travels through transform, so that it is parsed once and not for each condition.
+    return F.element_at(F.transform(F.array(_entries(line, T.StructType())), _is_object), 1)
 
 
 def feed_envelopes(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:

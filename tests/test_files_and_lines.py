@@ -4,6 +4,7 @@ import os
 
 from aeroframe import schemas
 from aeroframe.functions.text import envelope_number
+from aeroframe.operators import feed
 from aeroframe.plans import destination_report, inputs
 from aeroframe.sources.files import EXACT_CSV, keep_spaces, read_airports_csv, write_report_csv
 from aeroframe.sources.lines import is_json_object, parse_lines
@@ -12,9 +13,19 @@ from oracle import as_bag
 
 
 def test_only_a_single_object_is_an_object(spark):
-    lines = {'{"a":1}': True, ' {"a":{"b":[1]}} ': True, '{"a":1} x': False, '{"a":1}{"b":2}': False, '{"a":1},{"b":2}': False, "[]": False, "null": False, "{}": True, '{"a":': False, "": False}
-    rows = spark.createDataFrame([(x,) for x in lines], "line string").select("line", is_json_object("line")).collect()
-    assert dict(map(tuple, rows)) == lines
+    """Made-up lines; a record cut from a list or followed by anything is malformed."""
+    valid = ['{"a":1}', ' {"a":{"b":[1]}} ', "{}", '{"a":-0.0}', '{"a":[1.5,-2e3 ]}', '{"a":"01 1.5"}']
+    malformed = ['{"a":1} x', '{"a":1}{"b":2}', '{"a":1},{"b":2}', "[]", "null", '{"a":', "", " ", "5", '[{"a":1}]']
+    malformed += ['{"a":1}]', '{"a":1}] junk', '{"a":1}][{', '{"a":1}],[{"end":""}', '{"a":1.50,2:3}', '{"a":1.5,"b":01}', '{1.5:2}', '{"a":1.5.2}', '{"a":-0.}', '{"a":.5}']
+    rows = spark.createDataFrame([(x,) for x in valid + malformed], "line string")
+    assert dict(map(tuple, rows.select("line", is_json_object("line")).collect())) == dict.fromkeys(valid, True) | dict.fromkeys(malformed, False)
+    assert {r.line for r in parse_lines(rows, keep=["line"]).where("NOT is_corrupt").collect()} == set(valid)
+    assert feed.count_events(rows).first().corrupt_records == len(malformed)
+
+
+def test_a_line_is_parsed_once(spark, small_folder):
+    counted = feed.count_events(inputs.feed(spark, small_folder))
+    assert counted._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
 
 
 def test_numbers_keep_their_text(spark):
@@ -24,6 +35,8 @@ def test_numbers_keep_their_text(spark):
     record = row.event.DataElement.travelrecord
     assert (row.timestamp, record.recordLocator, record.envelopNumber) == ("x 1.50", "A:2.50", "1.0")
     assert (record.passengersList[0].age, record.passengersList[0].weight, record.passengersList[0].tattoo) == ("34.50", "1e2", "7")
+    zero = parse_lines(spark.createDataFrame([('{"timestamp":-0}',)], "line string")).first()
+    assert zero.timestamp == "-0"
 
 
 def test_long_envelope_numbers_are_kept(spark):
