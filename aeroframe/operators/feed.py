@@ -6,8 +6,6 @@ corrupt; the others are envelopes in the booking layout.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,43 +38,73 @@ def quarantine(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.where(~is_json_object(line_col))
 
 
-def _layout(kind: T.DataType) -> dict | list | None:
-    """A read schema as nested dicts (objects), lists of one element (lists) and None (texts)."""
-    if isinstance(kind, T.StructType):
-        return {f.name: _layout(f.dataType) for f in kind.fields}
-    return [_layout(kind.elementType)] if isinstance(kind, T.ArrayType) else None
+def _key_paths(kind: T.DataType, at: str = "") -> list[str]:
+    """The paths of all object keys of a read schema; ``[]`` stands for the entries of a list."""
+    if isinstance(kind, T.ArrayType):
+        return _key_paths(kind.elementType, f"{at}[]")
+    if not isinstance(kind, T.StructType):
+        return []
+    paths = [(f"{at}.{f.name}" if at else f.name, f.dataType) for f in kind.fields]
+    return [p for path, inner in paths for p in (path, *_key_paths(inner, path))]
+
+
+KNOWN_PATHS = _key_paths(schemas.BOOKING_EVENT)
+# No path above goes through more objects than this.
+OBJECT_LEVELS = 1 + max(path.count(".") + 1 for path in KNOWN_PATHS)
+
+_NODES = "array<struct<path:string,known:boolean,value:variant>>"
+
+
+def _inside(node: Column) -> Column:
+    """The values of an object or a list, with their paths; anything else holds none."""
+    path, value = node.getField("path"), node.getField("value")
+    members = F.map_entries(F.try_variant_get(value, "$", "map<string,variant>"))
+    items = F.try_variant_get(value, "$", "array<variant>")
 
+    def member(entry: Column) -> Column:
+        key = entry.getField("key")
+        at = F.when(path == "", key).otherwise(F.concat(path, F.lit("."), key))
+        # A key with a dot or a bracket in it can look like a path of the layout.
+        known = at.isin(KNOWN_PATHS) & ~key.rlike(r"[.\[]")
+        return F.struct(at.alias("path"), known.alias("known"), entry.getField("value").alias("value"))
+
+    entry_path = F.concat(path, F.lit("[]"))
+    listed = F.transform(items, lambda v: F.struct(entry_path.alias("path"), F.lit(True).alias("known"), v.alias("value")))
+    return F.coalesce(F.transform(members, member), listed, F.array().cast(_NODES))
+
+
+def unknown_paths(line: Column) -> Column:
+    """Paths of the outermost object keys of a JSON text that the envelope layout does not know, each once.
+
+    Values are opened level by level, as Variants. A level leads into an object
+    that the layout knows or into a list, so there are at most as many levels as
+    the layout has objects and the text has opening brackets.
+    """
+    levels = F.length(line) - F.length(F.replace(line, F.lit("["), F.lit(""))) + OBJECT_LEVELS
+    root = F.array(F.struct(F.lit("").alias("path"), F.lit(True).alias("known"), F.try_parse_json(line).alias("value")))
+    start = F.struct(F.array().cast("array<string>").alias("found"), root.cast(_NODES).alias("open"))
 
-ENVELOPE_LAYOUT = _layout(schemas.BOOKING_EVENT)
+    def sorted_out(found: Column, nodes: Column) -> Column:
+        unknown = F.transform(F.filter(nodes, lambda n: ~n.getField("known")), lambda n: n.getField("path"))
+        return F.struct(F.array_union(found, unknown).alias("found"), F.filter(nodes, lambda n: n.getField("known")).alias("open"))
 
+    def next_level(state: Column, _: Column) -> Column:
+        nodes = F.flatten(F.transform(state.getField("open"), _inside))
+        return F.element_at(F.transform(F.array(nodes), lambda n: sorted_out(state.getField("found"), n)), 1)
 
-def unknown_paths(line: str) -> list[str]:
-    """Paths of the outermost object keys of a JSON text that the envelope layout does not know."""
-    # Objects become tuples of pairs, so a key that is repeated is seen each time.
-    values = [("", ENVELOPE_LAYOUT, json.loads(line, object_pairs_hook=tuple, parse_int=str, parse_float=str, strict=False))]
-    found = set()
-    while values:
-        path, known, value = values.pop()
-        if isinstance(value, list):
-            values += [(f"{path}[]", known[0] if isinstance(known, list) else None, v) for v in value]
-        elif isinstance(value, tuple):
-            for key, inner in value:
-                at = f"{path}.{key}" if path else key
-                if isinstance(known, dict) and key in known:
-                    values.append((at, known[key], inner))
-                else:
-                    found.add(at.encode(errors="replace").decode())
-    return list(found)
+    return F.aggregate(F.sequence(F.lit(1), levels), start, next_level, lambda state: state.getField("found"))
 
 
 def schema_drift(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Paths of object keys the envelope layout does not know, with the number of lines holding each.
 
     Only the outermost unknown key of a path is reported. Keys are found at any
-    depth, also where an object stands in place of a text or a list.
+    depth, also where an object stands in place of a text or a list. Where an
+    object repeats a key, its last value counts, as when envelopes are read; the
+    session setting that allows such objects stays set.
     """
-    paths = F.udf(unknown_paths, T.ArrayType(T.StringType()), useArrow=True)(F.col(line_col))
-    found = lines.where(is_json_object(line_col)).select(F.explode(paths).alias("path"))
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    found = lines.where(is_json_object(line_col)).select(F.explode(unknown_paths(F.col(line_col))).alias("path"))
     return found.groupBy("path").agg(F.count(F.lit(1)).alias("lines"))
 
 

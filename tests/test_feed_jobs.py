@@ -79,4 +79,13 @@ def test_schema_drift_finds_keys_in_place_of_texts_and_lists(spark):
     lines = spark.createDataFrame([(f'{{"event": {{"DataElement": {{"travelrecord": {r}}}}}}}',) for r in records] + [('{"event": ',)], "line string")
     at = "event.DataElement.travelrecord."
     keys = ["passengersList[].age.value", "productsList.foo", "creationDate[][].day", "productsList[].flight[].gate", "productsList[].flight.originAirport.code"]
-    assert {(r.path, r.lines) for r in ops.schema_drift(lines).collect()} == {(at + k, 1) for k in keys}
+    found = ops.schema_drift(lines)
+    assert {(r.path, r.lines) for r in found.collect()} == {(at + k, 1) for k in keys}
+    assert "Python" not in found._jdf.queryExecution().toString()
+
+
+def test_schema_drift_of_odd_lines(spark):
+    """Made-up lines: malformed ones, repeated keys, keys that look like paths, text that looks like an object."""
+    texts = ['{"a":1}]', '{"b":1} x', "null", '{"timestamp":"{\\"c\\":1}"}', '{"timestamp":{"d":1},"timestamp":{"e":1}}', '{"event.DataElement":1,"f":[{"g":1}]}', '{"timestamp":[[[[[[[[[[{"h":1}]]]]]]]]]]}']
+    found = ops.schema_drift(spark.createDataFrame([(t,) for t in texts], "line string"))
+    assert {(r.path, r.lines) for r in found.collect()} == {(p, 1) for p in ["timestamp.e", "event.DataElement", "f", "timestamp" + "[]" * 10 + ".h"]}
