@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeroframe.llm import bpe, byte_repeats, decontaminate, language, quality, simhash, token_counts, token_files, top_k, word_repeats
+from aeroframe.llm import bpe, byte_repeats, decontaminate, exact_duplicates, language, merkle, quality, simhash, token_counts, token_files, top_k, word_repeats
 from aeroframe.session import job_folder, work_root
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -86,3 +86,22 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document, with its source as host and the source's language editions as paths."""
     documents = _table(spark, folder, "documents").select("doc_id", "text", F.col("source").alias("host"), F.col("lang").alias("path"))
     return quality.score_quality(documents, _table(spark, folder, "labels"))
+
+
+def identical_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of equal texts; the one with the largest id stays."""
+    return exact_duplicates.exact_duplicates(_table(spark, folder, "documents"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's digest and proof in a Merkle tree by language, and a trial of the proofs.
+
+    For the trial, one in seven documents has its ``n_chars`` raised by one
+    (a null stays): ``verified`` tells whether the digest still leads to the root.
+    """
+    documents = _table(spark, folder, "documents")
+    raised = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    leaf, tried = (merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n, F.col("text")) for n in (F.col("n_chars"), raised))
+    manifest = merkle.merkle_manifest(documents.withColumn("tried", tried), leaf, F.col("lang"), F.col("doc_id"), ["doc_id", "tried"])
+    result = manifest.select("doc_id", "leaf", F.col("group_root").alias("subroot"), "root", merkle.proof_digest(F.col("path")).alias("proof_sha256"), merkle.folded_root(F.col("tried"), F.col("path")).alias("folded_root"))
+    return result.withColumn("verified", F.col("folded_root") == F.col("root"))
