@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeroframe.llm import bpe, byte_repeats, decontaminate, exact_duplicates, language, merkle, quality, simhash, token_counts, token_files, top_k, word_repeats
+from aeroframe.llm import bpe, byte_repeats, decontaminate, exact_duplicates, hard_negatives, language, merkle, quality, simhash, token_counts, token_files, top_k, word_repeats
 from aeroframe.session import job_folder, work_root
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -63,10 +63,13 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches of every fiftieth embedding among all others, by integer inner product."""
-    embeddings = _table(spark, folder, "embeddings")
+    return top_k.exact_top_k(whole_vectors(_table(spark, folder, "embeddings")).select("vec_id", "vector"), F.col("vec_id") % 50 == 0, 5)
+
+
+def whole_vectors(embeddings: DataFrame) -> DataFrame:
+    """Add ``vector``, the components in whole 256ths, rounded down; vectors with a null or non-finite component are left out."""
     finite = F.forall("embedding", lambda x: ~F.isnan(x) & (F.abs(x) < float("inf")))
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
-    return top_k.exact_top_k(embeddings.where(finite).select("vec_id", whole.alias("vector")), F.col("vec_id") % 50 == 0, 5)
+    return embeddings.where(finite).withColumn("vector", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,3 +108,10 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
     manifest = merkle.merkle_manifest(documents.withColumn("tried", tried), leaf, F.col("lang"), F.col("doc_id"), ["doc_id", "tried"])
     result = manifest.select("doc_id", "leaf", F.col("group_root").alias("subroot"), "root", merkle.proof_digest(F.col("path")).alias("proof_sha256"), merkle.folded_root(F.col("tried"), F.col("path")).alias("folded_root"))
     return result.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding. One row in seven gets the next label first, so that some labels are wrong, as in real data."""
+    vectors = whole_vectors(_table(spark, folder, "embeddings"))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(vectors.select("vec_id", label.alias("label"), "vector"), F.col("vec_id") % 100 == 0)
