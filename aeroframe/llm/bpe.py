@@ -77,13 +77,13 @@ class Merges:
         self.known[key] = free
         return free
 
-    def _last(self, text: str, at: int, last: list[int], tokens: dict[str, int]) -> int:
-        """The last token of ``text[:at]``, given the last tokens of its shorter prefixes."""
-        for start in range(max(0, at - self.longest), at):
-            token = tokens.get(text[start:at])
-            if token is not None and (not start or self.may_follow(last[start], token)):
+    def _last(self, tail: str, at: int, last: list[int], tokens: dict[str, int]) -> int:
+        """The last token of a prefix of ``at`` characters that ends with ``tail``, given the last tokens of its shorter prefixes."""
+        for size in range(len(tail), 0, -1):
+            token = tokens.get(tail[-size:])
+            if token is not None and (size == at or self.may_follow(last[at - size], token)):
                 return token
-        raise ValueError(f"no token ends {text[:at]!r}")
+        raise ValueError(f"no token ends {tail!r}")
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """The ids of each word. A word's final character may only be part of a token that ends words."""
@@ -97,19 +97,19 @@ class Merges:
             node.setdefault(END, []).append(number)
         found: list[list[int]] = [[] for _ in words]
         last = [0] * (max(map(len, words), default=0) + 1)
-        waiting = [(trie, "")]
+        # Of the characters down to a node, only those that a token can hold are kept.
+        waiting = [(trie, 0, "")]
         while waiting:
-            node, prefix = waiting.pop()
-            depth = len(prefix)
+            node, depth, tail = waiting.pop()
             if depth:
-                last[depth] = self._last(prefix, depth, last, self.inner)
+                last[depth] = self._last(tail, depth, last, self.inner)
             for c, below in node.items():
                 if c is not END:
-                    waiting.append((below, prefix + c))
+                    waiting.append((below, depth + 1, (tail + c)[-self.longest :]))
                     continue
                 for number in below:
                     at = depth + 1
-                    token = self._last(words[number], at, last, self.final)
+                    token = self._last(words[number][-self.longest :], at, last, self.final)
                     ids = [token]
                     while at := at - self.length[token]:
                         token = last[at]

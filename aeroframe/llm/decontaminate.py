@@ -20,6 +20,8 @@ from aeroframe.llm.storage import saved
 
 SHINGLE = 5
 CONTAINMENT = 0.8
+# Ordinary documents hold a shorter item, such as "yes" or a name, by chance.
+LEAK_WORDS = 8
 # Scripts written without spaces between words. The range before them spares other letters the slow search for their script.
 UNSPACED = r"[\x{E00}-\x{10FFFF}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]]"
 
@@ -80,7 +82,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, containment: float = CONTA
     return found.groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text holds no benchmark item; rows without ``doc_id`` stay."""
-    leaked = saved(find_leaks(docs, benchmark).select("doc_id").distinct(), "leaked-documents")
+def without_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = LEAK_WORDS) -> DataFrame:
+    """The rows of ``docs`` whose text holds no benchmark item of at least ``min_words`` words.
+
+    Rows without ``doc_id`` or text stay, and repeated rows stay or go together.
+    """
+    long = benchmark.where(F.size(words(F.col("text"))) >= min_words)
+    leaked = saved(find_leaks(docs, long).select("doc_id").distinct(), "leaked-documents")
     return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)

@@ -145,7 +145,8 @@ def merkle_manifest(rows: DataFrame, leaf: Column, group: Column, order: Column,
     """
     team = F.coalesce(F.concat(F.lit("+"), group), F.lit(""))
     item = F.struct(*keep, leaf.alias("leaf"))
-    groups = _tree(rows.select(team.alias("team"), order.alias("place"), leaf.alias("digest"), item.alias("item")))
+    # Sorting reads its input twice; what is read is this narrow table and not the whole rows.
+    groups = _tree(saved(rows.select(team.alias("team"), order.alias("place"), leaf.alias("digest"), item.alias("item")), "row-digests"))
     # The roots of the groups are the rows of one more tree.
     tops = groups[-1].select(F.lit("").alias("team"), F.col("team").alias("place"), "digest", F.struct("team", "digest").alias("item"))
     crown = _tree(tops)

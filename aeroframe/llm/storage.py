@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import ctypes
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -19,9 +21,24 @@ def map_batches(df: DataFrame, function: Callable, schema: StructType | str) ->
 
     Spark otherwise counts rows only, and ten thousand long texts fill an
     executor's memory several times over. The limit stays set in the session.
+    A worker process serves many tasks, of other operators too, so each task
+    gives its memory back when it ends.
     """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        release_memory()
+
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH))
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(run, schema)
+
+
+def release_memory() -> None:
+    """Return freed memory of this process to the system, where the C library can."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:

@@ -9,6 +9,7 @@ and joining these intervals with those of the sections attributes every token.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,19 +21,35 @@ from aeroframe.llm.storage import map_batches
 
 # How the byte-level vocabulary splits a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space as the pattern sees it. A long run of it exceeds what the search for the pattern can remember; this one for it alone can't.
+BLANKS = r"\s+"
+LONG_BLANKS = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{10000,}")
 FIRST, LARGEST = "first", "largest"
 NEWLINE = 10
 SCHEMA = "doc_id long, section int, start long, n_chars long, n_tokens long, n_crossing long"
 
 
-def load_encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
+def load_encoding(path: str, pattern: str = PATTERN) -> tuple[tiktoken.Encoding, np.ndarray]:
     """The encoding of a rank file and the length of every token in bytes."""
     with open(path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
     lengths = np.zeros(max(ranks.values()) + 1, np.int64)
     for token, rank in ranks.items():
         lengths[rank] = len(token)
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), lengths
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}), lengths
+
+
+def encode(encoding: tiktoken.Encoding, blanks: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a text; ``blanks`` has the same vocabulary and the pattern ``BLANKS``.
+
+    The main pattern takes a run of blanks as one piece, but for the last blank before a word, so a long run is encoded apart.
+    """
+    parts, at = [], 0
+    for run in LONG_BLANKS.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        parts += [(encoding, text[at : run.start()]), (blanks, text[run.start() : end])]
+        at = end
+    return np.concatenate([by.encode_to_numpy(part, disallowed_special=()) for by, part in [*parts, (encoding, text[at:])]])
 
 
 def attribute(token_ends: np.ndarray, section_ends: np.ndarray, rule: str) -> tuple[np.ndarray, np.ndarray]:
@@ -68,6 +85,7 @@ def section_token_counts(docs: DataFrame, ranks_path: str, rule: str = FIRST) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, lengths = load_encoding(ranks_path)
+        blanks, _ = load_encoding(ranks_path, BLANKS)
         for batch in batches:
             found: list[tuple[np.ndarray, ...]] = []
             size = 0
@@ -76,7 +94,7 @@ def section_token_counts(docs: DataFrame, ranks_path: str, rule: str = FIRST) ->
                 ends = np.flatnonzero(data == NEWLINE) + 1
                 if not len(ends) or ends[-1] < len(data):
                     ends = np.append(ends, len(data))
-                ids = encoding.encode_to_numpy(text or "", disallowed_special=())
+                ids = encode(encoding, blanks, text or "")
                 tokens, crossing = attribute(np.cumsum(lengths[ids]), ends, rule) if len(ids) else (np.zeros(1, int), np.zeros(1, int))
                 chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[np.concatenate([[0], ends])]
                 found.append((np.full(len(ends), -1 if doc_id is None else doc_id), np.full(len(ends), doc_id is None), np.arange(len(ends)), chars[:-1], np.diff(chars), tokens, crossing))

@@ -10,6 +10,7 @@ Words are given as strings with one character per UTF-8 byte.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from array import array
 from collections.abc import Callable, Iterable
@@ -55,16 +56,19 @@ class WordSplitter:
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
         self.special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
+        # With brackets around it, split() also gives the special tokens, at odd places.
+        self.marks = re.compile(f"({'|'.join(map(re.escape, sorted(self.special)))})")
 
     def _other(self, text: str) -> list[str]:
         """Words of a text with special tokens or rare characters; a special token is marked by a leading space."""
-        found = [(at, s) for s in self.special if (at := text.find(s)) >= 0]
-        if found:
-            at, s = min(found)
-            rest = text[at + len(s) :]
-            return (self._other(text[:at]) if at else []) + [" " + s] + (self._other(rest) if len(found) and rest else [])
-        text = self.tokenizer.normalizer.normalize_str(text)
-        return [word.translate(BYTE_OF) for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+        words = []
+        for number, part in enumerate(self.marks.split(text) if self.special else [text]):
+            if number % 2:
+                words.append(" " + part)
+            elif part:
+                part = self.tokenizer.normalizer.normalize_str(part)
+                words += [word.translate(BYTE_OF) for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(part)]
+        return words
 
     def split(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """All words of ``texts`` in order, and how many each text has."""

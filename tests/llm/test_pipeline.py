@@ -29,6 +29,13 @@ def test_each_stage_takes_effect(spark, scratch_dir):
     assert found[4] == encode(texts[4].replace(" " + passage, ""), add_special_tokens=False).ids
 
 
+def test_short_benchmark_items_drop_no_documents(spark, scratch_dir):
+    long = "which river runs through the old town of the capital"
+    spark.createDataFrame([(1, "Paris"), (2, "Yes"), (3, None), (4, long)], "item_id long, text string").write.parquet(os.path.join(scratch_dir, "benchmark.parquet"))
+    docs = spark.createDataFrame([(1, "Yes, that is Paris."), (2, f"{long} is asked"), (3, None), (3, None)], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.without_benchmark(spark, docs, scratch_dir).orderBy("doc_id").collect()] == [1, 3, 3]
+
+
 @pytest.mark.parametrize("label", [None, "und"])
 def test_documents_without_a_known_language_stay(spark, label):
     rows = [(1, "a plain text", label), (2, "один", label), (3, "12 %%", label), (4, "", label), (5, None, label)]

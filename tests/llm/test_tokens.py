@@ -38,6 +38,23 @@ def test_words_encode_and_decode_like_the_library(word_file):
     assert [len(x) for x in together] == [len(library.encode(t or "", add_special_tokens=False).ids) for t in ODD]
 
 
+def test_many_special_tokens_and_long_words(word_file):
+    library, own = Tokenizer.from_file(word_file), bpe.Codec(word_file)
+    for text in ["a<|endoftext|>" * 5000, "<|endoftext|><|startoftext|>b", "abcab" * 40_000]:
+        assert own.encode([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_long_runs_of_blanks():
+    """Made-up texts; shorter runs are compared with the library, which can't encode the longest."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    (encoding, lengths), (alone, _) = token_counts.load_encoding(path), token_counts.load_encoding(path, token_counts.BLANKS)
+    for blanks in (" " * 20_000, "\n" * 10_001, " \t\u3000" * 5000, " " * 9999):
+        for text in (blanks, f"a{blanks}b", f"{blanks}b {blanks}", f"x {blanks}\x1c{blanks}1"):
+            assert token_counts.encode(encoding, alone, text).tolist() == encoding.encode_ordinary(text)
+    text = "a" + " " * 2_000_000 + "b"
+    assert lengths[token_counts.encode(encoding, alone, text)].sum() == len(text)
+
+
 def test_every_row_is_encoded(odd_docs, word_file):
     rows = {r.doc_id: r for r in bpe.encode_documents(odd_docs, word_file, with_ids=True).collect()}
     assert len(rows) == len(ODD)
@@ -66,12 +83,33 @@ def test_token_file_round_trip(spark, odd_docs, word_file, scratch_dir):
         start += len(ids)
 
 
+def test_tables_without_rows(spark, odd_docs, word_file, scratch_dir):
+    path = os.path.join(scratch_dir, "nothing")
+    token_files.write_token_file(odd_docs.limit(0), path, word_file, end_id=2)
+    assert token_files.read_token_file(spark, path).count() == token_files.token_file_checksums(spark, path).count() == 0
+    assert token_counts.section_token_counts(odd_docs.limit(0), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).count() == 0
+
+
 def test_tokens_go_to_the_section_that_the_rule_names():
     ends, sections = np.array([3, 8, 10]), np.array([4, 10])
     assert [x.tolist() for x in token_counts.attribute(ends, sections, token_counts.FIRST)] == [[2, 1], [1, 0]]
     assert [x.tolist() for x in token_counts.attribute(ends, sections, token_counts.LARGEST)] == [[1, 2], [0, 1]]
 
 
+def test_lines_get_the_tokens_that_start_in_them(odd_docs):
+    """Against decoding the tokens one by one."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encoding, _ = token_counts.load_encoding(path)
+    found = {(r.doc_id, r.section): r.n_tokens for r in token_counts.section_token_counts(odd_docs, path).collect()}
+    for i, text in enumerate(ODD):
+        at, data = 0, (text or "").encode()
+        counts = [0] * (data.count(b"\n") + (not data.endswith(b"\n")))
+        for token in encoding.encode_ordinary(text or ""):
+            counts[data[:at].count(b"\n")] += 1
+            at += len(encoding.decode_single_token_bytes(token))
+        assert counts == [n for (doc, _), n in sorted(found.items()) if doc == i]
+
+
 def test_section_counts_add_up_to_the_whole_text(odd_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     encoding, _ = token_counts.load_encoding(path)
