@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aeroframe.functions.times import EVENT_TIME_PATTERN
+
 # The report's default selection: confirmed seats on flights operated by KL
 # carriers out of the three Dutch airports.
 CONFIRMED = "CONFIRMED"
@@ -22,6 +24,16 @@ def event_in_range(start: str, end: str, col: str = "timestamp") -> Column:
     return F.col(col).between(midnight(start), midnight(end))
 
 
+def envelopes_in_range(events: DataFrame, start: str, end: str) -> DataFrame:
+    """The envelopes that can have an event time in the range, before any of them is flattened.
+
+    Valid time texts all have one width, so they sort like the times. The filter
+    compares texts, and Parquet skips the row groups whose statistics rule it out.
+    """
+    first, last = (F.date_format(midnight(day), EVENT_TIME_PATTERN) for day in (start, end))
+    return events.where(F.col("timestamp").between(first, last))
+
+
 def status_is(status: str = CONFIRMED, col: str = "product_booking_status") -> Column:
     """Booking status equal to ``status`` exactly (case matters)."""
     return F.col(col) == status

@@ -7,7 +7,7 @@ without materialising the passenger x product fan-out.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from aeroframe.functions.ages import MAX_AGE, MIN_AGE, out_of_range, parse_age
@@ -26,14 +26,18 @@ def _age_stats(age: Column, weight: Column) -> list[Column]:
     ]
 
 
-def age_stats(events: DataFrame) -> DataFrame:
+def age_stats(events: DataFrame, records: Observation | None = None) -> DataFrame:
     """One row: ``flat_rows``, ``out_of_range``, ``ages_used`` and ``mean_age`` of the flat rows of ``events``.
 
     Reads only the passenger ages and one product leaf (for the product count).
+    ``records`` gets the number of envelopes as ``count``, counted on the way.
     """
     tr = "event.DataElement.travelrecord"
     n_products = F.coalesce(F.size(F.col(f"{tr}.productsList.bookingStatus")), F.lit(0)).cast("long")
-    entries = events.select(n_products.alias("n_products"), F.explode(F.col(f"{tr}.passengersList.age")).alias("age"))
+    ages = events.select(n_products.alias("n_products"), F.col(f"{tr}.passengersList.age").alias("ages"))
+    if records is not None:
+        ages = ages.observe(records, F.count(F.lit(1)).alias("count"))
+    entries = ages.select("n_products", F.explode("ages").alias("age"))
     # Parse once per entry; the aggregates below use the parsed value several times.
     entries = entries.where(F.col("n_products") > 0).select("n_products", parse_age(F.col("age")).alias("age_value"))
     return entries.agg(*_age_stats(F.col("age_value"), F.col("n_products")))

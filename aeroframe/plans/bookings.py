@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aeroframe.operators.enrich import with_calendar, join_destination_country
-from aeroframe.operators.filters import confirmed_departures as select_confirmed
+from aeroframe.operators.filters import confirmed_departures as select_confirmed, envelopes_in_range
 from aeroframe.operators.flatten import flatten_bookings as flatten
 from aeroframe.operators.quality import age_stats, mean_age as mean_of, repair_ages as repair, validate_ages as validate
 from aeroframe.operators.report import aggregate_destinations as aggregate
@@ -49,7 +49,7 @@ def repair_ages(spark: SparkSession, folder: str) -> DataFrame:
 
 def confirmed_departures(spark: SparkSession, folder: str, start: str = SELECTION_START, end: str = SELECTION_END) -> DataFrame:
     """Flat rows of confirmed KL-operated departures from AMS, RTM or EIN with event time in range."""
-    return select_confirmed(flatten(inputs.events(spark, folder)), start, end)
+    return select_confirmed(flatten(envelopes_in_range(inputs.events(spark, folder), start, end)), start, end)
 
 
 def aggregate_destinations(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,10 +25,10 @@ import argparse
 import logging
 import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from aeroframe.operators.enrich import enrich_departures
-from aeroframe.operators.filters import CARRIER_PREFIX, CONFIRMED, DUTCH_ORIGINS, confirmed_departures
+from aeroframe.operators.filters import CARRIER_PREFIX, CONFIRMED, DUTCH_ORIGINS, confirmed_departures, envelopes_in_range
 from aeroframe.operators.flatten import flatten_bookings
 from aeroframe.operators.quality import age_stats, repair_ages
 from aeroframe.operators.report import aggregate_destinations, top_destinations
@@ -72,7 +72,7 @@ def enriched_rows(
     The age statistics cover every flat row of ``events``, before any filter.
     """
     stats = age_stats(events) if stats is None else stats
-    flat = repair_ages(flatten_bookings(events, columns=REPORT_COLUMNS), stats)
+    flat = repair_ages(flatten_bookings(envelopes_in_range(events, start, end), columns=REPORT_COLUMNS), stats)
     kept = confirmed_departures(flat, start, end, status, carrier_prefix, origins)
     return enrich_departures(kept, airports)
 
@@ -121,9 +121,10 @@ def run(
     The report is small (one row per destination, country, season and
     weekday), so it is persisted once and reused by the preview and the write.
     """
-    log.info("loaded %d booking records", events.count())
-    stats = age_stats(events).persist()
+    records = Observation("booking records")
+    stats = age_stats(events, records).persist()
     row = stats.first()
+    log.info("read %d booking records", records.get["count"])
     if row["out_of_range"]:
         log.warning(
             "age check failed: %d flat rows outside 0..120; negative and missing ages get the mean %s",
@@ -132,7 +133,7 @@ def run(
         )
     report = aggregate_destinations(enriched_rows(events, airports, start, end, stats=stats)).persist()
     try:
-        print("--- Top destinations ---")
+        print(f"The {preview_rows} destinations with most passengers:")
         report.show(preview_rows, truncate=False)
         write_report_csv(report, f"{output_path.rstrip('/')}/report")
     finally:

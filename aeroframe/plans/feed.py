@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from aeroframe.operators import feed as ops
 from aeroframe.operators.upsert import add_partials, append_new_lines
 from aeroframe.operators.flatten import flatten_bookings
-from aeroframe.operators.report import top_destinations
+from aeroframe.operators.quality import age_stats
+from aeroframe.operators.report import aggregate_destinations, top_destinations
 from aeroframe.operators.state import ENVELOPE_SCHEMA, envelope_partials, merged_record_state, state_from_partials
 from aeroframe.plans import inputs
-from aeroframe.plans.destination_report import DEFAULT_END, DEFAULT_START, report_of
+from aeroframe.plans.destination_report import DEFAULT_END, DEFAULT_START, enriched_rows, report_of
 from aeroframe.sources.files import write_report_csv, write_table
 from aeroframe.sources.lines import feed_envelopes
 from aeroframe.sources.tables import read_booking_events, read_booking_feed
@@ -33,11 +34,10 @@ def flatten_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_feed(spark: SparkSession, folder: str, output_path: str) -> DataFrame:
     """Parse the feed, log its line counts, and write the flat rows as a Parquet table."""
-    counts = count_events(spark, folder).first()
-    log.info("feed lines: %d, corrupt: %d", counts["records"], counts["corrupt_records"])
-    flat = flatten_feed(spark, folder)
-    write_table(flat, output_path)
-    return flat
+    counts = Observation("feed lines")
+    write_table(flatten_bookings(feed_envelopes(inputs.feed(spark, folder), counts=counts)), output_path)
+    log.info("feed lines: %d, corrupt: %d", counts.get["records"], counts.get["corrupt"])
+    return spark.read.parquet(output_path)
 
 
 def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,13 +120,17 @@ def destination_report_from_feed(spark: SparkSession, folder: str, start: str =
 
 def run_report_from_feed(spark: SparkSession, folder: str, output_path: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
     """The whole job on the feed: log counts, report, preview the top 20 and write CSV."""
-    counts = count_events(spark, folder).first()
-    log.info("feed lines: %d, corrupt: %d", counts["records"], counts["corrupt_records"])
-    report = destination_report_from_feed(spark, folder, start, end).persist()
+    counts = Observation("feed lines")
+    envelopes = feed_envelopes(inputs.feed(spark, folder), counts=counts)
+    stats = age_stats(envelopes).persist()
+    report = aggregate_destinations(enriched_rows(feed_envelopes(inputs.feed(spark, folder)), inputs.airports(spark, folder), start, end, stats=stats)).persist()
     try:
+        stats.first()
+        log.info("feed lines: %d, corrupt: %d", counts.get["records"], counts.get["corrupt"])
         top_destinations(report).show(20, truncate=False)
         write_report_csv(report, output_path)
     finally:
         report.unpersist()
+        stats.unpersist()
     return report
 

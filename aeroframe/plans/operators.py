@@ -65,7 +65,8 @@ def explode_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_event_range(spark: SparkSession, folder: str, start: str = SELECTION_START, end: str = SELECTION_END) -> DataFrame:
     """Flat rows with event time between the two midnights, inclusive."""
-    return filters.filter_event_range(_flat(spark, folder), start, end)
+    events = filters.envelopes_in_range(inputs.events(spark, folder), start, end)
+    return filters.filter_event_range(flatten_bookings(events), start, end)
 
 
 def filter_status(spark: SparkSession, folder: str) -> DataFrame:

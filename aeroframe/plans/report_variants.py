@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aeroframe.operators import report
 from aeroframe.operators.enrich import join_destination_country, project_enriched, with_local_calendar
-from aeroframe.operators.filters import confirmed_departures
+from aeroframe.operators.filters import confirmed_departures, envelopes_in_range
 from aeroframe.operators.flatten import flatten_bookings
 from aeroframe.operators.quality import age_stats, repair_ages
 from aeroframe.plans import inputs
@@ -77,7 +77,7 @@ def local_departure_weekday(spark: SparkSession, folder: str, start: str = DEFAU
     """The destination report with season and weekday in the origin's standard local time."""
     events = inputs.events(spark, folder)
     airports = inputs.airports(spark, folder)
-    flat = repair_ages(flatten_bookings(events, columns=REPORT_COLUMNS), age_stats(events))
+    flat = repair_ages(flatten_bookings(envelopes_in_range(events, start, end), columns=REPORT_COLUMNS), age_stats(events))
     kept = confirmed_departures(flat, start, end)
     rows = project_enriched(with_local_calendar(join_destination_country(kept, airports), airports))
     return report.aggregate_destinations(rows)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,7 +69,12 @@ def is_json_object(line: Column | str) -> Column:
     return F.element_at(F.transform(F.array(_entries(line, T.StructType())), _is_object), 1)
 
 
-def feed_envelopes(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """The envelopes of the lines that are JSON objects, in the booking_events layout."""
+def feed_envelopes(lines: DataFrame, keep: list[str] | None = None, counts: Observation | None = None) -> DataFrame:
+    """The envelopes of the lines that are JSON objects, in the booking_events layout.
+
+    ``counts`` gets the number of lines (``records``) and of corrupt ones (``corrupt``) when the result is computed.
+    """
     parsed = parse_lines(lines, keep=keep)
+    if counts is not None:
+        parsed = parsed.observe(counts, F.count(F.lit(1)).alias("records"), F.count_if("is_corrupt").alias("corrupt"))
     return parsed.where(~F.col("is_corrupt")).drop("is_corrupt")
