@@ -243,6 +243,13 @@ def envelope_partials(envelopes: DataFrame, from_feed: bool) -> DataFrame:
     )
 
 
+def merged_partials(partials: DataFrame) -> DataFrame:
+    """Partials of the same record, envelope and source folded into one row."""
+    keys = ["locator", "envelope", "from_feed"]
+    folded = partials.groupBy(*keys).agg(*[(F.min if c == "first_event_time" else F.max)(c).alias(c) for c in ENVELOPE_SCHEMA.names if c not in keys])
+    return folded.select(*ENVELOPE_SCHEMA.names)
+
+
 def state_from_partials(partials: DataFrame) -> DataFrame:
     """The per-record state from envelope partials of landed and feed envelopes."""
     per_env = partials.groupBy("locator", "envelope").agg(

@@ -17,6 +17,7 @@ from aeroframe.plans.destination_report import DEFAULT_END, DEFAULT_START, enric
 from aeroframe.sources.files import write_report_csv, write_table
 from aeroframe.sources.lines import feed_envelopes
 from aeroframe.sources.tables import read_booking_events, read_booking_feed
+from aeroframe.sources.versions import VersionedTable
 from aeroframe.session import checkpointed
 
 log = logging.getLogger(__name__)
@@ -99,7 +100,7 @@ def upsert_feed_state(spark: SparkSession, folder: str, state_path: str, quarant
     ``state_path/envelopes`` keeps one small row per record and envelope and
     only grows, so an envelope that comes late still counts, in whatever order
     runs happen. ``state_path/records`` has the state of every record, worked out
-    from it: a stop while it is written loses nothing, and a rerun completes it.
+    from it, as a ``VersionedTable``: readers find a complete state at any time.
     Feed lines that are not JSON objects are added to ``quarantine_path``
     when given, each line once however often the job runs.
     """
@@ -109,8 +110,9 @@ def upsert_feed_state(spark: SparkSession, folder: str, state_path: str, quarant
     landed = envelope_partials(inputs.events(spark, folder), from_feed=False)
     envelopes = f"{state_path}/envelopes"
     add_partials(landed.unionByName(envelope_partials(feed_envelopes(lines), from_feed=True)), envelopes)
-    state_from_partials(spark.read.schema(ENVELOPE_SCHEMA).parquet(envelopes)).write.mode("overwrite").parquet(f"{state_path}/records")
-    return spark.read.parquet(f"{state_path}/records")
+    records = VersionedTable(spark, f"{state_path}/records")
+    records.replace(state_from_partials(spark.read.schema(ENVELOPE_SCHEMA).parquet(envelopes)))
+    return records.read()
 
 
 def destination_report_from_feed(spark: SparkSession, folder: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:

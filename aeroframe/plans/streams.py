@@ -64,5 +64,4 @@ def record_activity_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def closed_record_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Activity sessions the session stream has closed: they end more than the feed's lateness bound before the latest event seen."""
     out, checkpoint = _workspace(spark, "closed_sessions")
-    state.run_sessions(spark, table_path(folder, "booking_feed"), out, checkpoint)
-    return state.closed_sessions(spark, out)
+    return state.run_closed_sessions(spark, table_path(folder, "booking_feed"), out, checkpoint)

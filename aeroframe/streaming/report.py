@@ -8,10 +8,11 @@ mergeable partials in batch partitions:
 * the distinct (group, passenger) pairs of the batch,
 * global age statistics over all flat rows of the batch (before any filter).
 
-A batch only stores partials of its own lines, so its cost does not grow with
-the history. The report is merged from them when it is read: passengers are
-counted over all pairs, and the mean age per group comes from its sums, with
-the repair decided by the global statistics.
+Lines are read once; later batches only merge these small partials, which are
+folded together from time to time. After every batch the report is published as
+a new version of a table: passengers are counted over all pairs, and the mean
+age per group comes from its sums, with the repair decided by the global
+statistics.
 """
 
 from __future__ import annotations
@@ -30,7 +31,8 @@ from aeroframe.operators.flatten import flatten_bookings
 from aeroframe.operators.report import sort_by_passengers
 from aeroframe.plans.destination_report import REPORT_COLUMNS
 from aeroframe.sources.lines import feed_envelopes
-from aeroframe.streaming.common import feed_stream, read_batches, run_to_end, start_batches, write_batch
+from aeroframe.sources.versions import BatchStore, VersionedTable
+from aeroframe.streaming.common import feed_stream, run_to_end, start_batches
 
 KEYS = schemas.REPORT_KEYS
 
@@ -55,8 +57,24 @@ GLOBAL_SCHEMA = T.StructType(
 )
 
 
-def _paths(root: str) -> dict[str, str]:
-    return {name: os.path.join(root, name) for name in ("groups", "pairs", "global", "report")}
+def _summed(keys: list[str]):
+    """Fold rows with the same keys by adding up all other columns."""
+    return lambda df: df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in df.columns if c not in keys])
+
+
+class ReportState:
+    """The stored partials under ``root`` and the report published from them."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.groups = BatchStore(spark, os.path.join(root, "groups"), GROUP_SCHEMA, _summed(KEYS))
+        self.pairs = BatchStore(spark, os.path.join(root, "pairs"), PAIR_SCHEMA, lambda df: df.distinct())
+        self.totals = BatchStore(spark, os.path.join(root, "global"), GLOBAL_SCHEMA, _summed([]))
+        self.published = VersionedTable(spark, os.path.join(root, "report"))
+
+    def report(self) -> DataFrame:
+        """The report over all stored batches."""
+        counts = self.pairs.read().distinct().groupBy(*KEYS).agg(F.count(F.lit(1)).alias("passenger_count"))
+        return combine(self.groups.read(), counts, self.totals.read())
 
 
 def batch_partials(envelopes: DataFrame, airports: DataFrame, start: str, end: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -120,33 +138,22 @@ def combine(groups: DataFrame, counts: DataFrame, global_part: DataFrame) -> Dat
     return sort_by_passengers(report)
 
 
-def handle_batch(lines: DataFrame, batch_id: int, airports: DataFrame, root: str, start: str, end: str) -> None:
-    """Store one batch's partials."""
-    paths = _paths(root)
+def handle_batch(lines: DataFrame, batch_id: int, airports: DataFrame, state: ReportState, start: str, end: str) -> None:
+    """Store one batch's partials and publish the report that includes them."""
     envelopes = feed_envelopes(lines).persist()
     try:
         groups, pairs, global_part = batch_partials(envelopes, airports, start, end)
-        write_batch(groups, paths["groups"], batch_id)
-        write_batch(pairs, paths["pairs"], batch_id)
-        write_batch(global_part, paths["global"], batch_id)
+        state.groups.add(groups, batch_id)
+        state.pairs.add(pairs, batch_id)
+        state.totals.add(global_part, batch_id)
     finally:
         envelopes.unpersist()
+    state.published.replace(state.report())
 
 
-def current_report(spark: SparkSession, root: str) -> DataFrame:
-    """The report as of the last completed batch, merged from the stored partials."""
-    paths = _paths(root)
-    pairs = read_batches(spark, paths["pairs"], PAIR_SCHEMA).distinct()
-    return combine(
-        read_batches(spark, paths["groups"], GROUP_SCHEMA),
-        pairs.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("passenger_count")),
-        read_batches(spark, paths["global"], GLOBAL_SCHEMA),
-    )
-
-
-def publish_report(spark: SparkSession, root: str) -> None:
-    """Write the current report as a table under ``root``, replacing the one before."""
-    current_report(spark, root).write.mode("overwrite").parquet(_paths(root)["report"])
+def published_report(spark: SparkSession, root: str) -> DataFrame:
+    """The report as of the last completed batch, for any reader, also while the stream runs."""
+    return sort_by_passengers(ReportState(spark, root).published.read())
 
 
 def start(
@@ -160,18 +167,18 @@ def start(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ):
-    """Start the report stream; partials live under ``root``."""
+    """Start the report stream; its state and the published report live under ``root``."""
+    state = ReportState(spark, root)
     stream = feed_stream(spark, feed_path, max_files_per_trigger)
     return start_batches(
         stream,
-        lambda df, batch_id: handle_batch(df, batch_id, airports, root, start_day, end_day),
+        lambda df, batch_id: handle_batch(df, batch_id, airports, state, start_day, end_day),
         checkpoint,
         available_now,
     )
 
 
 def run(spark: SparkSession, feed_path: str, airports: DataFrame, root: str, checkpoint: str, start_day: str, end_day: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process every landed line, then publish and return the current report."""
+    """Process every landed line and return the published report."""
     run_to_end(start(spark, feed_path, airports, root, checkpoint, start_day, end_day, True, max_files_per_trigger))
-    publish_report(spark, root)
-    return current_report(spark, root)
+    return published_report(spark, root)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from aeroframe.operators import feed as ops
 from aeroframe.plans import feed, report_variants
 from aeroframe.sources.tables import read_booking_events
+from aeroframe.sources.versions import VersionedTable
 
 
 def _copy_events(small_folder, target):
@@ -38,7 +39,7 @@ def test_state_upsert_is_stable_on_rerun(spark, small_folder, scratch_dir):
     first = feed.upsert_feed_state(spark, small_folder, state_path, quarantine).collect()
     second = feed.upsert_feed_state(spark, small_folder, state_path, quarantine).collect()
     assert sorted(first) == sorted(second)
-    assert spark.read.parquet(os.path.join(state_path, "records")).count() == len(first)
+    assert VersionedTable(spark, os.path.join(state_path, "records")).read().count() == len(first)
     assert spark.read.parquet(quarantine).count() == feed.feed_quarantine(spark, small_folder).count()
 
 

@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from aeroframe.plans import feed as feed_jobs
-from aeroframe.plans.destination_report import DEFAULT_END, DEFAULT_START
+from aeroframe.plans.destination_report import DEFAULT_END, DEFAULT_START, report_of
 from aeroframe.plans import inputs
+from aeroframe.sources.lines import feed_envelopes
 from aeroframe.sql import reference_sql
 from aeroframe.streaming import flatten, monitoring, report, state
 from oracle import as_bag, assert_same, duck
@@ -42,6 +43,12 @@ def _land(part, landing):
     os.link(part, os.path.join(landing, os.path.basename(part)))
 
 
+def staged_all(parts, landing):
+    for part in parts:
+        _land(part, landing)
+    return landing
+
+
 def _run_in_two_stops(parts, landing, runner):
     """Land the first parts, run to the end, land the rest, run again from the same checkpoint."""
     for part in parts[:-1]:
@@ -73,8 +80,22 @@ def test_report_stream_equals_report_from_feed(spark, staged, small_folder):
 
     got = _run_in_two_stops(parts, landing, runner)
     assert_same(got.collect(), duck(small_folder, reference_sql("aeroframe.plans", "destination_report_from_feed")))
-    published = spark.read.parquet(os.path.join(out, "report"))
-    assert published.count() == got.count()
+    assert report.published_report(spark, out).collect() == got.collect()
+
+
+def test_report_and_state_are_published_after_every_batch(spark, staged, small_folder):
+    """Also by streams that nobody waits for; the stored partials are folded on the way."""
+    parts, landing, root = staged
+    airports, events = inputs.airports(spark, small_folder), inputs.events(spark, small_folder)
+    seen = []
+    for part in parts:
+        _land(part, landing)
+        report.start(spark, landing, airports, os.path.join(root, "r"), os.path.join(root, "rc"), DEFAULT_START, DEFAULT_END).awaitTermination()
+        state.start_state(spark, events, landing, os.path.join(root, "s"), os.path.join(root, "sc")).awaitTermination()
+        lines = inputs.feed(spark, small_folder).join(spark.read.parquet(landing).select("line_id"), "line_id", "left_semi")
+        assert as_bag(report.published_report(spark, os.path.join(root, "r")).collect()) == as_bag(report_of(feed_envelopes(lines), airports).collect())
+        seen.append(state.published_state(spark, os.path.join(root, "s")).agg({"envelopes": "sum"}).first()[0])
+    assert seen == sorted(set(seen))
 
 
 def test_hourly_stream(spark, staged, small_folder):
@@ -110,8 +131,11 @@ def test_every_due_session_is_closed(spark, staged):
     """Also those of records that the last batches did not touch."""
     parts, landing, root = staged
     out, ckpt = os.path.join(root, "out"), os.path.join(root, "ckpt")
-    everything = _run_in_two_stops(parts, landing, lambda: state.run_sessions(spark, landing, out, ckpt, max_files_per_trigger=1)).collect()
+    everything = state.run_sessions(spark, staged_all(parts, landing), out, ckpt).collect()
     latest_event = max(r.session_end for r in everything) - timedelta(minutes=30)
     due = {r for r in everything if r.session_end + timedelta(days=46) <= latest_event}
     assert due
-    assert set(state.closed_sessions(spark, out).collect()) == due
+    closed = state.run_closed_sessions(spark, landing, f"{out}-closed", f"{ckpt}-closed", max_files_per_trigger=1).collect()
+    assert set(closed) == due and len(closed) == len(due)
+    again = state.run_closed_sessions(spark, landing, f"{out}-closed", f"{ckpt}-closed")
+    assert again.count() == len(due)
