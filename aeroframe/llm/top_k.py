@@ -6,7 +6,8 @@ read of a candidate, with the best and the worst that the unread rest can
 add, bounds the candidate's score from above and below. Reading stops once
 no candidate outside a short list can reach the k-th best lower bound; only the
 short list is then scored in full. Bounds of all candidates and queries of a
-block come from matrix products.
+block come from matrix products. Queries start at the depth that those before
+them needed; lists read to the end give the scores themselves.
 """
 
 from __future__ import annotations
@@ -18,19 +19,38 @@ from pyspark.sql import functions as F
 
 from aeroframe.llm.storage import saved
 
-# Rows of one block of candidates and of queries.
-CANDIDATES, QUERIES = 4096, 512
+# Rows of one block of candidates, queries that meet it in one task, and queries read together.
+CANDIDATES, QUERIES, TOGETHER = 4096, 16384, 512
 SHORT_LIST = 8
 
 
-def best_of_block(queries: np.ndarray, own: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def best_of_block(queries: np.ndarray, own: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int, together: int = TOGETHER) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each query the numbers, ids and scores of its ``k`` best rows (ties to the smaller id), without rows that have its own id."""
-    n = len(rows)
     lists = np.sort(rows, axis=0)
+    found, depth = [], max(1, len(rows) // 8)
+    for first in range(0, len(queries), together):
+        part = slice(first, first + together)
+        best, depth = _read_lists(queries[part], own[part], rows, lists, ids, k, depth)
+        found += [(number + first, names, scores) for number, names, scores in best]
+    return found
+
+
+def _read_lists(queries: np.ndarray, own: np.ndarray, rows: np.ndarray, lists: np.ndarray, ids: np.ndarray, k: int, depth: int) -> tuple[list, int]:
+    """The best rows of some queries, and the depth at which half of them were done."""
+    n, half = len(rows), 0
     found: list = [None] * len(queries)
-    waiting, depth = np.arange(len(queries)), max(1, n // 8)
+    waiting = np.arange(len(queries))
     while len(waiting):
-        depth = min(n, depth)
+        if depth >= n:
+            scores = queries[waiting] @ rows.T
+            scores[own[waiting, None] == ids[None, :]] = -np.inf
+            for i, query in enumerate(waiting):
+                least = np.partition(scores[i], n - k)[n - k] if n > k else -np.inf
+                short = np.flatnonzero((scores[i] >= least) & (ids != own[query]))
+                best = short[np.lexsort((ids[short], -scores[i][short]))[:k]]
+                found[query] = np.full(len(best), query), ids[best], scores[i][best]
+            half = half or n
+            break
         gain, loss = np.maximum(queries[waiting], 0), np.minimum(queries[waiting], 0)
         top, bottom = lists[n - depth], lists[depth - 1]
         upper = gain @ np.maximum(rows, top).T + loss @ np.minimum(rows, bottom).T
@@ -39,14 +59,17 @@ def best_of_block(queries: np.ndarray, own: np.ndarray, rows: np.ndarray, ids: n
         upper[itself] = lower[itself] = -np.inf
         least = np.partition(lower, n - k, axis=1)[:, n - k] if n > k else np.full(len(waiting), -np.inf)
         able = (upper >= least[:, None]) & ~itself
-        ready = (able.sum(axis=1) <= SHORT_LIST * k) | (depth == n)
+        ready = able.sum(axis=1) <= SHORT_LIST * k
         for i in np.flatnonzero(ready):
             short = np.flatnonzero(able[i])
             scores = rows[short] @ queries[waiting[i]]
             best = np.lexsort((ids[short], -scores))[:k]
             found[waiting[i]] = np.full(len(best), waiting[i]), ids[short][best], scores[best]
-        waiting, depth = waiting[~ready], depth * 2
-    return found
+        waiting = waiting[~ready]
+        if not half and 2 * len(waiting) <= len(queries):
+            half = depth
+        depth *= 2
+    return found, half
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

@@ -23,6 +23,30 @@ def test_quality_of_unseen_texts(spark, small_folder):
     assert found.agg(F.avg((F.col("keep") == (F.col("truth") == 1)).cast("double"))).first()[0] >= 0.85
 
 
+def test_lists_are_read_only_as_far_as_needed():
+    """Queries near one of many far apart groups are done early; later queries start at that depth."""
+    rng = np.random.default_rng(5)
+    centres = rng.integers(-900, 900, (100, 4))
+    rows = (centres[rng.integers(0, 100, 4000)] + rng.integers(-3, 4, (4000, 4))).astype(float)
+    queries = rows[:200] * 2
+    found, depth = top_k._read_lists(queries, np.arange(200), rows, np.sort(rows, axis=0), np.arange(4000), 5, 125)
+    assert depth < 4000
+    scores = queries @ rows.T
+    scores[np.arange(200), np.arange(200)] = -np.inf
+    for number, names, values in found:
+        best = np.lexsort((np.arange(4000), -scores[number[0]]))[:5]
+        assert names.tolist() == best.tolist() and values.tolist() == scores[number[0], best].tolist()
+    again = top_k.best_of_block(queries, np.arange(200), rows, np.arange(4000), 5, together=64)
+    assert [[x.tolist() for x in a] for a in again] == [[x.tolist() for x in a] for a in found]
+
+
+def test_top_k_of_few_rows_and_none(spark):
+    table = spark.createDataFrame([(1, [1, 2]), (2, [2, 2]), (3, [5])], "vec_id long, vector array<long>")
+    found = top_k.exact_top_k(table, F.col("vec_id") > 0, 5).collect()
+    assert {tuple(r) for r in found} == {(1, 1, 2, 6), (2, 1, 1, 6)}
+    assert top_k.exact_top_k(table.limit(0), F.col("vec_id") > 0, 5).count() == 0
+
+
 def test_exact_top_k(spark):
     rng = np.random.default_rng(3)
     vectors = rng.integers(-9, 10, (300, 6))
