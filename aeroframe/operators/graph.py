@@ -20,6 +20,8 @@ from aeroframe.session import work_root
 DAMPING = 0.85
 # Largest rank table sent to every task, and what a row of it takes at most.
 MAX_BROADCAST_BYTES = 64 << 20
+# A key with a larger share of all rows would make one task much longer than the others.
+HEAVY_SHARE = 0.001
 ROW_BYTES = 100
 
 
@@ -92,32 +94,41 @@ def hop_distances(edges: DataFrame, source: str) -> DataFrame:
     return visited
 
 
+def _heavy_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` with more than a thousandth of all ``rows``; there are fewer than a thousand."""
+    limit = rows.count() * HEAVY_SHARE
+    return rows.groupBy(F.col(key).alias("id")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > limit).select("id")
+
+
+def _looked_up(rows: DataFrame, key: str, labels: DataFrame, heavy: DataFrame) -> DataFrame:
+    """Add the ``found`` label of ``key`` to every row.
+
+    Rows with a ``heavy`` key stay where they are and get its label by
+    broadcast; only the others are shuffled to meet theirs, so no key fills a task.
+    """
+    few = labels.join(F.broadcast(heavy), "id", "left_semi").select(F.col("id").alias(key), F.col("label").alias("found"))
+    others = rows.join(F.broadcast(heavy.withColumnRenamed("id", key)), key, "left_anti")
+    return rows.join(F.broadcast(few), key).unionByName(others.join(labels.select(F.col("id").alias(key), F.col("label").alias("found")), key))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node ``id`` with the smallest id of its connected component.
 
-    Undirected ``src``-``dst`` edges. Each round moves every node's label to
-    the smallest label among itself and its neighbours, then follows labels
-    one step (a node takes its label's label), which shortens long chains.
-    The round's aggregation is a grouped min with partial aggregation, so a
-    node with very many edges is combined before the shuffle.
+    Undirected ``src``-``dst`` edges. In each round a node first takes its label's
+    label, which shortens long chains, and then the smallest label
+    among itself and its neighbours. Minima are combined before the shuffle,
+    and labels of large components and of nodes with very many edges are
+    looked up by broadcast, so half of all nodes may share one.
     """
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = _materialise(both.where(F.col("src") != F.col("dst")).distinct())
+    hubs = _materialise(_heavy_keys(both, "src"))
     labels = _materialise(nodes.select(F.col("id"), F.col("id").alias("label")).distinct())
     while True:
-        offered = (
-            both.join(labels.withColumnRenamed("id", "src"), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.min("label").alias("offered"))
-        )
-        best = labels.join(offered, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label")
-        )
-        jumped = best.join(best.select(F.col("id").alias("label"), F.col("label").alias("next")), "label", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("next"), F.col("label"))).alias("label")
-        )
-        jumped = _materialise(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
+        jumped = _looked_up(labels, "label", labels, _heavy_keys(labels, "label")).select("id", F.col("found").alias("label"))
+        offered = _looked_up(both, "src", jumped, hubs).select(F.col("dst").alias("id"), F.col("found").alias("label"))
+        best = _materialise(jumped.unionByName(offered).groupBy("id").agg(F.min("label").alias("label")))
+        changed = best.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).limit(1).count()
+        labels = best
         if changed == 0:
             return labels

@@ -169,3 +169,13 @@ def test_journeys_cover_every_leg_once(spark, small_folder):
     events = inputs.events(spark, small_folder)
     total_legs = journeys(events).agg(F.sum("legs")).first()[0]
     assert total_legs == confirmed_legs(events).count()
+
+
+def test_one_component_with_half_of_all_nodes(spark):
+    """A hub with many edges, a long chain and single nodes; no join deals out rows by the hub's label."""
+    n = 4000
+    edges = [(7, i) for i in range(n)] + [(i, i + 1) for i in range(n, n + 60)] + [(n + 100, n + 101)]
+    nodes = spark.range(2 * n)
+    found = {r.id: r.label for r in connected_components(nodes, spark.createDataFrame(edges, "src long, dst long")).collect()}
+    expected = {i: 0 if i < n else n if i <= n + 60 else n + 100 if i == n + 101 else i for i in range(2 * n)}
+    assert found == expected
