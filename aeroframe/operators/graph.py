@@ -22,6 +22,8 @@ DAMPING = 0.85
 MAX_BROADCAST_BYTES = 64 << 20
 # A key with a larger share of all rows would make one task much longer than the others.
 HEAVY_SHARE = 0.001
+# So many rows never do.
+LIGHT_ROWS = 1000
 ROW_BYTES = 100
 
 
@@ -94,21 +96,23 @@ def hop_distances(edges: DataFrame, source: str) -> DataFrame:
     return visited
 
 
-def _heavy_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` with more than a thousandth of all ``rows``; there are fewer than a thousand."""
-    limit = rows.count() * HEAVY_SHARE
-    return rows.groupBy(F.col(key).alias("id")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > limit).select("id")
+def _heavy_keys(rows: DataFrame, key: str, total: int) -> list:
+    """The values of ``key`` with more than a thousandth of the ``total`` rows; there are fewer than a thousand."""
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    return [row[0] for row in counts.where(F.col("n") > max(total * HEAVY_SHARE, LIGHT_ROWS)).collect()]
 
 
-def _looked_up(rows: DataFrame, key: str, labels: DataFrame, heavy: DataFrame) -> DataFrame:
+def _looked_up(rows: DataFrame, key: str, labels: DataFrame, heavy: list) -> DataFrame:
     """Add the ``found`` label of ``key`` to every row.
 
     Rows with a ``heavy`` key stay where they are and get its label by
     broadcast; only the others are shuffled to meet theirs, so no key fills a task.
     """
-    few = labels.join(F.broadcast(heavy), "id", "left_semi").select(F.col("id").alias(key), F.col("label").alias("found"))
-    others = rows.join(F.broadcast(heavy.withColumnRenamed("id", key)), key, "left_anti")
-    return rows.join(F.broadcast(few), key).unionByName(others.join(labels.select(F.col("id").alias(key), F.col("label").alias("found")), key))
+    table = labels.select(F.col("id").alias(key), F.col("label").alias("found"))
+    if not heavy:
+        return rows.join(table, key)
+    is_heavy = F.col(key).isin(heavy)
+    return rows.where(is_heavy).join(F.broadcast(table.where(is_heavy)), key).unionByName(rows.where(~is_heavy).join(table.where(~is_heavy), key))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -122,10 +126,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = _materialise(both.where(F.col("src") != F.col("dst")).distinct())
-    hubs = _materialise(_heavy_keys(both, "src"))
+    hubs = _heavy_keys(both, "src", both.count())
     labels = _materialise(nodes.select(F.col("id"), F.col("id").alias("label")).distinct())
+    total = labels.count()
     while True:
-        jumped = _looked_up(labels, "label", labels, _heavy_keys(labels, "label")).select("id", F.col("found").alias("label"))
+        jumped = _looked_up(labels, "label", labels, _heavy_keys(labels, "label", total)).select("id", F.col("found").alias("label"))
         offered = _looked_up(both, "src", jumped, hubs).select(F.col("dst").alias("id"), F.col("found").alias("label"))
         best = _materialise(jumped.unionByName(offered).groupBy("id").agg(F.min("label").alias("label")))
         changed = best.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).limit(1).count()
