@@ -1,4 +1,4 @@
-"""Jobs on all bookings, landed and still in the feed: status history, booking curve, traffic and double bookings."""
+"""Jobs on all bookings, landed and still in the feed: status history, booking curve, traffic, double bookings and passenger lists."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aeroframe.operators import flight_history
 from aeroframe.operators.double_bookings import double_bookings as clashing_seats
+from aeroframe.operators.manifest import passenger_manifest as manifest_of
 from aeroframe.operators.state import numbered_envelopes
 from aeroframe.plans import inputs
 from aeroframe.session import job_folder, work_root
@@ -53,3 +54,15 @@ def monthly_traffic_report(spark: SparkSession, folder: str) -> DataFrame:
 def double_bookings(spark: SparkSession, folder: str) -> DataFrame:
     """Confirmed seats that clash with seats of the same passenger in other records."""
     return clashing_seats(all_envelopes(spark, folder))
+
+
+def write_passenger_manifest(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    """Replace the manifest table at ``path``; readers find the old one until the new one is complete."""
+    table = VersionedTable(spark, path)
+    table.replace(manifest_of(all_envelopes(spark, folder)))
+    return table.read()
+
+
+def passenger_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Who holds a confirmed seat on each flight now, for check-in and handling."""
+    return write_passenger_manifest(spark, folder, job_folder(os.path.join(work_root(spark), "history"), "manifest"))
