@@ -6,9 +6,7 @@ repeated rows. Products are exploded before passengers, so filters on flight
 fields run before the passenger fan-out.
 
 ``flatten_bookings`` reads each needed leaf of a list as its own array and
-explodes by position, so a Parquet scan reads only those leaves;
-``explode_products``, ``explode_passengers`` and ``flatten_fields`` are the
-same steps on whole entry structs, for inputs that are not columnar.
+explodes by position, so a Parquet scan reads only those leaves.
 """
 
 from __future__ import annotations
@@ -23,22 +21,6 @@ from aeroframe.functions.times import parse_event_time, parse_record_time
 TR = schemas.TRAVEL_RECORD_PATH
 
 
-def explode_products(events: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per product entry: ``timestamp``, ``tr`` (the travel record) and ``product``."""
-    keep = list(keep or [])
-    return events.select(
-        *keep,
-        "timestamp",
-        F.col(TR).alias("tr"),
-        F.explode(F.col(f"{TR}.productsList")).alias("product"),
-    )
-
-
-def explode_passengers(rows: DataFrame) -> DataFrame:
-    """Add one row per passenger entry of the travel record ``tr``."""
-    return rows.withColumn("passenger", F.explode(F.col("tr.passengersList")))
-
-
 def _typed_col(col: Column, kind: str) -> Column:
     """A flat value typed by its kind: event time, record time, age, or text as is."""
     if kind == "event_time":
@@ -54,12 +36,6 @@ def _typed(source: str, kind: str) -> Column:
     return _typed_col(F.col(source), kind)
 
 
-def flatten_fields(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Select the 22 flat columns from rows with ``timestamp``, ``tr``, ``product`` and ``passenger``, typing times and age."""
-    keep = list(keep or [])
-    return rows.select(*keep, *[_typed(src, kind).alias(name) for name, src, kind in schemas.FLAT_LAYOUT])
-
-
 def _level(source: str) -> str:
     if source == "timestamp" or source.startswith("tr."):
         return "envelope"

@@ -43,11 +43,6 @@ def age_stats(events: DataFrame, records: Observation | None = None) -> DataFram
     return entries.agg(*_age_stats(F.col("age_value"), F.col("n_products")))
 
 
-def flat_age_stats(flat: DataFrame, age_col: str = "passenger_age") -> DataFrame:
-    """The same statistics from already flat rows."""
-    return flat.agg(*_age_stats(F.col(age_col), F.lit(1)))
-
-
 def validate_ages(stats: DataFrame) -> DataFrame:
     """One row: ``valid`` (no age below 0 or above 120), ``out_of_range`` and ``flat_rows``."""
     return stats.select(
@@ -86,7 +81,6 @@ __all__ = [
     "MAX_AGE",
     "MIN_AGE",
     "age_stats",
-    "flat_age_stats",
     "mean_age",
     "repair_ages",
     "replace_bad_age",
