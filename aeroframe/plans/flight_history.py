@@ -1,4 +1,4 @@
-"""Jobs on all bookings, landed and still in the feed: status history, booking curve, traffic, double bookings and passenger lists."""
+"""Jobs on all bookings, landed and still in the feed: status history, booking curve, traffic, double bookings, passenger lists, rebooked cancellations and lost changes."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from aeroframe.operators import flight_history
+from aeroframe.operators import feed as feed_operators
+from aeroframe.operators import flight_history, recapture
+from aeroframe.operators import missing_envelopes as gaps
 from aeroframe.operators.double_bookings import double_bookings as clashing_seats
 from aeroframe.operators.manifest import passenger_manifest as manifest_of
 from aeroframe.operators.state import numbered_envelopes
@@ -66,3 +68,13 @@ def write_passenger_manifest(spark: SparkSession, folder: str, path: str) -> Dat
 def passenger_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Who holds a confirmed seat on each flight now, for check-in and handling."""
     return write_passenger_manifest(spark, folder, job_folder(os.path.join(work_root(spark), "history"), "manifest"))
+
+
+def cancellation_recapture(spark: SparkSession, folder: str, window_days: int = recapture.WINDOW_DAYS) -> DataFrame:
+    """Cancelled seats per destination, and how many the same passenger booked again around that time."""
+    return recapture.cancellation_recapture(_history(spark, folder)[0], all_envelopes(spark, folder), window_days)
+
+
+def missing_envelopes(spark: SparkSession, folder: str) -> DataFrame:
+    """Booking changes that never arrived readable, as runs of missing envelope numbers."""
+    return gaps.missing_envelopes(all_envelopes(spark, folder), feed_operators.quarantine(inputs.feed(spark, folder)))
