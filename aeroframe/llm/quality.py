@@ -91,19 +91,23 @@ def _logit(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
-def _shrunk(groups: DataFrame, prior: str, name: str) -> DataFrame:
-    """Add each group's posterior mean ``name``, given its documents ``n``, their quality ``total`` and the mean ``prior`` of the level above.
+def _shrunk(total: Column, n: Column, prior: Column, strength: float) -> Column:
+    """The posterior mean of ``n`` documents whose quality adds up to ``total``; the prior counts as ``strength`` documents."""
+    return (total + strength * prior) / (n + strength)
 
-    The prior counts as many documents as the variance within groups is larger
-    than the variance between them.
+
+def prior_strength(groups: DataFrame, prior: str) -> float:
+    """How many documents the mean ``prior`` of the level above counts as, given each group's documents ``n`` and their quality ``total``.
+
+    As many as the variance within groups is larger than the variance between
+    them, and one at least.
     """
     mean = F.col("total") / F.col("n")
     within = F.sum(F.col("n") * F.col(prior) * (1 - F.col(prior))) / F.sum("n")
     beyond = F.sum(F.col("n") * F.pow(mean - F.col(prior), 2)) - F.count("*") * within
     size = F.sum("n") - F.sum(F.pow("n", F.lit(2))) / F.sum("n")
     row = groups.agg(within.alias("within"), (beyond / F.greatest(size, F.lit(1.0))).alias("between")).first()
-    strength = min(max((row["within"] or 0.0) / max(row["between"] or 0.0, 1e-6), 1.0), 1e6)
-    return groups.withColumn(name, (F.col("total") + strength * F.col(prior)) / (F.col("n") + strength))
+    return min(max((row["within"] or 0.0) / max(row["between"] or 0.0, 1e-6), 1.0), 1e6)
 
 
 def score_quality(pages: DataFrame, labels: DataFrame, limit: int = TRAINING_TEXTS) -> DataFrame:
@@ -112,7 +116,8 @@ def score_quality(pages: DataFrame, labels: DataFrame, limit: int = TRAINING_TEX
     ``pages`` has ``doc_id``, ``text``, ``host`` and ``path``; ``labels`` has
     ``doc_id`` and ``quality``, 0 or 1. ``quality`` is the classifier's
     probability with the site's posterior mean as prior in place of the overall
-    mean, and ``keep`` says whether it is 0.5 or more.
+    mean, and ``keep`` says whether it is 0.5 or more. The site's mean is that of
+    its other documents, so that no text counts twice.
 
     Null and empty texts have quality 0 and say nothing about their site. A
     null host or path is a site of its own. Rows with the same ``doc_id`` are
@@ -139,13 +144,19 @@ def score_quality(pages: DataFrame, labels: DataFrame, limit: int = TRAINING_TEX
     paths = judged.where("p > 0").groupBy("host", "path").agg(F.count("*").cast("double").alias("n"), F.sum("p").alias("total"))
     paths = saved(paths, "path-quality")
     overall = paths.agg(F.sum("total") / F.sum("n")).first()[0] or 0.5
-    hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("total").alias("total")).withColumn("overall", F.lit(overall))
-    hosts = saved(_shrunk(hosts, "overall", "host_mean").select(F.col("host").alias("site"), "host_mean"), "host-quality")
-    paths = paths.join(hosts, F.col("host").eqNullSafe(F.col("site")))
-    paths = _shrunk(paths, "host_mean", "site_quality").select(F.col("host").alias("site"), F.col("path").alias("part"), "site_quality")
-    sites = saved(paths, "site-quality")
+    sums = [F.sum("n").alias("host_n"), F.sum("total").alias("host_total")]
+    hosts = saved(paths.groupBy(F.col("host").alias("site")).agg(*sums), "host-quality")
+    of_host = prior_strength(hosts.select(F.col("host_n").alias("n"), F.col("host_total").alias("total"), F.lit(overall).alias("overall")), "overall")
+    sites = paths.join(hosts, F.col("host").eqNullSafe(F.col("site"))).drop("host").withColumnRenamed("path", "part")
+    sites = saved(sites, "site-quality")
+    of_path = prior_strength(sites.withColumn("host_mean", _shrunk(F.col("host_total"), F.col("host_n"), F.lit(overall), of_host)), "host_mean")
+
     joined = judged.join(sites, F.col("host").eqNullSafe(F.col("site")) & F.col("path").eqNullSafe(F.col("part")), "left")
-    site = F.greatest(F.lit(LEAST), F.least(F.lit(MOST), F.coalesce("site_quality", F.lit(overall))))
+    # A document without text is not part of its site's sums.
+    itself = F.when(F.col("p") > 0, 1).otherwise(0)
+    host_mean = _shrunk(F.col("host_total") - F.col("p"), F.col("host_n") - itself, F.lit(overall), of_host)
+    others = _shrunk(F.col("total") - F.col("p"), F.col("n") - itself, host_mean, of_path)
+    site = F.greatest(F.lit(LEAST), F.least(F.lit(MOST), F.coalesce(others, F.lit(overall))))
     odds = _logit(F.col("p")) + _logit(site) - _logit(F.lit(min(max(overall, LEAST), MOST)))
     quality = F.when(F.col("p") > 0, 1 / (1 + F.exp(-odds))).otherwise(0.0)
     return joined.select("doc_id", F.col("p").alias("text_quality"), site.alias("site_quality"), quality.alias("quality"), (quality >= 0.5).alias("keep"))

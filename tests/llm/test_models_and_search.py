@@ -23,6 +23,49 @@ def test_quality_of_unseen_texts(spark, small_folder):
     assert found.agg(F.avg((F.col("keep") == (F.col("truth") == 1)).cast("double"))).first()[0] >= 0.85
 
 
+def test_sites_are_judged_by_their_other_documents(spark):
+    """Every document's site quality against plain sums over all others; sites and labels are made up."""
+    good, bad = "The river was calm and the boats came home before night. " * 3, "x9 $$ x9 $$ BUY x9 ## "
+    sites = [("a", "news", 6, 1), ("a", "forum", 1, 5), ("b", None, 2, 2), (None, "news", 1, 0), ("c", "one", 0, 1)]
+    rows = [(host, path, text + str(i)) for host, path, n, m in sites for text, times in ((good, n), (bad, m)) for i in range(times)]
+    rows += [("a", "news", None), ("a", "news", ""), ("d", "empty", None), ("a", "forum", bad + "0")]
+    pages = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, host string, path string, text string")
+    labels = spark.createDataFrame([(i, int(row[2].startswith("The"))) for i, row in enumerate(rows) if row[2] and i % 3], "doc_id long, quality int")
+    found = {r.doc_id: r for r in quality.score_quality(pages, labels).collect()}
+    scores = {i: found[i].text_quality for i in found}
+    assert all(scores[i] == 0 for i, row in enumerate(rows) if not row[2])
+    known = {i: row[:2] for i, row in enumerate(rows) if row[2]}
+    overall = sum(scores.values()) / len(known)
+
+    def mean(others, prior, strength):
+        return (sum(scores[i] for i in others) + strength * prior) / (len(others) + strength)
+
+    def strength(groups):
+        """Variance within groups over that between them; ``groups`` are members with their prior."""
+        n = np.array([len(g) for g, _ in groups], float)
+        prior = np.array([p for _, p in groups])
+        means = np.array([sum(scores[i] for i in g) / len(g) for g, _ in groups])
+        within = (n * prior * (1 - prior)).sum() / n.sum()
+        between = ((n * (means - prior) ** 2).sum() - len(n) * within) / max(n.sum() - (n**2).sum() / n.sum(), 1)
+        return min(max(within / max(between, 1e-6), 1), 1e6)
+
+    of_host = {site[0]: [i for i in known if known[i][0] == site[0]] for site in known.values()}
+    of_site = {site: [i for i in known if known[i] == site] for site in known.values()}
+    upper = strength([(group, overall) for group in of_host.values()])
+    lower = strength([(group, mean(of_host[site[0]], overall, upper)) for site, group in of_site.items()])
+    for i, (host, path, _) in enumerate(rows):
+        others = [[j for j in group.get(key, []) if j != i] for group, key in ((of_host, host), (of_site, (host, path)))]
+        expected = mean(others[1], mean(others[0], overall, upper), lower) if (host, path) in of_site else overall
+        assert abs(found[i].site_quality - min(max(expected, 1e-4), 1 - 1e-4)) < 1e-9
+
+
+def test_quality_without_labels_or_rows(spark):
+    pages = spark.createDataFrame([(1, "some words", None, None), (2, None, None, None)], "doc_id long, text string, host string, path string")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    assert {r.doc_id: r.keep for r in quality.score_quality(pages, labels).collect()} == {1: True, 2: False}
+    assert quality.score_quality(pages.limit(0), labels).count() == 0
+
+
 def test_lists_are_read_only_as_far_as_needed():
     """Queries near one of many far apart groups are done early; later queries start at that depth."""
     rng = np.random.default_rng(5)
