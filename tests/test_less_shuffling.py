@@ -28,3 +28,10 @@ def shuffles(rows):
 def test_travellers_and_chains_are_known_by_number(events):
     legs = journeys.numbered_legs(events)
     assert dict(journeys.leg_links(legs).dtypes) == {"src": "bigint", "dst": "bigint"}
+
+
+def test_seats_and_legs_meet_once_per_record_and_traveller(events):
+    legs = demand.traveller_legs(events)
+    assert len(shuffles(legs)) == 2
+    assert len(shuffles(demand.connections(legs))) == 3
+    assert len(shuffles(double_bookings(state.numbered_envelopes(events)))) == 2
