@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeroframe import schemas
@@ -30,18 +30,20 @@ def passenger_identities(events: DataFrame) -> DataFrame:
     """The person behind every passenger number of every record: smallest ids, and number of ``bookings``.
 
     Entries belong to one person if they share record and number, or one of the
-    ids, directly or through others. Each entry links its number to its ids, so an
-    id shared by many entries costs one link for each and not one per pair.
+    ids, directly or through others. Each entry is linked to the first one with the
+    same id, so an id shared by many entries costs one link for each and not one per pair.
     """
-    place = F.to_json(F.struct("record_locator", "tattoo"))
-    people = checkpointed(listed_people(events).withColumn("place", place))
-    # The first letter keeps the three kinds of nodes apart; a place starts with a brace.
-    ids = F.array(F.concat(F.lit("u"), "uci"), F.concat(F.lit("c"), "crid"))
-    links = people.select(F.col("place").alias("src"), F.explode(ids).alias("dst")).where("dst IS NOT NULL").distinct()
-    nodes = people.select(F.col("place").alias("id")).union(links.select("dst")).distinct()
-    persons = connected_components(nodes, links).withColumnRenamed("id", "place")
-    named = checkpointed(people.join(persons, "place"))
+    people = checkpointed(listed_people(events).withColumn("entry", F.monotonically_increasing_id()))
+    # The first letter keeps the three kinds of keys apart; a place starts with a brace.
+    keys = F.array(F.to_json(F.struct("record_locator", "tattoo")), F.concat(F.lit("u"), "uci"), F.concat(F.lit("c"), "crid"))
+    shared = people.select("entry", F.explode(keys).alias("key")).where("key IS NOT NULL")
+    first = F.min("entry").over(Window.partitionBy("key"))
+    links = checkpointed(shared.select(F.col("entry").alias("src"), first.alias("dst")).where("src != dst").distinct())
+    persons = connected_components(links.select(F.explode(F.array("src", "dst")).alias("id")).distinct(), links)
+    # An entry without a link is a person of its own.
+    found = people.join(persons.withColumnRenamed("id", "entry"), "entry", "left").withColumn("label", F.coalesce("label", "entry"))
     # Bookings are counted in two steps, so that a person with very many fills no task.
+    named = checkpointed(found.groupBy("label", "record_locator", "tattoo").agg(F.min("uci").alias("uci"), F.min("crid").alias("crid")))
     bookings = named.groupBy("label", "record_locator").agg(F.min("uci").alias("uci"), F.min("crid").alias("crid"))
     summary = bookings.groupBy("label").agg(F.min("uci").alias("person_uci"), F.min("crid").alias("person_crid"), F.count(F.lit(1)).alias("bookings"))
-    return named.select("record_locator", "tattoo", "label").distinct().join(summary, "label").drop("label")
+    return named.select("record_locator", "tattoo", "label").join(summary, "label").drop("label")
