@@ -35,3 +35,9 @@ def test_seats_and_legs_meet_once_per_record_and_traveller(events):
     assert len(shuffles(legs)) == 2
     assert len(shuffles(demand.connections(legs))) == 3
     assert len(shuffles(double_bookings(state.numbered_envelopes(events)))) == 2
+
+
+def test_copies_are_told_by_a_digest(events):
+    found = profiling.duplicate_events(events)
+    assert [(r.record_locator, r.copies) for r in found.collect()] == [("R1", 2)]
+    assert not any("event#" in keys for keys in shuffles(found))
