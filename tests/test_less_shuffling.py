@@ -41,3 +41,9 @@ def test_copies_are_told_by_a_digest(events):
     found = profiling.duplicate_events(events)
     assert [(r.record_locator, r.copies) for r in found.collect()] == [("R1", 2)]
     assert not any("event#" in keys for keys in shuffles(found))
+
+
+def test_latest_envelopes_meet_once(events):
+    found = state.latest_envelopes(events)
+    assert found.count() == 1
+    assert len(shuffles(found)) == 1
