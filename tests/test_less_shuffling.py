@@ -47,3 +47,8 @@ def test_latest_envelopes_meet_once(events):
     found = state.latest_envelopes(events)
     assert found.count() == 1
     assert len(shuffles(found)) == 1
+
+
+def test_entries_to_learn_from_need_no_whole_rows(events):
+    assert len(shuffles(age.examples(events))) == 1
+    assert age.entries(events).where("age < 0").distinct().count() == 1
