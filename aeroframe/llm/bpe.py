@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -151,13 +151,13 @@ def text_groups(texts: list[str], limit: int = CHUNK_CHARS) -> Iterator[list[str
         yield group
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str, *, with_ids: bool = False) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_path: str, *, with_ids: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Encode and decode every whole text of ``docs``.
 
     Returns ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the ids as
     little-endian 32-bit integers) and ``decoded_sha256``; with ``with_ids``
     also the ``ids`` themselves. A null or empty text has no tokens. Repeated
-    rows give repeated results, and other columns are ignored. Nothing is
+    rows give repeated results; of the other columns, those in ``keep`` follow. Nothing is
     shuffled: each task encodes the texts it reads.
     """
 
@@ -178,8 +178,10 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, *, with_ids: bool = F
                     flat = np.concatenate(ids).astype(np.int32)
                     limits = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
                     columns["ids"] = pa.ListArray.from_arrays(limits, flat)
+                columns |= {name: batch.column(2 + i).slice(at, len(group)) for i, name in enumerate(keep)}
                 at += len(group)
                 yield pa.RecordBatch.from_pydict(columns)
 
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids
-    return map_batches(docs.select("doc_id", "text"), run, schema)
+    schema += "".join(f", {name} {docs.schema[name].dataType.simpleString()}" for name in keep)
+    return map_batches(docs.select("doc_id", "text", *keep), run, schema)

@@ -16,7 +16,10 @@ from aeroframe.llm.storage import saved
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language, those without text or without a letter, and name the language of the others.
+    """Drop documents in no language, those without text or without a letter, and those in no certain one.
+
+    A language is certain if the score of its prediction is over one half. Where
+    there are no labels to learn languages from, the score is 0 and all texts with a letter stay.
 
     Adds the columns ``lang_pred`` and ``score`` of the prediction; where the
     documents have a column of that name, theirs stays instead.
@@ -24,7 +27,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     written = docs.where(F.col("text").rlike(r"\p{L}"))
     # Other columns travel as one, so their names cannot clash with those of the prediction.
     row = F.struct(*[c for c in docs.columns if c != "text"]).alias("row")
-    predicted = language.predict_languages(written.select("text", row), language.learn_languages(docs))
+    predicted = language.predict_languages(written.select("text", row), language.learn_languages(docs)).where("score = 0 OR score > 0.5")
     taken = {c.lower() for c in docs.columns}
     added = [c for c in ("lang_pred", "score") if c not in taken]
     return predicted.select("row.*", "text", *added).select(*docs.columns, *added)
@@ -48,8 +51,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document that is left."""
-    return bpe.encode_documents(docs, queries.tokenizer_file(queries.WORD_TOKENIZER), with_ids=True)
+    """Token ids of every document that is left, with its language, by which training can mix them."""
+    return bpe.encode_documents(docs, queries.tokenizer_file(queries.WORD_TOKENIZER), with_ids=True, keep=["lang_pred"])
 
 
 STAGES = [

@@ -5,6 +5,7 @@ import random
 
 import corpus_pipeline
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from aeroframe.llm import queries
@@ -49,3 +50,17 @@ def test_columns_named_like_the_prediction_keep_their_values(spark):
     assert found.dtypes == docs.dtypes
     assert found.collect() == docs.collect()
     assert corpus_pipeline.known_languages(spark, docs.drop("score", "lang_pred"), "").first().lang_pred == "en"
+
+
+def test_documents_in_no_certain_language_go_and_the_others_keep_theirs(spark, monkeypatch):
+    # Made-up scores stand for those of a learned model.
+    scores = {"a plain text": 0.99, "Avec.": 0.43}
+
+    def predicted(docs, model):
+        score = F.when(F.col("text") == "Avec.", scores["Avec."]).otherwise(scores["a plain text"])
+        return docs.withColumns({"lang_pred": F.lit("en"), "score": score})
+
+    monkeypatch.setattr(corpus_pipeline.language, "predict_languages", predicted)
+    docs = spark.createDataFrame([(i, text, "en") for i, text in enumerate(scores)], "doc_id long, text string, lang string")
+    encoded = corpus_pipeline.encoded(spark, corpus_pipeline.known_languages(spark, docs, ""), "")
+    assert [(r.doc_id, r.lang_pred) for r in encoded.collect()] == [(0, "en")]
