@@ -58,3 +58,7 @@ def test_components_of_texts_keep_their_smallest_text(spark):
     nodes = spark.createDataFrame([(t,) for t in ("b", "a", "é", "Z", "c")], "id string")
     edges = spark.createDataFrame([("b", "é"), ("c", "b"), ("a", "a")], "src string, dst string")
     assert dict(connected_components(nodes, edges).select("id", "label").collect()) == {"a": "a", "b": "b", "c": "b", "é": "b", "Z": "Z"}
+
+
+def test_flights_to_learn_from_meet_once(events):
+    assert len(shuffles(cancellation.examples(events))) == 1
