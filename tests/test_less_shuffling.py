@@ -54,6 +54,12 @@ def test_entries_to_learn_from_need_no_whole_rows(events):
     assert age.entries(events).where("age < 0").distinct().count() == 1
 
 
+def test_an_envelopes_entries_are_counted_once_and_not_per_entry(events):
+    plan = age.examples(events)._jdf.queryExecution().optimizedPlan().toString()
+    per_entry, per_envelope = plan.split("Generate posexplode")
+    assert "lambdafunction" in per_envelope and "lambdafunction" not in per_entry
+
+
 def test_components_of_texts_keep_their_smallest_text(spark):
     nodes = spark.createDataFrame([(t,) for t in ("b", "a", "é", "Z", "c")], "id string")
     edges = spark.createDataFrame([("b", "é"), ("c", "b"), ("a", "a")], "src string, dst string")
